@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapdelta.model import NEW, OLD
+from mapdelta.functions.rows import distinct_rows
+from mapdelta.model import NEW, OLD, TABLES
 from mapdelta.operators import lines as lines_op
-from mapdelta.operators import moves, restrictions, roads, signposts, spatial
-from mapdelta.plans.compare import Comparison
+from mapdelta.operators import moves, quality, restrictions, roads, signposts, spatial
+from mapdelta.plans import pipeline
+from mapdelta.plans.compare import DELETED_REPORTS, MODIFIED_REPORTS, Comparison
 from mapdelta.session import run_folder
 from mapdelta.sources import commit
 from mapdelta.sources.tables import read_snapshot
@@ -231,3 +233,66 @@ def moves_by_distance(spark: SparkSession, folder: str) -> DataFrame:
 
 def moved_road_nodes(spark: SparkSession, folder: str) -> DataFrame:
     return moves.moved_road_nodes(comparison(spark, folder).node_moves)
+
+
+# --- whole pipeline ----------------------------------------------------------
+
+
+def compare_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """All six reports, each committed as a table; ``(report, id, member_id)``."""
+    return pipeline.compare(comparison(spark, folder), run_folder(spark, "compare"))
+
+
+def deleted_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Deleted roads, deleted turn restrictions and lost names, committed as tables."""
+    return pipeline.compare(comparison(spark, folder), run_folder(spark, "deleted"), DELETED_REPORTS)
+
+
+def modified_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Moved nodes, modified turn restrictions and lost signposts, committed as tables."""
+    return pipeline.compare(comparison(spark, folder), run_folder(spark, "modified"), MODIFIED_REPORTS)
+
+
+def prepare_roads(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the shared road and signpost tables; ``(table, id, fc)`` as stored."""
+    root = run_folder(spark, "prepare")
+    c = pipeline.prepare_roads(comparison(spark, folder), root, refresh=True)
+    return pipeline.prepared_rows(c, root)
+
+
+# --- quality -----------------------------------------------------------------
+
+
+def distinct_features(spark: SparkSession, folder: str) -> DataFrame:
+    """OLD ways with identical rows collapsed (tag maps compared by entries)."""
+    return distinct_rows(comparison(spark, folder).old.ways)
+
+
+def dangling_references(spark: SparkSession, folder: str) -> DataFrame:
+    c = comparison(spark, folder)
+    return quality.dangling_references(c.old).unionByName(quality.dangling_references(c.new))
+
+
+def dedupe_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes de-duplicated copies of the twelve tables; rows in and out per table."""
+    root = run_folder(spark, "dedupe")
+    c = comparison(spark, folder)
+    counts = []
+    for snap in (c.old, c.new):
+        for table in TABLES:
+            raw = snap.table(table)
+            name = f"{snap.name}_{table}"
+            commit.publish(distinct_rows(raw), root, name)
+            counts.append((name, raw.count(), commit.read(spark, root, name).count()))
+    return spark.createDataFrame(counts, "table string, rows_in bigint, rows_out bigint")
+
+
+def validate_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule breaches per (snapshot, table, rule); offending rows are quarantined."""
+    root = run_folder(spark, "validate")
+    c = comparison(spark, folder)
+    counts, offending = quality.rule_breaches(c.old, c.new)
+    for (snap, table), rows in offending.items():
+        commit.publish(rows, root, f"quarantine_{snap}_{table}")
+    commit.publish(counts, root, "rule_counts")
+    return commit.read(spark, root, "rule_counts")
