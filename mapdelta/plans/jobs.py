@@ -19,7 +19,8 @@ from mapdelta.plans import pipeline
 from mapdelta.plans.compare import DELETED_REPORTS, MODIFIED_REPORTS, Comparison
 from mapdelta.session import run_folder
 from mapdelta.sources import commit
-from mapdelta.sources.tables import read_snapshot
+from mapdelta.sources.tables import read_snapshot, table_path
+from mapdelta.streaming import streams
 
 
 def comparison(spark: SparkSession, folder: str) -> Comparison:
@@ -296,3 +297,38 @@ def validate_snapshot(spark: SparkSession, folder: str) -> DataFrame:
         commit.publish(rows, root, f"quarantine_{snap}_{table}")
     commit.publish(counts, root, "rule_counts")
     return commit.read(spark, root, "rule_counts")
+
+
+# --- streams -----------------------------------------------------------------
+
+
+def _stream_to_table(spark: SparkSession, root: str, name: str, result: DataFrame) -> DataFrame:
+    streams.start(result, root, name).awaitTermination()
+    return spark.read.parquet(f"{root}/{name}")
+
+
+def modified_roads_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Report R4 as NEW node rows stream in from ``new_nodes``; the emitted rows."""
+    root = run_folder(spark, "modified_roads_stream")
+    c = comparison(spark, folder)
+    arriving = streams.read_stream(spark, "nodes", table_path(folder, NEW, "nodes") + "*")
+    return _stream_to_table(spark, root, "modified_roads",
+                            streams.modified_roads_stream(c.old, c.new_roads, arriving, root))
+
+
+def changed_restrictions_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Re-versioned turn restrictions as NEW relation rows stream in."""
+    root = run_folder(spark, "changed_restrictions_stream")
+    c = comparison(spark, folder)
+    arriving = streams.read_stream(spark, "relations", table_path(folder, NEW, "relations") + "*")
+    return _stream_to_table(spark, root, "changed_restrictions",
+                            streams.changed_restrictions_stream(c.old, arriving, root))
+
+
+def deleted_names_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Report R3 as NEW way rows stream in."""
+    root = run_folder(spark, "deleted_names_stream")
+    c = comparison(spark, folder)
+    arriving = streams.read_stream(spark, "ways", table_path(folder, NEW, "ways") + "*")
+    return _stream_to_table(spark, root, "deleted_names",
+                            streams.deleted_names_stream(c.old, c.new.way_nodes, c.new.nodes, arriving, root))
