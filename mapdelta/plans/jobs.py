@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapdelta.functions.rows import distinct_rows
-from mapdelta.model import NEW, OLD, TABLES
+from mapdelta.model import NEW, OLD, SCHEMAS, TABLES
 from mapdelta.operators import lines as lines_op
 from mapdelta.operators import moves, quality, restrictions, roads, signposts, spatial
 from mapdelta.plans import pipeline
 from mapdelta.plans.compare import DELETED_REPORTS, MODIFIED_REPORTS, Comparison
 from mapdelta.session import run_folder
-from mapdelta.sources import commit
+from mapdelta.sources import commit, store
 from mapdelta.sources.tables import read_snapshot, table_path
 from mapdelta.streaming import streams
 
@@ -332,3 +332,14 @@ def deleted_names_stream(spark: SparkSession, folder: str) -> DataFrame:
     arriving = streams.read_stream(spark, "ways", table_path(folder, NEW, "ways") + "*")
     return _stream_to_table(spark, root, "deleted_names",
                             streams.deleted_names_stream(c.old, c.new.way_nodes, c.new.nodes, arriving, root))
+
+
+# --- snapshot store ----------------------------------------------------------
+
+
+def store_snapshot_pair(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores both snapshots partitioned by snapshot; the stored nodes read back."""
+    root = run_folder(spark, "store")
+    c = comparison(spark, folder)
+    store.store_pair(c.old, c.new, root)
+    return store.read_stored_table(spark, root, "nodes").select("snapshot", *SCHEMAS["nodes"].fieldNames())
