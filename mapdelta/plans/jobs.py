@@ -15,7 +15,7 @@ from mapdelta.functions.rows import distinct_rows
 from mapdelta.model import NEW, OLD, SCHEMAS, TABLES
 from mapdelta.operators import lines as lines_op
 from mapdelta.operators import moves, quality, restrictions, roads, signposts, spatial
-from mapdelta.plans import pipeline
+from mapdelta.plans import export, pipeline
 from mapdelta.plans.compare import DELETED_REPORTS, MODIFIED_REPORTS, Comparison
 from mapdelta.session import run_folder
 from mapdelta.sources import commit, store
@@ -343,3 +343,24 @@ def store_snapshot_pair(spark: SparkSession, folder: str) -> DataFrame:
     c = comparison(spark, folder)
     store.store_pair(c.old, c.new, root)
     return store.read_stored_table(spark, root, "nodes").select("snapshot", *SCHEMAS["nodes"].fieldNames())
+
+
+# --- exports -----------------------------------------------------------------
+
+
+def export_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """All reports as shapefiles and GeoJSON; ``(report, format, rows)``."""
+    root = run_folder(spark, "export")
+    return export.export_reports(comparison(spark, folder), root, f"{root}/output")
+
+
+def write_geojson(spark: SparkSession, folder: str) -> DataFrame:
+    """All reports as GeoJSON features; ``(report, feature)`` as written."""
+    root = run_folder(spark, "geojson")
+    return export.geojson_features(comparison(spark, folder), root, f"{root}/output")
+
+
+def write_shapefile(spark: SparkSession, folder: str) -> DataFrame:
+    """All reports as shapefile sets, one per task; ``(report, file, rows)``."""
+    root = run_folder(spark, "shapefile")
+    return export.shapefiles(comparison(spark, folder), root, f"{root}/output")
