@@ -64,6 +64,8 @@ def compare(c: Comparison, root: str, reports: tuple[str, ...] = REPORTS) -> Dat
         if commit.current(spark, root, name) is None:
             commit.publish(c.report(name), root, name)
     keys = [report_keys(name, commit.read(spark, root, name)) for name in reports]
+    if not keys:
+        return spark.createDataFrame([], "report string, id bigint, member_id bigint")
     return reduce(DataFrame.unionByName, keys)
 
 

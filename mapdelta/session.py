@@ -17,14 +17,13 @@ def shared_folder(spark: SparkSession) -> str:
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+        folder = _checkpoint_parent(spark)
     if not folder:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         folder = tempfile.mkdtemp(prefix="mapdelta-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
@@ -48,3 +47,9 @@ def local_session(cores: int = 8, partitions: int | None = None) -> SparkSession
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def _checkpoint_parent(spark: SparkSession) -> str | None:
+    """The folder given to ``setCheckpointDir`` (Spark adds a random child)."""
+    current = spark.sparkContext.getCheckpointDir()
+    return current.rsplit("/", 1)[0] if current else None
