@@ -1,13 +1,22 @@
-"""Geodesic distance on the WGS 84 ellipsoid as a JVM-side column expression.
+"""Geodesic distance on the WGS 84 ellipsoid.
 
-Vincenty's inverse formula (Survey Review 23(176), 1975) iterated inside
-``aggregate`` so the expression stays small: each step reads the previous
-step's state, never its expression tree.  Coincident points give 0 and a line
-along the equator is handled by the ``cos²α = 0`` guard.
+Vincenty's inverse formula (Survey Review 23(176), 1975) iterated until the
+longitude difference on the auxiliary sphere changes by at most 1e-12 rad.
+The iteration runs vectorised over each Arrow batch with numpy: an iterative
+solver written as column expressions needs one projection per step, and the
+planning cost of that chain outweighs the arithmetic.  Callers apply it only
+to pairs whose positions differ (moved nodes), a small share of the rows.
+Coincident points give 0; a line along the equator is handled by the
+``cos²α = 0`` guard; nearly antipodal pairs that never converge keep the last
+iterate.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,71 +26,68 @@ WGS84_F = 1 / 298.257223563
 WGS84_B = WGS84_A * (1 - WGS84_F)
 
 CONVERGENCE = 1e-12
-MAX_STEPS = 60
-
-
-def _safe_div(num: Column, den: Column) -> Column:
-    return F.when(den == 0, F.lit(0.0)).otherwise(num / den)
+MAX_STEPS = 200
 
 
-def geodesic_distance(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
+def vincenty(x1: np.ndarray, y1: np.ndarray, x2: np.ndarray, y2: np.ndarray) -> np.ndarray:
     """Metres between (x1, y1) and (x2, y2), longitude/latitude in degrees."""
-    f = F.lit(WGS84_F)
-    red1 = F.atan((1 - f) * F.tan(F.radians(y1)))
-    red2 = F.atan((1 - f) * F.tan(F.radians(y2)))
-    lon = F.radians(x2 - x1)
-    start = F.struct(
-        lon.alias("L"),
-        F.sin(red1).alias("sinU1"), F.cos(red1).alias("cosU1"),
-        F.sin(red2).alias("sinU2"), F.cos(red2).alias("cosU2"),
-        lon.alias("lam"),
-        F.lit(False).alias("done"),
-        F.lit(0.0).alias("sinSigma"), F.lit(1.0).alias("cosSigma"), F.lit(0.0).alias("sigma"),
-        F.lit(1.0).alias("cosSqAlpha"), F.lit(0.0).alias("cos2SigmaM"),
-    )
-
-    def step(s: Column, _i: Column) -> Column:
-        sin_lam, cos_lam = F.sin(s["lam"]), F.cos(s["lam"])
-        sin_sigma = F.sqrt(
-            F.pow(s["cosU2"] * sin_lam, 2)
-            + F.pow(s["cosU1"] * s["sinU2"] - s["sinU1"] * s["cosU2"] * cos_lam, 2)
-        )
-        cos_sigma = s["sinU1"] * s["sinU2"] + s["cosU1"] * s["cosU2"] * cos_lam
-        sigma = F.atan2(sin_sigma, cos_sigma)
-        sin_alpha = _safe_div(s["cosU1"] * s["cosU2"] * sin_lam, sin_sigma)
-        cos_sq_alpha = 1 - sin_alpha * sin_alpha
-        cos_2sm = cos_sigma - _safe_div(2 * s["sinU1"] * s["sinU2"], cos_sq_alpha)
-        c = f / 16 * cos_sq_alpha * (4 + f * (4 - 3 * cos_sq_alpha))
-        lam_next = s["L"] + (1 - c) * f * sin_alpha * (
-            sigma + c * sin_sigma * (cos_2sm + c * cos_sigma * (-1 + 2 * cos_2sm * cos_2sm))
-        )
-        converged = (sin_sigma == 0) | (F.abs(lam_next - s["lam"]) <= CONVERGENCE)
-        nxt = F.struct(
-            s["L"].alias("L"),
-            s["sinU1"].alias("sinU1"), s["cosU1"].alias("cosU1"),
-            s["sinU2"].alias("sinU2"), s["cosU2"].alias("cosU2"),
-            lam_next.alias("lam"),
-            converged.alias("done"),
-            sin_sigma.alias("sinSigma"), cos_sigma.alias("cosSigma"), sigma.alias("sigma"),
-            cos_sq_alpha.alias("cosSqAlpha"), cos_2sm.alias("cos2SigmaM"),
-        )
-        return F.when(s["done"], s).otherwise(nxt)
-
-    def finish(s: Column) -> Column:
-        u_sq = s["cosSqAlpha"] * (WGS84_A**2 - WGS84_B**2) / (WGS84_B**2)
+    f = WGS84_F
+    big_l = np.radians(x2 - x1)
+    u1 = np.arctan((1 - f) * np.tan(np.radians(y1)))
+    u2 = np.arctan((1 - f) * np.tan(np.radians(y2)))
+    su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
+    lam = big_l.copy()
+    active = np.ones(lam.shape, dtype=bool)
+    ss = np.zeros_like(lam)
+    cs = np.ones_like(lam)
+    sigma = np.zeros_like(lam)
+    csa = np.ones_like(lam)
+    c2m = np.zeros_like(lam)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        for _ in range(MAX_STEPS):
+            if not active.any():
+                break
+            i = np.flatnonzero(active)
+            sl, cl = np.sin(lam[i]), np.cos(lam[i])
+            s_ = np.sqrt((cu2[i] * sl) ** 2 + (cu1[i] * su2[i] - su1[i] * cu2[i] * cl) ** 2)
+            c_ = su1[i] * su2[i] + cu1[i] * cu2[i] * cl
+            g_ = np.arctan2(s_, c_)
+            sa = np.where(s_ == 0, 0.0, cu1[i] * cu2[i] * sl / s_)
+            ca = 1 - sa * sa
+            m_ = np.where(ca == 0, 0.0, c_ - 2 * su1[i] * su2[i] / ca)
+            cc = f / 16 * ca * (4 + f * (4 - 3 * ca))
+            nxt = big_l[i] + (1 - cc) * f * sa * (g_ + cc * s_ * (m_ + cc * c_ * (-1 + 2 * m_ * m_)))
+            ss[i], cs[i], sigma[i], csa[i], c2m[i] = s_, c_, g_, ca, m_
+            done = (s_ == 0) | (np.abs(nxt - lam[i]) <= CONVERGENCE)
+            lam[i] = nxt
+            active[i[done]] = False
+        u_sq = csa * (WGS84_A**2 - WGS84_B**2) / WGS84_B**2
         big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
         big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
-        c2 = s["cos2SigmaM"]
-        delta = big_b * s["sinSigma"] * (
-            c2 + big_b / 4 * (
-                s["cosSigma"] * (-1 + 2 * c2 * c2)
-                - big_b / 6 * c2 * (-3 + 4 * s["sinSigma"] * s["sinSigma"]) * (-3 + 4 * c2 * c2)
-            )
+        delta = big_b * ss * (
+            c2m + big_b / 4 * (cs * (-1 + 2 * c2m * c2m) - big_b / 6 * c2m * (-3 + 4 * ss * ss) * (-3 + 4 * c2m * c2m))
         )
-        return F.when(s["sinSigma"] == 0, F.lit(0.0)).otherwise(
-            WGS84_B * big_a * (s["sigma"] - delta)
-        )
-
-    dist = F.aggregate(F.sequence(F.lit(1), F.lit(MAX_STEPS)), start, step, finish)
+        dist = WGS84_B * big_a * (sigma - delta)
     same = (x1 == x2) & (y1 == y2)
-    return F.when(same, F.lit(0.0)).otherwise(dist)
+    return np.where(same | (ss == 0), 0.0, dist)
+
+
+def _batch_distance(x1: pd.Series, y1: pd.Series, x2: pd.Series, y2: pd.Series) -> pd.Series:
+    missing = (x1.isna() | y1.isna() | x2.isna() | y2.isna()).to_numpy()
+    out = vincenty(*(s.fillna(0.0).to_numpy(dtype=float) for s in (x1, y1, x2, y2)))
+    return pd.Series(out).mask(missing)
+
+
+@lru_cache(maxsize=1)
+def _udf():
+    return F.pandas_udf(_batch_distance, "double")
+
+
+def geodesic_distance(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
+    """Metres between two longitude/latitude points; NULL when a coordinate is NULL."""
+    return _udf()(x1, y1, x2, y2)
+
+
+def with_geodesic_distance(df, x1: str, y1: str, x2: str, y2: str, out: str):
+    """Adds column ``out`` with the geodesic distance between the two points."""
+    return df.withColumn(out, geodesic_distance(F.col(x1), F.col(y1), F.col(x2), F.col(y2)))

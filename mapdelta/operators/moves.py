@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mapdelta.functions.geodesic import geodesic_distance
+from mapdelta.functions.geodesic import with_geodesic_distance
 from mapdelta.functions.geometry import point
 from mapdelta.functions.rows import distinct_on
 from mapdelta.functions.tags import tag
@@ -79,12 +79,11 @@ def node_parent_ways(pairs: DataFrame, old_way_nodes: DataFrame) -> DataFrame:
 
 def with_displacement(df: DataFrame) -> DataFrame:
     """Adds degree deltas and the geodesic distance; drops rows with ``dist = 0``."""
-    dist = geodesic_distance(F.col("st_x"), F.col("st_y"), F.col("st_x_2"), F.col("st_y_2"))
     out = df.withColumns({
         "diff_x": F.col("st_x") - F.col("st_x_2"),
         "diff_y": F.col("st_y") - F.col("st_y_2"),
-        "dist": dist,
     })
+    out = with_geodesic_distance(out, "st_x", "st_y", "st_x_2", "st_y_2", "dist")
     return out.filter(~F.coalesce(F.col("dist") == 0, F.lit(False)))
 
 

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from mapdelta.functions.geodesic import geodesic_distance
+from mapdelta.functions.geodesic import with_geodesic_distance
 from mapdelta.functions.geometry import segment_distance
 from mapdelta.functions.rows import distinct_rows
 from mapdelta.functions.tags import like
@@ -20,7 +20,7 @@ from mapdelta.functions.tags import like
 ])
 def test_geodesic_check_values(spark, a, b, metres):
     df = spark.createDataFrame([(*a, *b)], "x1 double, y1 double, x2 double, y2 double")
-    got = df.select(geodesic_distance(F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2"))).first()[0]
+    got = with_geodesic_distance(df, "x1", "y1", "x2", "y2", "d").first()["d"]
     assert got == pytest.approx(metres, abs=1e-3)
 
 
@@ -34,7 +34,7 @@ def test_geodesic_against_mid_latitude_formula(spark):
         x, y = rng.uniform(-179, 179), rng.uniform(-80, 80)
         rows.append((x, y, x + rng.uniform(-0.001, 0.001), y + rng.uniform(-0.001, 0.001)))
     df = spark.createDataFrame(rows, "x1 double, y1 double, x2 double, y2 double")
-    got = [r[0] for r in df.select(geodesic_distance(F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2"))).collect()]
+    got = [r["d"] for r in with_geodesic_distance(df, "x1", "y1", "x2", "y2", "d").collect()]
     for (x1, y1, x2, y2), d in zip(rows, got):
         phi = math.radians((y1 + y2) / 2)
         w = math.sqrt(1 - e2 * math.sin(phi) ** 2)
