@@ -18,7 +18,7 @@ from mapdelta.operators import moves, quality, restrictions, roads, signposts, s
 from mapdelta.plans import export, pipeline
 from mapdelta.plans.compare import DELETED_REPORTS, MODIFIED_REPORTS, Comparison
 from mapdelta.session import run_folder
-from mapdelta.sources import commit, store
+from mapdelta.sources import commit, extract, store
 from mapdelta.sources.tables import read_snapshot, table_path
 from mapdelta.streaming import streams
 
@@ -364,3 +364,32 @@ def write_shapefile(spark: SparkSession, folder: str) -> DataFrame:
     """All reports as shapefile sets, one per task; ``(report, file, rows)``."""
     root = run_folder(spark, "shapefile")
     return export.shapefiles(comparison(spark, folder), root, f"{root}/output")
+
+
+# --- extracts ----------------------------------------------------------------
+
+
+def load_extract_pair(spark: SparkSession, old_path: str, new_path: str, store_root: str) -> DataFrame:
+    """Decodes both PBF extracts, stores the six tables of each side by side and
+    returns every stored way with its line: ``(snapshot, id, tags, nodes, linestring)``."""
+    snaps = {name: extract.snapshot_from_entities(extract.read_extract(spark, path), name)
+             for name, path in ((OLD, old_path), (NEW, new_path))}
+    store.store_pair(snaps[OLD], snaps[NEW], store_root)
+    parts = []
+    for name in (OLD, NEW):
+        s = store.read_stored(spark, store_root, name)
+        lines = lines_op.way_geometries(s.ways, s.way_nodes, s.nodes)
+        parts.append(s.ways.select(F.lit(name).alias("snapshot"), "id", "tags", "nodes").join(lines, "id", "left")
+                     .select("snapshot", "id", "tags", "nodes", "linestring"))
+    return parts[0].unionByName(parts[1])
+
+
+def run_map_comparison(spark: SparkSession, old_path: str, new_path: str, root: str) -> DataFrame:
+    """The whole tool: load both extracts, compute the six reports, export them.
+
+    Returns the export manifest ``(report, format, rows)``.
+    """
+    store_root = f"{root}/store"
+    load_extract_pair(spark, old_path, new_path, store_root)
+    c = Comparison(store.read_stored(spark, store_root, OLD), store.read_stored(spark, store_root, NEW))
+    return export.export_reports(c, f"{root}/compare", f"{root}/output")
