@@ -83,6 +83,13 @@ def unchanged_members(changed_lines: DataFrame, new_roads: DataFrame) -> DataFra
 
 
 def modified_restrictions(changed_lines: DataFrame, new_roads: DataFrame) -> DataFrame:
-    """Report R5: drops every restriction with at least one member line unchanged in NEW."""
-    survivors = unchanged_members(changed_lines, new_roads).select("id")
+    """Report R5: drops every restriction with at least one member line unchanged in NEW.
+
+    Existence is enough here, so the line match is a semi-join: a shape shared
+    by many NEW roads never multiplies rows.
+    """
+    new_lines = new_roads.filter(F.col("linestring").isNotNull()).select(F.col("linestring").alias("new_line"))
+    survivors = changed_lines.join(
+        new_lines, changed_lines["linestring"] == new_lines["new_line"], "left_semi"
+    ).select("id").distinct()
     return changed_lines.join(survivors, "id", "left_anti")

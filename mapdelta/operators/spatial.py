@@ -8,8 +8,12 @@ an equi-join on the cell with the exact segment distance as its condition.
 Long segments are split into pieces no longer than a cell before the cells are
 listed, so a long diagonal covers a number of cells linear in its length.
 
-Cell skew (a dense city) only makes one join partition larger; adaptive skew
-handling splits such partitions, and the cell size is a parameter.
+A cell can be hot (a dense city centre, or bad data piled up at one spot).
+Segments per cell are counted first (partial aggregation, so cheap), and each
+cell holding more than ``CELL_TARGET`` NEW segments is split into salted
+shards of about that size; only the small missing-road side is copied to every
+shard.  The table of hot cells has at most ``segments / CELL_TARGET`` rows, a
+bound that holds by construction, so it is broadcast.
 """
 
 from __future__ import annotations
@@ -23,6 +27,8 @@ from mapdelta.functions.geometry import line_segments, point_segment_distance, s
 from mapdelta.model import TOLERANCE
 
 CELL = 0.001
+# NEW segments one join task should meet per cell before the cell is split.
+CELL_TARGET = 200_000
 # Slack added to every box so rounding in piece end points never loses a cell.
 _SLACK = 1e-9
 
@@ -64,7 +70,8 @@ def segment_cells(df: DataFrame, keys: list[str], grow: float, cell: float = CEL
     )
 
 
-def _near_pairs(missing: DataFrame, new_roads: DataFrame, tolerance: float, cell: float) -> tuple:
+def _near_pairs(missing: DataFrame, new_roads: DataFrame, tolerance: float, cell: float,
+                target: int = CELL_TARGET) -> tuple:
     old = segment_cells(
         missing.filter(F.col("linestring").isNotNull()).select("id", "linestring"), ["id"], tolerance, cell
     )
@@ -72,18 +79,29 @@ def _near_pairs(missing: DataFrame, new_roads: DataFrame, tolerance: float, cell
         new_roads.filter(F.col("linestring").isNotNull()).select(F.col("id").alias("new_id"), "linestring"),
         ["new_id"], 0.0, cell,
     ).select("new_id", *(F.col(f).alias(f"n{f}") for f in SEGMENT_FIELDS), "cx", "cy")
-    cond = (old["cx"] == new["cx"]) & (old["cy"] == new["cy"])
-    dist = segment_distance(
-        old["ax"], old["ay"], old["bx"], old["by"], new["nax"], new["nay"], new["nbx"], new["nby"]
+    hot = (
+        new.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("n"))
+        .filter(F.col("n") > target)
+        .select("cx", "cy", F.ceil(F.col("n") / target).cast("int").alias("shards"))
     )
-    return old, new, cond, dist
+    shards = F.coalesce(F.col("shards"), F.lit(1))
+    new = new.join(F.broadcast(hot), ["cx", "cy"], "left").withColumn(
+        "salt", F.pmod(F.xxhash64("new_id", "nax", "nay", "nbx", "nby"), shards).cast("int")
+    ).drop("shards")
+    old = old.join(F.broadcast(hot), ["cx", "cy"], "left").withColumn(
+        "salt", F.explode(F.sequence(F.lit(0), shards - 1))
+    ).drop("shards")
+    o, n = old.alias("o"), new.alias("n")
+    cond = (F.col("o.cx") == F.col("n.cx")) & (F.col("o.cy") == F.col("n.cy")) & (F.col("o.salt") == F.col("n.salt"))
+    dist = segment_distance(*(F.col(f"o.{f}") for f in SEGMENT_FIELDS), *(F.col(f"n.n{f}") for f in SEGMENT_FIELDS))
+    return o, n, cond, dist
 
 
 def deleted_roads(missing: DataFrame, new_roads: DataFrame, tolerance: float = TOLERANCE,
-                  cell: float = CELL) -> DataFrame:
+                  cell: float = CELL, target: int = CELL_TARGET) -> DataFrame:
     """Report R1: missing roads with a line and no NEW road line within ``tolerance``."""
-    old, new, cond, dist = _near_pairs(missing, new_roads, tolerance, cell)
-    hidden = old.join(new, cond & (dist <= tolerance), "left_semi").select("id")
+    old, new, cond, dist = _near_pairs(missing, new_roads, tolerance, cell, target)
+    hidden = old.join(new, cond & (dist <= tolerance), "left_semi").select("id").distinct()
     return (
         missing.filter(F.col("linestring").isNotNull())
         .join(hidden, "id", "left_anti")
@@ -92,12 +110,12 @@ def deleted_roads(missing: DataFrame, new_roads: DataFrame, tolerance: float = T
 
 
 def deleted_road_neighbours(missing: DataFrame, new_roads: DataFrame, tolerance: float = TOLERANCE,
-                            cell: float = CELL) -> DataFrame:
+                            cell: float = CELL, target: int = CELL_TARGET) -> DataFrame:
     """Each (missing road, NEW road) pair within ``tolerance``, with the least distance."""
-    old, new, cond, dist = _near_pairs(missing, new_roads, tolerance, cell)
+    old, new, cond, dist = _near_pairs(missing, new_roads, tolerance, cell, target)
     pairs = (
         old.join(new, cond & (dist <= tolerance))
-        .select(old["id"], new["new_id"], dist.alias("d"))
+        .select(F.col("o.id").alias("id"), F.col("n.new_id").alias("new_id"), dist.alias("d"))
         .groupBy("id", "new_id")
         .agg(F.min("d").alias("distance"))
     )
@@ -154,8 +172,8 @@ def deleted_roads_polygon_buffer(missing: DataFrame, new_roads: DataFrame, toler
     nearest NEW road lies in that thin outer band.
     """
     old, new, cond, dist = _near_pairs(missing, new_roads, tolerance, cell)
-    a = (old["ax"], old["ay"], old["bx"], old["by"])
-    c = (new["nax"], new["nay"], new["nbx"], new["nby"])
+    a = tuple(F.col(f"o.{f}") for f in SEGMENT_FIELDS)
+    c = tuple(F.col(f"n.n{f}") for f in SEGMENT_FIELDS)
     qa = _closest_on(a[0], a[1], *c)
     qb = _closest_on(a[2], a[3], *c)
     hides = (
@@ -166,7 +184,7 @@ def deleted_roads_polygon_buffer(missing: DataFrame, new_roads: DataFrame, toler
         | _in_capsule(qa[0], qa[1], *a, tolerance)
         | _in_capsule(qb[0], qb[1], *a, tolerance)
     )
-    hidden = old.join(new, cond & (dist <= tolerance) & hides, "left_semi").select("id")
+    hidden = old.join(new, cond & (dist <= tolerance) & hides, "left_semi").select("id").distinct()
     return (
         missing.filter(F.col("linestring").isNotNull())
         .join(hidden, "id", "left_anti")

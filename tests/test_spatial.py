@@ -85,3 +85,15 @@ def test_polygon_buffer_differs_only_in_the_outer_band(spark):
         dist = math.hypot(pts[0]["x"], pts[0]["y"])
         if dist < 0.0000990 or dist > 0.0001:
             assert exact == polygon
+
+
+def test_hot_cells_are_split_without_changing_results(spark):
+    rng = random.Random(5)
+    missing = _roads(spark, rng, 20, 1000, 0.002).withColumn("fc", F.lit("5"))
+    new = _roads(spark, rng, 80, 5000, 0.002)
+    plain = {(r.id, r.new_id) for r in spatial.deleted_road_neighbours(missing, new, 0.001).collect()}
+    split = {(r.id, r.new_id) for r in spatial.deleted_road_neighbours(missing, new, 0.001, target=3).collect()}
+    assert plain == split
+    a = {r.id for r in spatial.deleted_roads(missing, new, 0.001).collect()}
+    b = {r.id for r in spatial.deleted_roads(missing, new, 0.001, target=3).collect()}
+    assert a == b
