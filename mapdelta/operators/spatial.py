@@ -9,11 +9,13 @@ Long segments are split into pieces no longer than a cell before the cells are
 listed, so a long diagonal covers a number of cells linear in its length.
 
 A cell can be hot (a dense city centre, or bad data piled up at one spot).
-Segments per cell are counted first (partial aggregation, so cheap), and each
-cell holding more than ``CELL_TARGET`` NEW segments is split into salted
-shards of about that size; only the small missing-road side is copied to every
-shard.  The table of hot cells has at most ``segments / CELL_TARGET`` rows, a
-bound that holds by construction, so it is broadcast.
+The load of each cell is counted first, from the NEW node positions when they
+are given (one scan with map-side aggregation, no joins) or else from the NEW
+segments, and each cell holding more than ``CELL_TARGET`` is split into
+salted shards of about that size; only the small missing-road side is copied
+to every shard.  The table of hot cells has at most ``rows / CELL_TARGET``
+rows, a bound that holds by construction, so it is broadcast.  The estimate
+only decides how finely a cell is split, never which rows match.
 """
 
 from __future__ import annotations
@@ -70,8 +72,18 @@ def segment_cells(df: DataFrame, keys: list[str], grow: float, cell: float = CEL
     )
 
 
+def hot_cells(points: DataFrame, cell: float, target: int) -> DataFrame:
+    """``(cx, cy, shards)`` of cells holding more than ``target`` points."""
+    return (
+        points.select(F.floor(F.col("x") / cell).alias("cx"), F.floor(F.col("y") / cell).alias("cy"))
+        .groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("n"))
+        .filter(F.col("n") > target)
+        .select("cx", "cy", F.ceil(F.col("n") / target).cast("int").alias("shards"))
+    )
+
+
 def _near_pairs(missing: DataFrame, new_roads: DataFrame, tolerance: float, cell: float,
-                target: int = CELL_TARGET) -> tuple:
+                target: int = CELL_TARGET, new_points: DataFrame | None = None) -> tuple:
     old = segment_cells(
         missing.filter(F.col("linestring").isNotNull()).select("id", "linestring"), ["id"], tolerance, cell
     )
@@ -79,11 +91,14 @@ def _near_pairs(missing: DataFrame, new_roads: DataFrame, tolerance: float, cell
         new_roads.filter(F.col("linestring").isNotNull()).select(F.col("id").alias("new_id"), "linestring"),
         ["new_id"], 0.0, cell,
     ).select("new_id", *(F.col(f).alias(f"n{f}") for f in SEGMENT_FIELDS), "cx", "cy")
-    hot = (
-        new.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") > target)
-        .select("cx", "cy", F.ceil(F.col("n") / target).cast("int").alias("shards"))
-    )
+    if new_points is not None:
+        hot = hot_cells(new_points.select("geom.x", "geom.y"), cell, target)
+    else:
+        hot = (
+            new.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("n"))
+            .filter(F.col("n") > target)
+            .select("cx", "cy", F.ceil(F.col("n") / target).cast("int").alias("shards"))
+        )
     shards = F.coalesce(F.col("shards"), F.lit(1))
     new = new.join(F.broadcast(hot), ["cx", "cy"], "left").withColumn(
         "salt", F.pmod(F.xxhash64("new_id", "nax", "nay", "nbx", "nby"), shards).cast("int")
@@ -98,9 +113,12 @@ def _near_pairs(missing: DataFrame, new_roads: DataFrame, tolerance: float, cell
 
 
 def deleted_roads(missing: DataFrame, new_roads: DataFrame, tolerance: float = TOLERANCE,
-                  cell: float = CELL, target: int = CELL_TARGET) -> DataFrame:
-    """Report R1: missing roads with a line and no NEW road line within ``tolerance``."""
-    old, new, cond, dist = _near_pairs(missing, new_roads, tolerance, cell, target)
+                  cell: float = CELL, target: int = CELL_TARGET, new_points: DataFrame | None = None) -> DataFrame:
+    """Report R1: missing roads with a line and no NEW road line within ``tolerance``.
+
+    ``new_points`` (NEW nodes with ``geom``) only serve to find hot cells.
+    """
+    old, new, cond, dist = _near_pairs(missing, new_roads, tolerance, cell, target, new_points)
     hidden = old.join(new, cond & (dist <= tolerance), "left_semi").select("id").distinct()
     return (
         missing.filter(F.col("linestring").isNotNull())
@@ -110,9 +128,10 @@ def deleted_roads(missing: DataFrame, new_roads: DataFrame, tolerance: float = T
 
 
 def deleted_road_neighbours(missing: DataFrame, new_roads: DataFrame, tolerance: float = TOLERANCE,
-                            cell: float = CELL, target: int = CELL_TARGET) -> DataFrame:
+                            cell: float = CELL, target: int = CELL_TARGET,
+                            new_points: DataFrame | None = None) -> DataFrame:
     """Each (missing road, NEW road) pair within ``tolerance``, with the least distance."""
-    old, new, cond, dist = _near_pairs(missing, new_roads, tolerance, cell, target)
+    old, new, cond, dist = _near_pairs(missing, new_roads, tolerance, cell, target, new_points)
     pairs = (
         old.join(new, cond & (dist <= tolerance))
         .select(F.col("o.id").alias("id"), F.col("n.new_id").alias("new_id"), dist.alias("d"))
@@ -164,14 +183,14 @@ def _closest_on(px, py, ax, ay, bx, by) -> tuple[Column, Column]:
 
 
 def deleted_roads_polygon_buffer(missing: DataFrame, new_roads: DataFrame, tolerance: float = TOLERANCE,
-                                 cell: float = CELL) -> DataFrame:
+                                 cell: float = CELL, new_points: DataFrame | None = None) -> DataFrame:
     """R1 with the buffer drawn as a polygon of 8 segments per quarter circle.
 
     The polygon lies between ``tolerance * cos(pi/32)`` and ``tolerance`` from
     the line, so the result differs from ``deleted_roads`` only for roads whose
     nearest NEW road lies in that thin outer band.
     """
-    old, new, cond, dist = _near_pairs(missing, new_roads, tolerance, cell)
+    old, new, cond, dist = _near_pairs(missing, new_roads, tolerance, cell, CELL_TARGET, new_points)
     a = tuple(F.col(f"o.{f}") for f in SEGMENT_FIELDS)
     c = tuple(F.col(f"n.n{f}") for f in SEGMENT_FIELDS)
     qa = _closest_on(a[0], a[1], *c)

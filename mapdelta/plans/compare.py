@@ -115,7 +115,7 @@ class Comparison:
 
     # the six reports
     def deleted_roads(self) -> DataFrame:
-        return spatial.deleted_roads(self.missing_roads, self.new_roads)
+        return spatial.deleted_roads(self.missing_roads, self.new_roads, new_points=self.new.nodes)
 
     def deleted_restrictions(self) -> DataFrame:
         return restrictions.deleted_restrictions(

@@ -91,12 +91,12 @@ def deleted_roads(spark: SparkSession, folder: str) -> DataFrame:
 
 def deleted_road_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     c = comparison(spark, folder)
-    return spatial.deleted_road_neighbours(c.missing_roads, c.new_roads)
+    return spatial.deleted_road_neighbours(c.missing_roads, c.new_roads, new_points=c.new.nodes)
 
 
 def deleted_roads_polygon_buffer(spark: SparkSession, folder: str) -> DataFrame:
     c = comparison(spark, folder)
-    return spatial.deleted_roads_polygon_buffer(c.missing_roads, c.new_roads)
+    return spatial.deleted_roads_polygon_buffer(c.missing_roads, c.new_roads, new_points=c.new.nodes)
 
 
 # --- restrictions ------------------------------------------------------------
