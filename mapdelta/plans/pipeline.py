@@ -14,6 +14,7 @@ commit marker is ignored.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -55,14 +56,22 @@ def prepared_rows(c: Comparison, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def compare(c: Comparison, root: str, reports: tuple[str, ...] = REPORTS) -> DataFrame:
+def compare(c: Comparison, root: str, reports: tuple[str, ...] = REPORTS, parallel: int = 3) -> DataFrame:
     """Commits each missing report under ``root`` and returns ``(report, id,
-    member_id)`` for all requested reports, read from the committed tables."""
+    member_id)`` for all requested reports, read from the committed tables.
+
+    The reports are independent, so up to ``parallel`` of them are submitted
+    at once; their stages then share the executors instead of queueing.  A
+    failed report fails the run; the reports committed before it stay
+    committed for the rerun.
+    """
     spark = c.old.nodes.sparkSession
     prepare_roads(c, root)
-    for name in reports:
-        if commit.current(spark, root, name) is None:
-            commit.publish(c.report(name), root, name)
+    missing = [name for name in reports if commit.current(spark, root, name) is None]
+    plans = {name: c.report(name) for name in missing}  # built here: plan building is not thread-safe
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for future in [pool.submit(commit.publish, plans[name], root, name) for name in missing]:
+            future.result()
     keys = [report_keys(name, commit.read(spark, root, name)) for name in reports]
     if not keys:
         return spark.createDataFrame([], "report string, id bigint, member_id bigint")
