@@ -41,7 +41,10 @@ def segment_cells(df: DataFrame, keys: list[str], grow: float, cell: float = CEL
     """One row per (key..., segment, cell): ``keys + ax, ay, bx, by, cx, cy``.
 
     ``df`` holds ``keys`` and a non-NULL ``linestring``.  Each segment keeps its
-    exact end points; only the cell listing uses the split pieces.
+    exact end points; only the cell listing uses the split pieces.  The cells
+    come from three generators (piece, column, row), which stay in generated
+    code; a cell shared by two adjacent pieces of one long segment is listed
+    twice, which neither join minds.
     """
     segs = df.select(*keys, F.explode(line_segments(F.col("linestring"))).alias("s")).select(
         *keys, *(F.col(f"s.{f}").alias(f) for f in SEGMENT_FIELDS)
@@ -49,27 +52,19 @@ def segment_cells(df: DataFrame, keys: list[str], grow: float, cell: float = CEL
     ax, ay, bx, by = (F.col(f) for f in SEGMENT_FIELDS)
     pieces = F.greatest(F.lit(1), F.ceil(F.hypot(bx - ax, by - ay) / cell).cast("int"))
     margin = grow + _SLACK
-
-    def piece_cells(j: Column) -> Column:
-        t0 = j / pieces
-        t1 = (j + 1) / pieces
-        x0, x1 = ax + (bx - ax) * t0, ax + (bx - ax) * t1
-        y0, y1 = ay + (by - ay) * t0, ay + (by - ay) * t1
-        cx0 = F.floor((F.least(x0, x1) - margin) / cell)
-        cx1 = F.floor((F.greatest(x0, x1) + margin) / cell)
-        cy0 = F.floor((F.least(y0, y1) - margin) / cell)
-        cy1 = F.floor((F.greatest(y0, y1) + margin) / cell)
-        return F.flatten(
-            F.transform(
-                F.sequence(cx0, cx1),
-                lambda cx: F.transform(F.sequence(cy0, cy1), lambda cy: F.struct(cx.alias("cx"), cy.alias("cy"))),
-            )
-        )
-
-    cells = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), pieces - 1), piece_cells)))
-    return segs.select(*keys, *SEGMENT_FIELDS, F.explode(cells).alias("c")).select(
-        *keys, *SEGMENT_FIELDS, F.col("c.cx").alias("cx"), F.col("c.cy").alias("cy")
+    j = F.col("__piece")
+    n = F.col("__pieces")
+    x0, x1 = ax + (bx - ax) * (j / n), ax + (bx - ax) * ((j + 1) / n)
+    y0, y1 = ay + (by - ay) * (j / n), ay + (by - ay) * ((j + 1) / n)
+    out = (
+        segs.withColumn("__pieces", pieces)
+        .withColumn("__piece", F.explode(F.sequence(F.lit(0), n - 1)))
+        .withColumn("cx", F.explode(F.sequence(
+            F.floor((F.least(x0, x1) - margin) / cell), F.floor((F.greatest(x0, x1) + margin) / cell))))
+        .withColumn("cy", F.explode(F.sequence(
+            F.floor((F.least(y0, y1) - margin) / cell), F.floor((F.greatest(y0, y1) + margin) / cell))))
     )
+    return out.select(*keys, *SEGMENT_FIELDS, "cx", "cy")
 
 
 def hot_cells(points: DataFrame, cell: float, target: int) -> DataFrame:
