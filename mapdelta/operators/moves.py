@@ -1,4 +1,4 @@
-"""Moved road nodes (report R4).
+"""Moved road nodes (report modified_roads).
 
 Candidate nodes are nodes of OLD roads that, by OLD way membership, also lie
 on a NEW road id, and exist in both node tables.  Each candidate that moved is
@@ -181,7 +181,7 @@ def node_moves(old_ways: DataFrame, old_way_nodes: DataFrame, old_nodes: DataFra
 
 
 def modified_roads(moves: DataFrame) -> DataFrame:
-    """Report R4 from ``node_moves``: moves over the parent class limit."""
+    """The modified_roads report from ``node_moves``: moves over the parent class limit."""
     classified = with_line(moves.filter("in_old_ways"))
     return over_limit(classified).select(*REPORT_COLUMNS)
 

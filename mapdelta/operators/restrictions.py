@@ -1,4 +1,4 @@
-"""Turn restrictions: deleted ones (report R2) and re-versioned ones (report R5).
+"""Turn restrictions: deleted ones (report deleted_restrictions) and re-versioned ones (report modified_restrictions).
 
 Members join roads on ``member_id`` with no member-type check, so a via node
 whose id equals a road's id picks up that road, as the comparison rules say.
@@ -57,7 +57,7 @@ def member_lines(member_rows: DataFrame, old_roads: DataFrame) -> DataFrame:
 
 
 def deleted_restrictions(old_trs, new_trs, old_members, old_roads) -> DataFrame:
-    """Report R2: road members of OLD turn restrictions gone from NEW."""
+    """The deleted_restrictions report: road members of OLD turn restrictions gone from NEW."""
     rows = restriction_members(missing_restrictions(old_trs, new_trs), old_members)
     return member_lines(rows, old_roads)
 
@@ -83,7 +83,7 @@ def unchanged_members(changed_lines: DataFrame, new_roads: DataFrame) -> DataFra
 
 
 def modified_restrictions(changed_lines: DataFrame, new_roads: DataFrame) -> DataFrame:
-    """Report R5: drops every restriction with at least one member line unchanged in NEW.
+    """The modified_restrictions report: drops every restriction with at least one member line unchanged in NEW.
 
     Existence is enough here, so the line match is a semi-join: a shape shared
     by many NEW roads never multiplies rows.

@@ -1,4 +1,4 @@
-"""Signposted ramps and the ones that lost destination tags (report R6).
+"""Signposted ramps and the ones that lost destination tags (report modified_signposts).
 
 On-ramps are OLD motorway or trunk links whose first node lies on a surface
 street; off-ramps are OLD links whose first node is a motorway junction in the
@@ -110,7 +110,7 @@ def lost_destinations(signs: DataFrame, new_ways: DataFrame, new_way_nodes: Data
 
 
 def modified_signposts(lost: DataFrame) -> DataFrame:
-    """Report R6: lost destinations where OLD destination is NOT LIKE NEW
+    """The modified_signposts report: lost destinations where OLD destination is NOT LIKE NEW
     destination:street and OLD destination:street is NOT LIKE NEW destination.
 
     The NEW value is the pattern; a NULL on either side drops the row.

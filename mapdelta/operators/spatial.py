@@ -1,4 +1,4 @@
-"""Deleted roads (report R1): missing OLD roads with no NEW road nearby.
+"""Deleted roads (report deleted_roads): missing OLD roads with no NEW road nearby.
 
 A spatial theta join would plan as a nested loop, so both sides are cut into
 segments and each segment is tagged with the grid cells its bounding box
@@ -109,7 +109,7 @@ def _near_pairs(missing: DataFrame, new_roads: DataFrame, tolerance: float, cell
 
 def deleted_roads(missing: DataFrame, new_roads: DataFrame, tolerance: float = TOLERANCE,
                   cell: float = CELL, target: int = CELL_TARGET, new_points: DataFrame | None = None) -> DataFrame:
-    """Report R1: missing roads with a line and no NEW road line within ``tolerance``.
+    """The deleted_roads report: missing roads with a line and no NEW road line within ``tolerance``.
 
     ``new_points`` (NEW nodes with ``geom``) only serve to find hot cells.
     """
@@ -179,7 +179,7 @@ def _closest_on(px, py, ax, ay, bx, by) -> tuple[Column, Column]:
 
 def deleted_roads_polygon_buffer(missing: DataFrame, new_roads: DataFrame, tolerance: float = TOLERANCE,
                                  cell: float = CELL, new_points: DataFrame | None = None) -> DataFrame:
-    """R1 with the buffer drawn as a polygon of 8 segments per quarter circle.
+    """deleted_roads with the buffer drawn as a polygon of 8 segments per quarter circle.
 
     The polygon lies between ``tolerance * cos(pi/32)`` and ``tolerance`` from
     the line, so the result differs from ``deleted_roads`` only for roads whose

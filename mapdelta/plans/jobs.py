@@ -77,7 +77,7 @@ def ramp_ways(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deleted_names(spark: SparkSession, folder: str) -> DataFrame:
-    """Report R3, stored."""
+    """The deleted_names report, stored."""
     return _stored(spark, "deleted_names", comparison(spark, folder).deleted_names())
 
 
@@ -85,7 +85,7 @@ def deleted_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deleted_roads(spark: SparkSession, folder: str) -> DataFrame:
-    """Report R1, stored."""
+    """The deleted_roads report, stored."""
     return _stored(spark, "deleted_roads", comparison(spark, folder).deleted_roads())
 
 
@@ -136,12 +136,12 @@ def unchanged_members(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deleted_restrictions(spark: SparkSession, folder: str) -> DataFrame:
-    """Report R2, stored."""
+    """The deleted_restrictions report, stored."""
     return _stored(spark, "deleted_restrictions", comparison(spark, folder).deleted_restrictions())
 
 
 def modified_restrictions(spark: SparkSession, folder: str) -> DataFrame:
-    """Report R5, stored."""
+    """The modified_restrictions report, stored."""
     return _stored(spark, "modified_restrictions", comparison(spark, folder).modified_restrictions())
 
 
@@ -179,7 +179,7 @@ def lost_destinations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def modified_signposts(spark: SparkSession, folder: str) -> DataFrame:
-    """Report R6, stored."""
+    """The modified_signposts report, stored."""
     return _stored(spark, "modified_signposts", comparison(spark, folder).modified_signposts())
 
 
@@ -223,7 +223,7 @@ def classified_moves(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def modified_roads(spark: SparkSession, folder: str) -> DataFrame:
-    """Report R4, stored largest move first."""
+    """The modified_roads report, stored largest move first."""
     report = moves.order_by_distance(comparison(spark, folder).modified_roads())
     return _stored(spark, "modified_roads", report)
 
@@ -308,7 +308,7 @@ def _stream_to_table(spark: SparkSession, root: str, name: str, result: DataFram
 
 
 def modified_roads_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Report R4 as NEW node rows stream in from ``new_nodes``; the emitted rows."""
+    """The modified_roads report as NEW node rows stream in from ``new_nodes``; the emitted rows."""
     root = run_folder(spark, "modified_roads_stream")
     c = comparison(spark, folder)
     arriving = streams.read_stream(spark, "nodes", table_path(folder, NEW, "nodes") + "*")
@@ -326,7 +326,7 @@ def changed_restrictions_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deleted_names_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Report R3 as NEW way rows stream in."""
+    """The deleted_names report as NEW way rows stream in."""
     root = run_folder(spark, "deleted_names_stream")
     c = comparison(spark, folder)
     arriving = streams.read_stream(spark, "ways", table_path(folder, NEW, "ways") + "*")

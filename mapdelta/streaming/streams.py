@@ -56,7 +56,7 @@ def start(result: DataFrame, root: str, name: str, available_now: bool = True) -
 
 
 def modified_roads_stream(old: Snapshot, new_roads: DataFrame, new_nodes: DataFrame, root: str) -> DataFrame:
-    """Report R4 rows for arriving NEW node rows.
+    """The modified_roads report rows for arriving NEW node rows.
 
     Static side: every candidate node's OLD position with each OLD parent way
     and its raw class (candidates by OLD membership, as in the batch report).
@@ -98,7 +98,7 @@ def changed_restrictions_stream(old: Snapshot, new_relations: DataFrame, root: s
 
 def deleted_names_stream(old: Snapshot, new_way_nodes: DataFrame, new_nodes: DataFrame,
                          new_ways: DataFrame, root: str) -> DataFrame:
-    """Report R3 rows for arriving NEW way rows.
+    """The deleted_names report rows for arriving NEW way rows.
 
     Static side: the ids of OLD roads that carried a name, with their NEW line.
     """

@@ -1,5 +1,7 @@
 """Builds small snapshot pairs by hand for tests.
 
+The map, its names and its tags are made up for the tests.
+
 Positions are given in steps of ``U`` = 0.0001 degrees (the deleted-road
 tolerance) from an origin at (10.0, 45.0).
 """
