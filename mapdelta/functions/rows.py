@@ -40,6 +40,11 @@ def distinct_on(df: DataFrame, *keys: str) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
+def present(df: DataFrame, *names: str) -> list[str]:
+    """The given column names that ``df`` has, in the given order."""
+    return [n for n in names if n in df.columns]
+
+
 def row_hash(df: DataFrame) -> F.Column:
     """A 64-bit hash of a whole row, equal for identical rows."""
     out_cols = []

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mapdelta.functions.rows import distinct_on
+from mapdelta.functions.rows import distinct_on, present
 from mapdelta.functions.tags import tag
 
 RESTRICTION_COLUMNS = ("id", "version", "user_id", "tags")
@@ -51,9 +51,11 @@ def restriction_members(restrictions: DataFrame, members: DataFrame) -> DataFram
 
 
 def member_lines(member_rows: DataFrame, old_roads: DataFrame) -> DataFrame:
-    """Attaches the OLD road line to each member whose id is an OLD road id."""
-    roads = old_roads.select(F.col("id").alias("member_id"), "linestring")
-    return member_rows.join(roads, "member_id").select(*LINE_COLUMNS)
+    """Keeps members whose id is an OLD road id, with the road's line when
+    ``old_roads`` carries lines."""
+    roads = old_roads.select(F.col("id").alias("member_id"), *present(old_roads, "linestring"))
+    out = member_rows.join(roads, "member_id")
+    return out.select(*present(out, *LINE_COLUMNS))
 
 
 def deleted_restrictions(old_trs, new_trs, old_members, old_roads) -> DataFrame:

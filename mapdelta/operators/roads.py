@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mapdelta.functions.rows import distinct_on
+from mapdelta.functions.rows import distinct_on, present
 from mapdelta.functions.tags import has_key, tag
 from mapdelta.model import FUNCTIONAL_CLASS, MAJOR_LINKS, NAME_EXEMPT, NAVIGABLE
 from mapdelta.operators.lines import way_lines
@@ -33,19 +33,22 @@ def functional_class(highway_col: Column, tags: Column) -> Column:
     return expr.otherwise(highway_col)
 
 
+def road_rows(ways: DataFrame) -> DataFrame:
+    """The roads of one snapshot without lines: ``(id, tags, highway, fc)``."""
+    return navigable_ways(ways).select(
+        "id", "tags", "highway", functional_class(F.col("highway"), F.col("tags")).alias("fc")
+    )
+
+
 def road_table(ways: DataFrame, way_nodes: DataFrame, nodes: DataFrame) -> DataFrame:
     """The roads of one snapshot: ``(id, tags, highway, fc, linestring)``.
 
     ``highway`` is the raw class, ``fc`` the functional class and
     ``linestring`` the road's line in the same snapshot (NULL under two points).
     """
-    roads = navigable_ways(ways)
+    roads = road_rows(ways)
     lines = way_lines(way_nodes, nodes, roads)
-    return roads.join(lines, "id", "left").select(
-        "id", "tags", "highway",
-        functional_class(F.col("highway"), F.col("tags")).alias("fc"),
-        "linestring",
-    )
+    return roads.join(lines, "id", "left").select("id", "tags", "highway", "fc", "linestring")
 
 
 def name_exempt(roads: DataFrame) -> Column:
@@ -57,7 +60,7 @@ def name_exempt(roads: DataFrame) -> Column:
 def unnamed_roads(new_roads: DataFrame) -> DataFrame:
     """NEW roads with a NULL name value that are not exempt: ``(id, tags, fc, linestring)``."""
     return new_roads.filter(tag("tags", "name").isNull() & ~name_exempt(new_roads)).select(
-        "id", "tags", "fc", "linestring"
+        *present(new_roads, "id", "tags", "fc", "linestring")
     )
 
 
@@ -70,12 +73,12 @@ def deleted_names(new_roads: DataFrame, old_roads: DataFrame) -> DataFrame:
 def missing_roads(old_roads: DataFrame, new_roads: DataFrame) -> DataFrame:
     """OLD roads whose id is no NEW road: ``(id, fc, highway, linestring)``."""
     return old_roads.join(new_roads.select("id"), "id", "left_anti").select(
-        "id", "fc", "highway", "linestring"
+        *present(old_roads, "id", "fc", "highway", "linestring")
     )
 
 
 def ramp_ways(old_roads: DataFrame) -> DataFrame:
     """OLD roads whose class ends in 'link', with ``major`` for motorway and trunk links."""
     return old_roads.filter(F.col("highway").endswith("link")).select(
-        "id", "tags", "linestring", F.col("highway").isin(*MAJOR_LINKS).alias("major")
+        *present(old_roads, "id", "tags", "linestring"), F.col("highway").isin(*MAJOR_LINKS).alias("major")
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mapdelta.functions.rows import distinct_on
+from mapdelta.functions.rows import distinct_on, present
 from mapdelta.functions.tags import has_any_key, like, lost_any, tag
 from mapdelta.model import DEST_KEYS, EXIT_KEYS, LOSS_KEYS, MAJOR_LINKS, SURFACE
 from mapdelta.operators.lines import way_lines
@@ -43,7 +43,7 @@ def on_ramps(old_roads: DataFrame, old_ways: DataFrame, old_way_nodes: DataFrame
     street_nodes = surface_road_nodes(old_ways, old_way_nodes).distinct()
     on_street = starts.join(street_nodes, "node_id", "left_semi")
     return ramps.join(on_street.select(F.col("way_id").alias("id")), "id", "left_semi").select(
-        *SIGNPOST_COLUMNS
+        *present(ramps, *SIGNPOST_COLUMNS)
     )
 
 
@@ -57,7 +57,7 @@ def junction_nodes(new_nodes: DataFrame) -> DataFrame:
 def off_ramps(old_roads: DataFrame, old_way_nodes: DataFrame, new_nodes: DataFrame) -> DataFrame:
     """OLD links whose first node is a NEW motorway junction, with both tag maps."""
     links = old_roads.filter(F.col("highway").endswith("link")).select(
-        F.col("id").alias("way_id"), F.col("tags").alias("way_tags"), "linestring"
+        F.col("id").alias("way_id"), F.col("tags").alias("way_tags"), *present(old_roads, "linestring")
     )
     junctions = junction_nodes(new_nodes).select(
         F.col("id").alias("node_id"), F.col("tags").alias("node_tags")
@@ -66,20 +66,21 @@ def off_ramps(old_roads: DataFrame, old_way_nodes: DataFrame, new_nodes: DataFra
         first_nodes(old_way_nodes)
         .join(junctions, "node_id")
         .join(links, "way_id")
-        .select("way_id", "way_tags", "node_tags", "linestring")
+        .select("way_id", "way_tags", "node_tags", *present(links, "linestring"))
     )
 
 
 def signed_off_ramps(off: DataFrame) -> DataFrame:
     """Off-ramps with a destination key on the way and an exit key on the junction."""
     return off.filter(has_any_key("way_tags", DEST_KEYS) & has_any_key("node_tags", EXIT_KEYS)).select(
-        F.col("way_id").alias("id"), F.col("way_tags").alias("tags"), "linestring"
+        F.col("way_id").alias("id"), F.col("way_tags").alias("tags"), *present(off, "linestring")
     )
 
 
 def signposts(on: DataFrame, signed_off: DataFrame) -> DataFrame:
     """Distinct union of on-ramps and signed off-ramps that carry a destination key."""
-    both = on.select(*SIGNPOST_COLUMNS).unionByName(signed_off.select(*SIGNPOST_COLUMNS))
+    cols = present(on, *SIGNPOST_COLUMNS)
+    both = on.select(*cols).unionByName(signed_off.select(*cols))
     return distinct_on(both.filter(has_any_key("tags", DEST_KEYS)), "id")
 
 

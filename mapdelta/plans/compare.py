@@ -12,8 +12,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mapdelta.model import Snapshot
+from mapdelta.model import NEW, OLD, Snapshot
 from mapdelta.operators import moves, restrictions, roads, signposts, spatial
+from mapdelta.operators.lines import way_lines
 
 REPORTS = (
     "deleted_roads", "deleted_restrictions", "deleted_names",
@@ -35,11 +36,18 @@ REPORT_KEYS = {
 
 @dataclass
 class Comparison:
-    """OLD and NEW snapshots with the tables the reports share."""
+    """OLD and NEW snapshots with the tables the reports share.
+
+    Reports that keep few ways (restriction members, lost names, signposts)
+    attach lines only to the ways they keep: the small id set filters the way
+    nodes before they meet the node table, so neither big table is shuffled.
+    When full road tables with lines are given (``use``), lines come from them.
+    """
 
     old: Snapshot
     new: Snapshot
     _cache: dict = field(default_factory=dict, repr=False)
+    _given: set = field(default_factory=set, repr=False)
 
     def _memo(self, name, build):
         if name not in self._cache:
@@ -49,8 +57,25 @@ class Comparison:
     def use(self, **tables: DataFrame) -> "Comparison":
         """Replaces shared tables, e.g. with stored copies read back."""
         self._cache.update(tables)
+        self._given.update(tables)
         return self
 
+    def _snap(self, side: str) -> Snapshot:
+        return self.old if side == OLD else self.new
+
+    def lines(self, side: str, ids: DataFrame) -> DataFrame:
+        """``(id, linestring)`` of the given way ids in one snapshot."""
+        if f"{side}_roads" in self._given:
+            return self._cache[f"{side}_roads"].select("id", "linestring").join(ids, "id", "left_semi")
+        snap = self._snap(side)
+        return way_lines(snap.way_nodes, snap.nodes, ids)
+
+    def with_lines(self, side: str, rows: DataFrame, key: str = "id") -> DataFrame:
+        """``rows`` plus ``linestring``, the line of way ``key`` in ``side`` (NULL if none)."""
+        ids = rows.select(F.col(key).alias("id")).distinct()
+        lines = self.lines(side, ids).withColumnRenamed("id", key)
+        return rows.join(lines, key, "left")
+
     # shared tables
     @property
     def old_roads(self) -> DataFrame:
@@ -62,6 +87,20 @@ class Comparison:
         n = self.new
         return self._memo("new_roads", lambda: roads.road_table(n.ways, n.way_nodes, n.nodes))
 
+    @property
+    def old_road_rows(self) -> DataFrame:
+        """OLD roads without lines (``id, tags, highway, fc``)."""
+        if "old_roads" in self._given:
+            return self.old_roads.drop("linestring")
+        return self._memo("old_road_rows", lambda: roads.road_rows(self.old.ways))
+
+    @property
+    def new_road_rows(self) -> DataFrame:
+        """NEW roads without lines (``id, tags, highway, fc``)."""
+        if "new_roads" in self._given:
+            return self.new_roads.drop("linestring")
+        return self._memo("new_road_rows", lambda: roads.road_rows(self.new.ways))
+
     @property
     def old_restrictions(self) -> DataFrame:
         return self._memo("old_restrictions", lambda: restrictions.turn_restrictions(self.old.relations))
@@ -72,41 +111,47 @@ class Comparison:
 
     @property
     def on_ramps(self) -> DataFrame:
-        return self._memo(
-            "on_ramps", lambda: signposts.on_ramps(self.old_roads, self.old.ways, self.old.way_nodes)
-        )
+        return self._memo("on_ramps", lambda: self.with_lines(
+            OLD, signposts.on_ramps(self.old_road_rows, self.old.ways, self.old.way_nodes)))
 
     @property
     def off_ramps(self) -> DataFrame:
-        return self._memo(
-            "off_ramps", lambda: signposts.off_ramps(self.old_roads, self.old.way_nodes, self.new.nodes)
-        )
+        return self._memo("off_ramps", lambda: self.with_lines(
+            OLD, signposts.off_ramps(self.old_road_rows, self.old.way_nodes, self.new.nodes), "way_id"
+        ).select("way_id", "way_tags", "node_tags", "linestring"))
 
     @property
     def signposts(self) -> DataFrame:
-        return self._memo(
-            "signposts",
-            lambda: signposts.signposts(self.on_ramps, signposts.signed_off_ramps(self.off_ramps)),
-        )
+        def build():
+            light = signposts.signposts(
+                signposts.on_ramps(self.old_road_rows, self.old.ways, self.old.way_nodes),
+                signposts.signed_off_ramps(signposts.off_ramps(self.old_road_rows, self.old.way_nodes, self.new.nodes)),
+            )
+            return self.with_lines(OLD, light).select(*signposts.SIGNPOST_COLUMNS)
+        return self._memo("signposts", build)
 
     @property
     def missing_roads(self) -> DataFrame:
-        return roads.missing_roads(self.old_roads, self.new_roads)
+        light = roads.missing_roads(self.old_road_rows, self.new_road_rows)
+        return self.with_lines(OLD, light).select("id", "fc", "highway", "linestring")
 
     @property
     def node_moves(self) -> DataFrame:
         return self._memo(
             "node_moves",
             lambda: moves.node_moves(
-                self.old.ways, self.old.way_nodes, self.old.nodes, self.new_roads, self.new.nodes
+                self.old.ways, self.old.way_nodes, self.old.nodes, self.new_road_rows, self.new.nodes
             ),
         )
 
+    def _member_lines(self, member_rows: DataFrame) -> DataFrame:
+        light = restrictions.member_lines(member_rows, self.old_road_rows)
+        return self.with_lines(OLD, light, "member_id").select(*restrictions.LINE_COLUMNS)
+
     @property
     def changed_restriction_lines(self) -> DataFrame:
-        return restrictions.changed_restriction_lines(
-            self.old_restrictions, self.new_restrictions, self.old.relation_members, self.old_roads
-        )
+        changed = restrictions.changed_restrictions(self.old_restrictions, self.new_restrictions)
+        return self._member_lines(restrictions.restriction_members(changed, self.old.relation_members))
 
     @property
     def lost_destinations(self) -> DataFrame:
@@ -118,12 +163,12 @@ class Comparison:
         return spatial.deleted_roads(self.missing_roads, self.new_roads, new_points=self.new.nodes)
 
     def deleted_restrictions(self) -> DataFrame:
-        return restrictions.deleted_restrictions(
-            self.old_restrictions, self.new_restrictions, self.old.relation_members, self.old_roads
-        )
+        gone = restrictions.missing_restrictions(self.old_restrictions, self.new_restrictions)
+        return self._member_lines(restrictions.restriction_members(gone, self.old.relation_members))
 
     def deleted_names(self) -> DataFrame:
-        return roads.deleted_names(self.new_roads, self.old_roads)
+        light = roads.deleted_names(self.new_road_rows, self.old_road_rows)
+        return self.with_lines(NEW, light).select("id", "tags", "fc", "linestring")
 
     def modified_roads(self) -> DataFrame:
         return moves.modified_roads(self.node_moves)

@@ -65,7 +65,8 @@ def way_geometries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unnamed_roads(spark: SparkSession, folder: str) -> DataFrame:
-    return roads.unnamed_roads(comparison(spark, folder).new_roads)
+    c = comparison(spark, folder)
+    return c.with_lines(NEW, roads.unnamed_roads(c.new_road_rows)).select("id", "tags", "fc", "linestring")
 
 
 def missing_roads(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +74,8 @@ def missing_roads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ramp_ways(spark: SparkSession, folder: str) -> DataFrame:
-    return roads.ramp_ways(comparison(spark, folder).old_roads)
+    c = comparison(spark, folder)
+    return c.with_lines(OLD, roads.ramp_ways(c.old_road_rows)).select("id", "tags", "linestring", "major")
 
 
 def deleted_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,7 +168,7 @@ def off_ramps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def signed_off_ramps(spark: SparkSession, folder: str) -> DataFrame:
-    return signposts.signed_off_ramps(comparison(spark, folder).off_ramps)
+    return signposts.signed_off_ramps(comparison(spark, folder).off_ramps).select("id", "tags", "linestring")
 
 
 def signposts_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,11 +190,11 @@ def modified_signposts(spark: SparkSession, folder: str) -> DataFrame:
 
 def road_node_ids(spark: SparkSession, folder: str) -> DataFrame:
     c = comparison(spark, folder)
-    return moves.road_node_ids(c.old.way_nodes, c.old_roads, c.new_roads)
+    return moves.road_node_ids(c.old.way_nodes, c.old_road_rows, c.new_road_rows)
 
 
 def _coordinates(c: Comparison) -> DataFrame:
-    ids = moves.road_node_ids(c.old.way_nodes, c.old_roads, c.new_roads)
+    ids = moves.road_node_ids(c.old.way_nodes, c.old_road_rows, c.new_road_rows)
     return moves.node_coordinates(ids, c.old.nodes, c.new.nodes)
 
 
@@ -313,7 +315,7 @@ def modified_roads_stream(spark: SparkSession, folder: str) -> DataFrame:
     c = comparison(spark, folder)
     arriving = streams.read_stream(spark, "nodes", table_path(folder, NEW, "nodes") + "*")
     return _stream_to_table(spark, root, "modified_roads",
-                            streams.modified_roads_stream(c.old, c.new_roads, arriving, root))
+                            streams.modified_roads_stream(c.old, c.new_road_rows, arriving, root))
 
 
 def changed_restrictions_stream(spark: SparkSession, folder: str) -> DataFrame:
