@@ -72,7 +72,12 @@ class Comparison:
 
     def with_lines(self, side: str, rows: DataFrame, key: str = "id") -> DataFrame:
         """``rows`` plus ``linestring``, the line of way ``key`` in ``side`` (NULL if none)."""
-        ids = rows.select(F.col(key).alias("id")).distinct()
+        if "linestring" in rows.columns:
+            return rows
+        if f"{side}_roads" in self._given:
+            stored = self._cache[f"{side}_roads"].select(F.col("id").alias(key), "linestring")
+            return rows.join(stored, key, "left")
+        ids = rows.select(F.col(key).alias("id"))  # repeats are harmless in the semi-join
         lines = self.lines(side, ids).withColumnRenamed("id", key)
         return rows.join(lines, key, "left")
 
@@ -89,16 +94,16 @@ class Comparison:
 
     @property
     def old_road_rows(self) -> DataFrame:
-        """OLD roads without lines (``id, tags, highway, fc``)."""
+        """OLD roads (``id, tags, highway, fc``), with lines only when stored ones are given."""
         if "old_roads" in self._given:
-            return self.old_roads.drop("linestring")
+            return self.old_roads
         return self._memo("old_road_rows", lambda: roads.road_rows(self.old.ways))
 
     @property
     def new_road_rows(self) -> DataFrame:
-        """NEW roads without lines (``id, tags, highway, fc``)."""
+        """NEW roads (``id, tags, highway, fc``), with lines only when stored ones are given."""
         if "new_roads" in self._given:
-            return self.new_roads.drop("linestring")
+            return self.new_roads
         return self._memo("new_road_rows", lambda: roads.road_rows(self.new.ways))
 
     @property
