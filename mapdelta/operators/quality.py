@@ -61,11 +61,10 @@ def _flagged(snap: Snapshot, table: str, cut: datetime, old: Snapshot | None,
     """The rows of one table with a ``rules`` array naming each rule they break."""
     df = snap.table(table)
     keys = list(TABLE_KEYS[table])
-    key_window = F.col("__hash")
     hashed = df.withColumn("__hash", row_hash(df))
     # Rows sharing a key but differing elsewhere: more than one distinct hash per key.
     variants = (
-        hashed.groupBy(*keys).agg(F.countDistinct(key_window).alias("__variants"))
+        hashed.groupBy(*keys).agg(F.countDistinct("__hash").alias("__variants"))
         .filter(F.col("__variants") > 1).select(*keys, F.lit(True).alias("__conflict"))
     )
     out = hashed.join(variants, keys, "left")
@@ -91,26 +90,35 @@ def _flagged(snap: Snapshot, table: str, cut: datetime, old: Snapshot | None,
     return flagged.select(*df.columns, "__hash", "rules")
 
 
-def rule_breaches(old: Snapshot, new: Snapshot, cuts: dict | None = None) -> tuple[DataFrame, dict]:
+def rule_breaches(old: Snapshot, new: Snapshot, cuts: dict | None = None,
+                  keep=None) -> tuple[DataFrame, dict]:
     """Counts of rule breaches per (snapshot, table, rule) and the offending rows.
 
     Returns the counts and, per ``(snapshot, table)``, the offending rows with a
-    ``rules`` column, ready to be written to a quarantine table.  Rules:
-    repeated_row (each extra identical copy), conflicting_key, no_metadata,
-    after_cut, bad_position, dangling_reference (distinct references, counted
-    in the referring table) and version_regress (NEW below OLD).
+    ``rules`` column.  ``keep(snapshot, name, rows)``, when given, stores the
+    offending rows (and each snapshot's dangling references) and returns the
+    stored copy; the counts are then taken from that copy, so each table's
+    rules are evaluated once.  Rules: repeated_row
+    (each extra identical copy), conflicting_key, no_metadata, after_cut,
+    bad_position, dangling_reference (distinct references, counted in the
+    referring table) and version_regress (NEW below OLD).
     """
     cuts = cuts or DEFAULT_CUTS
     counts = []
     offending = {}
     for snap, before in ((old, None), (new, old)):
         dangling = dangling_references(snap)
+        if keep is not None:
+            dangling = keep(snap.name, "dangling_references", dangling)
         for table in TABLES:
             if table == "users":
                 continue
             flagged = _flagged(snap, table, cuts[snap.name], before, dangling)
-            offending[(snap.name, table)] = flagged.filter(F.size("rules") > 0).drop("__hash")
-            per_rule = flagged.select(F.explode("rules").alias("rule")).groupBy("rule").agg(
+            rows = flagged.filter(F.size("rules") > 0).drop("__hash")
+            if keep is not None:
+                rows = keep(snap.name, table, rows)
+            offending[(snap.name, table)] = rows
+            per_rule = rows.select(F.explode("rules").alias("rule")).groupBy("rule").agg(
                 F.count(F.lit(1)).alias("rows")
             )
             if table in ("way_nodes", "relation_members"):

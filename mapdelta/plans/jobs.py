@@ -294,9 +294,12 @@ def validate_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Rule breaches per (snapshot, table, rule); offending rows are quarantined."""
     root = run_folder(spark, "validate")
     c = comparison(spark, folder)
-    counts, offending = quality.rule_breaches(c.old, c.new)
-    for (snap, table), rows in offending.items():
+
+    def quarantine(snap: str, table: str, rows: DataFrame) -> DataFrame:
         commit.publish(rows, root, f"quarantine_{snap}_{table}")
+        return commit.read(spark, root, f"quarantine_{snap}_{table}")
+
+    counts, _ = quality.rule_breaches(c.old, c.new, keep=quarantine)
     commit.publish(counts, root, "rule_counts")
     return commit.read(spark, root, "rule_counts")
 
