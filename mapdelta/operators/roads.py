@@ -82,3 +82,18 @@ def ramp_ways(old_roads: DataFrame) -> DataFrame:
     return old_roads.filter(F.col("highway").endswith("link")).select(
         *present(old_roads, "id", "tags", "linestring"), F.col("highway").isin(*MAJOR_LINKS).alias("major")
     )
+
+
+def class_changes(old_roads: DataFrame, new_roads: DataFrame) -> DataFrame:
+    """Roads in both snapshots whose functional class changed:
+    ``(id, old_fc, new_fc, old_highway, new_highway)``.
+
+    A class change that keeps the road navigable (a tertiary road downgraded
+    to residential, a link reclassified) is not a deletion, so no other report
+    shows it.  The join is on road id; both sides hold one row per id.
+    """
+    old = old_roads.select("id", F.col("fc").alias("old_fc"), F.col("highway").alias("old_highway"))
+    new = new_roads.select("id", F.col("fc").alias("new_fc"), F.col("highway").alias("new_highway"))
+    return old.join(new, "id").filter(F.col("old_fc") != F.col("new_fc")).select(
+        "id", "old_fc", "new_fc", "old_highway", "new_highway"
+    )

@@ -398,3 +398,9 @@ def run_map_comparison(spark: SparkSession, old_path: str, new_path: str, root:
     load_extract_pair(spark, old_path, new_path, store_root)
     c = Comparison(store.read_stored(spark, store_root, OLD), store.read_stored(spark, store_root, NEW))
     return export.export_reports(c, f"{root}/compare", f"{root}/output")
+
+
+def road_class_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Roads present in both snapshots whose functional class changed."""
+    c = comparison(spark, folder)
+    return roads.class_changes(c.old_road_rows, c.new_road_rows)

@@ -194,3 +194,11 @@ def test_ramp_that_is_on_and_off_ramp_is_one_signpost(spark):
         m.node_tags[1] = {"highway": "motorway_junction", "noref": "yes"}
     c = compare(spark, both, both)
     assert ids(c.signposts, "id") == [23, 25]
+
+
+def test_class_change_that_stays_a_road(spark):
+    from mapdelta.operators import roads
+    c = compare(spark, lambda m: m.ways[22][0].update(highway="tertiary"))
+    rows = roads.class_changes(c.old_road_rows, c.new_road_rows).collect()
+    assert [(r.id, r.old_fc, r.new_fc) for r in rows] == [(22, "5", "4")]
+    assert c.deleted_roads().count() == 0
