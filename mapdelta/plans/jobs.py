@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from mapdelta.functions.rows import distinct_rows
 from mapdelta.model import NEW, OLD, SCHEMAS, TABLES
 from mapdelta.operators import lines as lines_op
-from mapdelta.operators import moves, quality, restrictions, roads, signposts, spatial
+from mapdelta.operators import editors, moves, quality, restrictions, roads, signposts, spatial
 from mapdelta.plans import export, pipeline
 from mapdelta.plans.compare import DELETED_REPORTS, MODIFIED_REPORTS, Comparison
 from mapdelta.session import run_folder
@@ -404,3 +404,9 @@ def road_class_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Roads present in both snapshots whose functional class changed."""
     c = comparison(spark, folder)
     return roads.class_changes(c.old_road_rows, c.new_road_rows)
+
+
+def editor_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Entities each NEW editor created and modified, per entity kind."""
+    c = comparison(spark, folder)
+    return editors.editor_activity(c.old, c.new)
