@@ -19,7 +19,6 @@ from mapdelta.model import NEW, OLD, TABLE_KEYS, TABLES, Snapshot
 # Cut times of the two extracts; an edit stamped at or after its cut is late.
 DEFAULT_CUTS = {OLD: datetime(2026, 4, 1), NEW: datetime(2026, 10, 1)}
 
-QUALITY_SCHEMA = "snapshot string, table string, rule string, rows bigint"
 DANGLING_COLUMNS = ("snapshot", "source", "owner_id", "sequence_id", "target_type", "target_id")
 
 

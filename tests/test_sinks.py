@@ -3,7 +3,6 @@
 import json
 import struct
 
-from pyspark.sql import functions as F
 
 from mapdelta.model import LINE
 from mapdelta.session import run_folder
