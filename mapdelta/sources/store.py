@@ -117,6 +117,10 @@ def roll(root: str, incoming: Snapshot) -> bool:
     folders = _write_load(root, {NEW: incoming})[NEW]
     prints = _fingerprint(spark, root, folders)
     if prints == manifest["fingerprint"][NEW]:
+        # this run's own load is not needed: remove the folder it just wrote
+        load = next(iter(folders.values())).split("/")[:2]
+        fs, path = commit._fs(spark, f"{root}/{'/'.join(load)}")
+        fs.delete(path, True)
         return False
     rolled = {
         "tables": {OLD: manifest["tables"][NEW], NEW: folders},

@@ -1,6 +1,7 @@
 """Restartable comparison, atomic commits and the snapshot store."""
 
 import dataclasses
+import os
 import uuid
 
 from pyspark.sql import functions as F
@@ -67,7 +68,9 @@ def test_store_roll_and_refused_rerun(spark, data_dir):
     counts = {(r.snapshot, r.table): r.rows for r in store.stored_counts(spark, root).collect()}
     assert counts[(OLD, "nodes")] == old.nodes.select("id").distinct().count()
     assert counts[(NEW, "nodes")] == new.nodes.select("id").distinct().count()
+    loads_before = len(os.listdir(f"{root}/data"))
     assert store.roll(root, new) is False
+    assert len(os.listdir(f"{root}/data")) == loads_before
     assert {(r.snapshot, r.table): r.rows for r in store.stored_counts(spark, root).collect()} == counts
     stored_old = store.read_stored(spark, root, OLD).nodes
     assert "snapshot=new" in stored_old.inputFiles()[0]
