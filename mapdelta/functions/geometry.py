@@ -37,8 +37,17 @@ def segments_cross(ax, ay, bx, by, cx, cy, dx, dy) -> Column:
     )
 
 
+def _on_segment(px, py, ax, ay, bx, by) -> Column:
+    """True when p lies exactly on segment ab (collinear and inside its box)."""
+    return (
+        (_orient(ax, ay, bx, by, px, py) == 0)
+        & (px >= F.least(ax, bx)) & (px <= F.greatest(ax, bx))
+        & (py >= F.least(ay, by)) & (py <= F.greatest(ay, by))
+    )
+
+
 def segment_distance(ax, ay, bx, by, cx, cy, dx, dy) -> Column:
-    """Least distance between segments ab and cd; 0 when they touch or cross.
+    """Least distance between segments ab and cd; exactly 0 when they touch or cross.
 
     Without a proper crossing the least distance is reached at an end point of
     one of the two segments, so four point-to-segment distances suffice.
@@ -49,7 +58,12 @@ def segment_distance(ax, ay, bx, by, cx, cy, dx, dy) -> Column:
         point_segment_distance(cx, cy, ax, ay, bx, by),
         point_segment_distance(dx, dy, ax, ay, bx, by),
     )
-    return F.when(segments_cross(ax, ay, bx, by, cx, cy, dx, dy), F.lit(0.0)).otherwise(ends)
+    touch = (
+        segments_cross(ax, ay, bx, by, cx, cy, dx, dy)
+        | _on_segment(cx, cy, ax, ay, bx, by) | _on_segment(dx, dy, ax, ay, bx, by)
+        | _on_segment(ax, ay, cx, cy, dx, dy) | _on_segment(bx, by, cx, cy, dx, dy)
+    )
+    return F.when(touch, F.lit(0.0)).otherwise(ends)
 
 
 def line_or_null(points: Column) -> Column:

@@ -91,10 +91,12 @@ def test_segment_distance_against_sampling(spark):
     rows.append((0, 0, 1, 1, 0, 1, 1, 0))          # an X crossing with far end points
     rows.append((0, 0, 0, 0, 1, 1, 1, 1))          # two zero-length segments
     rows.append((0, 0, 2, 0, 1, 0, 3, 0))          # collinear overlap
+    rows.append((0.1, 0.3, 0.7, 0.9, 0.3, 0.5, 0.3, 2.0))  # an end point on the other segment
     df = spark.createDataFrame([tuple(float(v) for v in r) for r in rows],
                                "ax double, ay double, bx double, by double, cx double, cy double, dx double, dy double")
     cols = [F.col(c) for c in df.columns]
     got = [r[0] for r in df.select(segment_distance(*cols)).collect()]
+    assert got[-1] == 0.0 and got[-2] == 0.0 and got[-4] == 0.0
     for r, d in zip(rows, got):
         brute = _brute_segment_distance(r[0:2], r[2:4], r[4:6], r[6:8])
         assert d <= brute + 1e-12
