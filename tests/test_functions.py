@@ -101,3 +101,30 @@ def test_segment_distance_against_sampling(spark):
         brute = _brute_segment_distance(r[0:2], r[2:4], r[4:6], r[6:8])
         assert d <= brute + 1e-12
         assert d >= brute - 0.01  # sampling step bound
+
+
+def _like_reference(value: str, pattern: str) -> bool:
+    """Backslash-escaped LIKE by hand: % any run, _ one character, \\x literal x."""
+    import re
+
+    out, i = [], 0
+    while i < len(pattern):
+        ch = pattern[i]
+        if ch == "\\":
+            out.append(re.escape(pattern[i + 1]) if i + 1 < len(pattern) else re.escape("\\"))
+            i += 2
+            continue
+        out.append(".*" if ch == "%" else "." if ch == "_" else re.escape(ch))
+        i += 1
+    return re.fullmatch("".join(out), value, re.DOTALL) is not None
+
+
+def test_like_against_hand_written_matcher(spark):
+    rng = random.Random(17)
+    alphabet = "ab%_\\"
+    pairs = [("".join(rng.choice("ab%_\\") for _ in range(rng.randint(0, 5))),
+              "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 5)))) for _ in range(400)]
+    df = spark.createDataFrame(pairs, "v string, p string")
+    got = [r[0] for r in df.select(like(F.col("v"), F.col("p"))).collect()]
+    for (v, p), g in zip(pairs, got):
+        assert g == _like_reference(v, p), (v, p)
