@@ -11,10 +11,17 @@ from mapdelta.sources import pbf
 META = ("version", "user_id", "tstamp", "changeset_id")
 
 
-def read_extract(spark: SparkSession, path: str, blobs_per_partition: int = pbf.BLOBS_PER_PARTITION) -> DataFrame:
-    """Entity rows of one PBF file, decoded in parallel by blob."""
+def read_extract(spark: SparkSession, path: str, blobs_per_partition: int | None = None) -> DataFrame:
+    """Entity rows of one PBF file, decoded in parallel by groups of blobs.
+
+    Groups hold about 32 MB of compressed blobs, and a small file is still
+    spread over the session's default parallelism.
+    """
     pbf.register(spark)
-    return spark.read.format("pbf").option("blobsPerPartition", blobs_per_partition).load(path)
+    reader = spark.read.format("pbf").option("minPartitions", spark.sparkContext.defaultParallelism)
+    if blobs_per_partition:
+        reader = reader.option("blobsPerPartition", blobs_per_partition)
+    return reader.load(path)
 
 
 def snapshot_from_entities(entities: DataFrame, name: str) -> Snapshot:

@@ -37,7 +37,7 @@ SCHEMA = (
 )
 SUPPORTED_FEATURES = {"OsmSchema-V0.6", "DenseNodes"}
 MEMBER_TYPES = ("N", "W", "R")
-BLOBS_PER_PARTITION = 16
+BYTES_PER_PARTITION = 32 << 20
 _EPOCH = datetime(1970, 1, 1)
 
 
@@ -98,6 +98,32 @@ def packed(buf: bytes) -> np.ndarray:
     return np.add.reduceat(parts, starts)
 
 
+# Below this many bytes a plain loop beats numpy's per-call overhead.
+_SHORT = 256
+
+
+def packed_list(buf: bytes) -> list[int]:
+    """Packed varints as Python ints; short fields are decoded in a plain loop."""
+    if len(buf) > _SHORT:
+        return packed(buf).tolist()
+    out, pos, end = [], 0, len(buf)
+    while pos < end:
+        value, pos = _varint(buf, pos)
+        out.append(value)
+    return out
+
+
+def delta_list(buf: bytes) -> list[int]:
+    """Packed zigzag deltas (way node lists, member ids) as absolute ids."""
+    if len(buf) > _SHORT:
+        return np.cumsum(zigzag(packed(buf))).tolist()
+    out, acc = [], 0
+    for value in packed_list(buf):
+        acc += (value >> 1) ^ -(value & 1)
+        out.append(acc)
+    return out
+
+
 def zigzag(v: np.ndarray) -> np.ndarray:
     v = v.astype(np.uint64)
     return ((v >> np.uint64(1)).astype(np.int64)) ^ -((v & np.uint64(1)).astype(np.int64))
@@ -258,9 +284,9 @@ def _plain_node(buf, strings, gran, lat_off, lon_off, date_gran) -> dict:
         if number == 1:
             eid = _unzig(value)
         elif number == 2:
-            keys = packed(value).tolist()
+            keys = packed_list(value)
         elif number == 3:
-            vals = packed(value).tolist()
+            vals = packed_list(value)
         elif number == 4:
             meta = _info(value, strings, date_gran)
         elif number == 8:
@@ -325,13 +351,13 @@ def _way(buf, strings, date_gran) -> dict:
         if number == 1:
             eid = _signed(value)
         elif number == 2:
-            keys = packed(value).tolist()
+            keys = packed_list(value)
         elif number == 3:
-            vals = packed(value).tolist()
+            vals = packed_list(value)
         elif number == 4:
             meta = _info(value, strings, date_gran)
         elif number == 8:
-            refs = np.cumsum(zigzag(packed(value))).tolist()
+            refs = delta_list(value)
     return _row("way", eid, meta, _tags(strings, keys, vals), nodes=refs)
 
 
@@ -341,53 +367,167 @@ def _relation(buf, strings, date_gran) -> dict:
         if number == 1:
             eid = _signed(value)
         elif number == 2:
-            keys = packed(value).tolist()
+            keys = packed_list(value)
         elif number == 3:
-            vals = packed(value).tolist()
+            vals = packed_list(value)
         elif number == 4:
             meta = _info(value, strings, date_gran)
         elif number == 8:
-            roles = packed(value).tolist()
+            roles = packed_list(value)
         elif number == 9:
-            mids = np.cumsum(zigzag(packed(value))).tolist()
+            mids = delta_list(value)
         elif number == 10:
-            types = packed(value).tolist()
+            types = packed_list(value)
     members = [{"type": MEMBER_TYPES[t], "id": m, "role": strings[r]} for t, m, r in zip(types, mids, roles)]
     return _row("relation", eid, meta, _tags(strings, keys, vals), members=members)
 
 
+def _dense_columns(buf, strings, gran, lat_off, lon_off, date_gran, schema):
+    """One dense node group as an Arrow record batch, built column-wise."""
+    import pyarrow as pa
+
+    ids = lats = lons = kv = None
+    info = {}
+    for number, _, value in fields(buf):
+        if number == 1:
+            ids = np.cumsum(zigzag(packed(value)))
+        elif number == 5:
+            for n, _, v in fields(value):
+                info[n] = packed(v)
+        elif number == 8:
+            lats = np.cumsum(zigzag(packed(value)))
+        elif number == 9:
+            lons = np.cumsum(zigzag(packed(value)))
+        elif number == 10:
+            kv = packed(value).astype(np.int64)
+    if ids is None or ids.size == 0:
+        return None
+    n = ids.size
+    names = np.array(strings, dtype=object)
+    t = {f.name: f.type for f in schema}
+    cols = {
+        "kind": pa.array(np.full(n, "node", dtype=object), t["kind"]),
+        "id": pa.array(ids.astype(np.int64), t["id"]),
+    }
+    if info:
+        zero = np.zeros(n, np.uint64)
+        millis = np.cumsum(zigzag(info.get(2, zero))) * date_gran
+        cols["version"] = pa.array(info.get(1, zero).astype(np.int32), t["version"])
+        cols["user_id"] = pa.array(np.cumsum(zigzag(info.get(4, zero))).astype(np.int32), t["user_id"])
+        cols["user"] = pa.array(names[np.cumsum(zigzag(info.get(5, zero)))], t["user"])
+        cols["tstamp"] = pa.array(millis.astype("datetime64[ms]"), pa.timestamp("ms")).cast(t["tstamp"])
+        cols["changeset_id"] = pa.array(np.cumsum(zigzag(info.get(3, zero))), t["changeset_id"])
+    else:
+        for name in ("version", "user_id", "user", "tstamp", "changeset_id"):
+            cols[name] = pa.nulls(n, t[name])
+    if kv is not None and kv.size:
+        ends = np.flatnonzero(kv == 0)
+        starts = np.concatenate(([0], ends[:-1] + 1))
+        offsets = np.concatenate(([0], np.cumsum((ends - starts) // 2))).astype(np.int32)
+        pairs = np.delete(kv, ends)
+        keys = pa.array(names[pairs[0::2]], pa.string())
+        vals = pa.array(names[pairs[1::2]], pa.string())
+    else:
+        offsets = np.zeros(n + 1, np.int32)
+        keys = vals = pa.array([], pa.string())
+    cols["tags"] = pa.MapArray.from_arrays(pa.array(offsets, pa.int32()), keys, vals, type=t["tags"])
+    xs = (lon_off + gran * lons).astype(np.float64) / 1e9
+    ys = (lat_off + gran * lats).astype(np.float64) / 1e9
+    cols["geom"] = pa.StructArray.from_arrays([pa.array(xs), pa.array(ys)], fields=list(t["geom"]))
+    cols["nodes"] = pa.nulls(n, t["nodes"])
+    cols["members"] = pa.nulls(n, t["members"])
+    return pa.RecordBatch.from_arrays([cols[f.name] for f in schema], schema=schema)
+
+
+def decode_block_batches(block: bytes, schema) -> list:
+    """Arrow batches of one PrimitiveBlock: dense node groups column-wise,
+    the rest (plain nodes, ways, relations) row by row."""
+    import pyarrow as pa
+
+    strings: list[str] = []
+    groups = []
+    gran, lat_off, lon_off, date_gran = 100, 0, 0, 1000
+    for number, _, value in fields(block):
+        if number == 1:
+            strings = [s.decode("utf-8") for n, _, s in fields(value) if n == 1]
+        elif number == 2:
+            groups.append(value)
+        elif number == 17:
+            gran = value
+        elif number == 18:
+            date_gran = value
+        elif number == 19:
+            lat_off = _signed(value)
+        elif number == 20:
+            lon_off = _signed(value)
+    batches, rows = [], []
+    for group in groups:
+        for number, _, value in fields(group):
+            if number == 1:
+                rows.append(_plain_node(value, strings, gran, lat_off, lon_off, date_gran))
+            elif number == 2:
+                dense = _dense_columns(value, strings, gran, lat_off, lon_off, date_gran, schema)
+                if dense is not None:
+                    batches.append(dense)
+            elif number == 3:
+                rows.append(_way(value, strings, date_gran))
+            elif number == 4:
+                rows.append(_relation(value, strings, date_gran))
+    if rows:
+        for r in rows:
+            r["tags"] = list(r["tags"].items())
+        batches.append(pa.RecordBatch.from_pylist(rows, schema=schema))
+    return batches
+
+
 # --- the data source -----------------------------------------------------------
 
 
 class PbfReader(DataSourceReader):
-    def __init__(self, path: str, per_partition: int, schema):
+    def __init__(self, path: str, schema, bytes_per_partition: int, min_partitions: int,
+                 blobs_per_partition: int | None = None):
         self.path = path
-        self.per_partition = per_partition
         self.schema = schema
+        self.bytes_per_partition = bytes_per_partition
+        self.min_partitions = min_partitions
+        self.blobs_per_partition = blobs_per_partition
 
     def partitions(self):
+        """Consecutive blobs grouped to about ``bytes_per_partition`` compressed
+        bytes, but into at least ``min_partitions`` groups when there are enough
+        blobs (or a fixed number of blobs per group when asked)."""
         blobs = scan_blobs(self.path)
-        return [
-            BlobRange(self.path, tuple(blobs[i:i + self.per_partition]))
-            for i in range(0, len(blobs), self.per_partition)
-        ]
+        if self.blobs_per_partition:
+            step = self.blobs_per_partition
+            return [BlobRange(self.path, tuple(blobs[i:i + step])) for i in range(0, len(blobs), step)]
+        total = sum(size for _, size in blobs)
+        target = max(1, min(self.bytes_per_partition, total // max(1, self.min_partitions)))
+        groups, current, acc = [], [], 0
+        for blob in blobs:
+            current.append(blob)
+            acc += blob[1]
+            if acc >= target:
+                groups.append(BlobRange(self.path, tuple(current)))
+                current, acc = [], 0
+        if current:
+            groups.append(BlobRange(self.path, tuple(current)))
+        return groups
 
     def read(self, partition: BlobRange):
-        import pyarrow as pa
-
         from pyspark.sql.pandas.types import to_arrow_schema
 
         schema = to_arrow_schema(self.schema)
         with _open(partition.path) as f:
             for offset, size in partition.blobs:
-                rows = decode_block(_blob_data(f.read_at(size, offset)))
-                for r in rows:
-                    r["tags"] = list(r["tags"].items())
-                yield pa.RecordBatch.from_pylist(rows, schema=schema)
+                yield from decode_block_batches(_blob_data(f.read_at(size, offset)), schema)
 
 
 class PbfDataSource(DataSource):
-    """``spark.read.format("pbf").load(path)``; option ``blobsPerPartition``."""
+    """``spark.read.format("pbf").load(path)``.
+
+    Options: ``bytesPerPartition`` (compressed bytes per task, default 32 MB),
+    ``minPartitions`` (default 1) or a fixed ``blobsPerPartition``.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -400,7 +540,13 @@ class PbfDataSource(DataSource):
         path = self.options.get("path")
         if not path:
             raise PbfError("no path given")
-        return PbfReader(path, int(self.options.get("blobsPerPartition", BLOBS_PER_PARTITION)), schema)
+        fixed = self.options.get("blobsPerPartition")
+        return PbfReader(
+            path, schema,
+            int(self.options.get("bytesPerPartition", BYTES_PER_PARTITION)),
+            int(self.options.get("minPartitions", 1)),
+            int(fixed) if fixed else None,
+        )
 
 
 def register(spark: SparkSession) -> None:

@@ -101,3 +101,35 @@ def test_spark_reads_blobs_in_parallel(spark, tmp_path):
     snap = snapshot_from_entities(df, "new")
     assert snap.way_nodes.count() == 9
     assert sorted(r.id for r in snap.users.collect()) == [7]
+
+
+def test_column_wise_and_row_wise_decoding_agree(tmp_path):
+    from pyspark.sql.pandas.types import to_arrow_schema
+    from pyspark.sql.types import StructType, StructField, LongType, IntegerType, StringType, \
+        TimestampNTZType, MapType, DoubleType, ArrayType
+
+    point = StructType([StructField("x", DoubleType()), StructField("y", DoubleType())])
+    member = StructType([StructField("type", StringType()), StructField("id", LongType()), StructField("role", StringType())])
+    schema = to_arrow_schema(StructType([
+        StructField("kind", StringType()), StructField("id", LongType()), StructField("version", IntegerType()),
+        StructField("user_id", IntegerType()), StructField("user", StringType()), StructField("tstamp", TimestampNTZType()),
+        StructField("changeset_id", LongType()), StructField("tags", MapType(StringType(), StringType())),
+        StructField("geom", point), StructField("nodes", ArrayType(LongType())), StructField("members", ArrayType(member)),
+    ]))
+    # dense nodes with metadata this time: versions, stamps, changesets, users
+    dense = (ld(1, v(zig(10)) + v(zig(1)))
+             + ld(5, ld(1, v(2) + v(5)) + ld(2, v(zig(1_600_000_000)) + v(zig(60))) + ld(3, v(zig(7)) + v(zig(1)))
+                  + ld(4, v(zig(42)) + v(zig(0))) + ld(5, v(zig(3)) + v(zig(0))))
+             + ld(8, v(zig(10)) + v(zig(-20))) + ld(9, v(zig(30)) + v(zig(5))) + ld(10, v(1) + v(2) + v(0) + v(0)))
+    block = STRINGS + ld(2, ld(2, dense)) + data_block()[len(STRINGS):]
+    rows = {(r["kind"], r["id"]): r for r in pbf.decode_block(block)}
+    cols = {}
+    for batch in pbf.decode_block_batches(block, schema):
+        for r in batch.to_pylist():
+            cols[(r["kind"], r["id"])] = r
+    assert rows.keys() == cols.keys()
+    for key, r in rows.items():
+        c = cols[key]
+        assert dict(c["tags"]) == r["tags"]
+        for name in ("version", "user_id", "user", "tstamp", "changeset_id", "geom", "nodes", "members"):
+            assert c[name] == r[name], (key, name)
