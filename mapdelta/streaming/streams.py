@@ -7,6 +7,10 @@ with a stateful ``dropDuplicates`` on the report key.  The state holds only
 report keys, not every arriving row.  Output goes to a file sink whose
 metadata log, together with the checkpoint, makes a restart neither lose nor
 repeat rows: a copy arriving later finds its key in the state and is dropped.
+
+Each micro-batch joins against the whole static table, so on a large map
+the batches should be large (``maxFilesPerTrigger`` or the trigger interval)
+to spread that scan over many arriving rows.
 """
 
 from __future__ import annotations
