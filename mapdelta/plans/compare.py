@@ -63,9 +63,13 @@ class Comparison:
     def _snap(self, side: str) -> Snapshot:
         return self.old if side == OLD else self.new
 
+    def _stored_lines(self, side: str) -> bool:
+        name = f"{side}_roads"
+        return name in self._given and "linestring" in self._cache[name].columns
+
     def lines(self, side: str, ids: DataFrame) -> DataFrame:
         """``(id, linestring)`` of the given way ids in one snapshot."""
-        if f"{side}_roads" in self._given:
+        if self._stored_lines(side):
             return self._cache[f"{side}_roads"].select("id", "linestring").join(ids, "id", "left_semi")
         snap = self._snap(side)
         return way_lines(snap.way_nodes, snap.nodes, ids)
@@ -74,7 +78,7 @@ class Comparison:
         """``rows`` plus ``linestring``, the line of way ``key`` in ``side`` (NULL if none)."""
         if "linestring" in rows.columns:
             return rows
-        if f"{side}_roads" in self._given:
+        if self._stored_lines(side):
             stored = self._cache[f"{side}_roads"].select(F.col("id").alias(key), "linestring")
             return rows.join(stored, key, "left")
         ids = rows.select(F.col(key).alias("id"))  # repeats are harmless in the semi-join

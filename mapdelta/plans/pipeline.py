@@ -33,10 +33,16 @@ def _ensure(c: Comparison, root: str, name: str, build, refresh: bool) -> DataFr
     return commit.read(spark, root, name)
 
 
-def prepare_roads(c: Comparison, root: str, refresh: bool = False) -> Comparison:
+def prepare_roads(c: Comparison, root: str, refresh: bool = False, old_lines: bool = True) -> Comparison:
     """Writes the shared tables (unless committed and not ``refresh``) and makes
-    ``c`` read them back."""
-    old_roads = _ensure(c, root, "old_roads", lambda: c.old_roads, refresh)
+    ``c`` read them back.
+
+    With ``old_lines=False`` the OLD road table is written without lines: no
+    report needs every OLD line (missing roads, restriction members and
+    signposts get theirs for their own few ids), so the comparison skips the
+    full OLD way-node and node shuffle.
+    """
+    old_roads = _ensure(c, root, "old_roads", lambda: c.old_roads if old_lines else c.old_road_rows, refresh)
     new_roads = _ensure(c, root, "new_roads", lambda: c.new_roads, refresh)
     c.use(old_roads=old_roads, new_roads=new_roads)
     signs = _ensure(c, root, "signposts", lambda: c.signposts, refresh)
@@ -66,7 +72,7 @@ def compare(c: Comparison, root: str, reports: tuple[str, ...] = REPORTS, parall
     committed for the rerun.
     """
     spark = c.old.nodes.sparkSession
-    prepare_roads(c, root)
+    prepare_roads(c, root, old_lines=False)
     missing = [name for name in reports if commit.current(spark, root, name) is None]
     plans = {name: c.report(name) for name in missing}  # built here: plan building is not thread-safe
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
