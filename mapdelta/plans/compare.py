@@ -182,8 +182,27 @@ class Comparison:
     def modified_roads(self) -> DataFrame:
         return moves.modified_roads(self.node_moves)
 
+    def new_roads_sharing_a_start(self, lines: DataFrame) -> DataFrame:
+        """NEW roads, with lines, that could equal one of ``lines``.
+
+        A NEW line equal to an OLD one has a node exactly at the OLD line's
+        first point, so only ways holding a NEW node at one of those few
+        positions get their lines built.  With stored NEW lines, all roads.
+        """
+        if self._stored_lines(NEW):
+            return self.new_roads
+        firsts = lines.filter(F.col("linestring").isNotNull()).select(
+            F.col("linestring")[0]["x"].alias("x"), F.col("linestring")[0]["y"].alias("y")
+        )
+        at_start = self.new.nodes.select(
+            F.col("id").alias("node_id"), F.col("geom.x").alias("x"), F.col("geom.y").alias("y")
+        ).join(firsts, ["x", "y"], "left_semi").select("node_id")
+        ways = self.new.way_nodes.join(at_start, "node_id", "left_semi").select(F.col("way_id").alias("id"))
+        return self.with_lines(NEW, self.new_road_rows.join(ways, "id", "left_semi"))
+
     def modified_restrictions(self) -> DataFrame:
-        return restrictions.modified_restrictions(self.changed_restriction_lines, self.new_roads)
+        lines = self.changed_restriction_lines
+        return restrictions.modified_restrictions(lines, self.new_roads_sharing_a_start(lines))
 
     def modified_signposts(self) -> DataFrame:
         return signposts.modified_signposts(self.lost_destinations)

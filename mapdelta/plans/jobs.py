@@ -134,7 +134,8 @@ def changed_restriction_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def unchanged_members(spark: SparkSession, folder: str) -> DataFrame:
     c = comparison(spark, folder)
-    return restrictions.unchanged_members(c.changed_restriction_lines, c.new_roads)
+    lines = c.changed_restriction_lines
+    return restrictions.unchanged_members(lines, c.new_roads_sharing_a_start(lines))
 
 
 def deleted_restrictions(spark: SparkSession, folder: str) -> DataFrame:
