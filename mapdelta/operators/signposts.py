@@ -40,7 +40,11 @@ def on_ramps(old_roads: DataFrame, old_ways: DataFrame, old_way_nodes: DataFrame
     starts = first_nodes(old_way_nodes).join(
         ramps.select(F.col("id").alias("way_id")), "way_id", "left_semi"
     )
-    street_nodes = surface_road_nodes(old_ways, old_way_nodes).distinct()
+    # only which nodes lie on a surface street matters here, not their positions
+    streets = old_ways.filter(tag("tags", "highway").isin(*SURFACE)).select(F.col("id").alias("way_id"))
+    street_nodes = old_way_nodes.select("way_id", "node_id").join(streets, "way_id", "left_semi").select(
+        "node_id"
+    ).distinct()
     on_street = starts.join(street_nodes, "node_id", "left_semi")
     return ramps.join(on_street.select(F.col("way_id").alias("id")), "id", "left_semi").select(
         *present(ramps, *SIGNPOST_COLUMNS)
