@@ -147,6 +147,8 @@ def encode(lines: list, rows: list[tuple], specs) -> dict[str, bytes]:
 def _filesystem(path: str):
     from pyarrow import fs as pafs
 
+    if path.startswith("file:"):
+        path = "/" + path[len("file:"):].lstrip("/")
     if "://" not in path:
         return pafs.LocalFileSystem(), path
     return pafs.FileSystem.from_uri(path)

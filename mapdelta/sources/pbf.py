@@ -151,6 +151,8 @@ class BlobRange(InputPartition):
 def _open(path: str):
     from pyarrow import fs as pafs
 
+    if path.startswith("file:"):
+        path = "/" + path[len("file:"):].lstrip("/")
     if "://" in path:
         fs, p = pafs.FileSystem.from_uri(path)
     else:
