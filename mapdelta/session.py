@@ -24,6 +24,8 @@ def shared_folder(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         folder = tempfile.mkdtemp(prefix="mapdelta-")
         spark.sparkContext.setCheckpointDir(folder)
+    if folder.startswith("file:"):
+        folder = "/" + folder[len("file:"):].lstrip("/")
     return folder.rstrip("/")
 
 
