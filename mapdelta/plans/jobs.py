@@ -24,6 +24,7 @@ from mapdelta.streaming import streams
 
 
 def comparison(spark: SparkSession, folder: str) -> Comparison:
+    """The OLD and NEW snapshots of ``folder`` with their shared tables."""
     return Comparison(read_snapshot(spark, folder, OLD), read_snapshot(spark, folder, NEW))
 
 
@@ -35,6 +36,7 @@ def _both(c: Comparison, build) -> DataFrame:
 
 
 def _stored(spark: SparkSession, job: str, df: DataFrame) -> DataFrame:
+    """Commits ``df`` as a table in a fresh run folder and returns the stored copy."""
     root = run_folder(spark, job)
     commit.publish(df, root, job)
     return commit.read(spark, root, job)
@@ -65,15 +67,18 @@ def way_geometries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unnamed_roads(spark: SparkSession, folder: str) -> DataFrame:
+    """NEW roads without a name value, apart from classes that need none."""
     c = comparison(spark, folder)
     return c.with_lines(NEW, roads.unnamed_roads(c.new_road_rows)).select("id", "tags", "fc", "linestring")
 
 
 def missing_roads(spark: SparkSession, folder: str) -> DataFrame:
+    """OLD roads whose id is no NEW road, before the spatial check."""
     return comparison(spark, folder).missing_roads
 
 
 def ramp_ways(spark: SparkSession, folder: str) -> DataFrame:
+    """OLD link roads, marking motorway and trunk links as major."""
     c = comparison(spark, folder)
     return c.with_lines(OLD, roads.ramp_ways(c.old_road_rows)).select("id", "tags", "linestring", "major")
 
@@ -92,11 +97,13 @@ def deleted_roads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deleted_road_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For each missing OLD road, the NEW roads within the tolerance that hide it."""
     c = comparison(spark, folder)
     return spatial.deleted_road_neighbours(c.missing_roads, c.new_roads, new_points=c.new.nodes)
 
 
 def deleted_roads_polygon_buffer(spark: SparkSession, folder: str) -> DataFrame:
+    """Deleted roads with the buffer drawn as a polygon of 8 segments per quarter circle."""
     c = comparison(spark, folder)
     return spatial.deleted_roads_polygon_buffer(c.missing_roads, c.new_roads, new_points=c.new.nodes)
 
@@ -105,6 +112,7 @@ def deleted_roads_polygon_buffer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def turn_restrictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Turn restriction relations of both snapshots."""
     c = comparison(spark, folder)
     return c.old_restrictions.select(F.lit(OLD).alias("snapshot"), "*").unionByName(
         c.new_restrictions.select(F.lit(NEW).alias("snapshot"), "*")
@@ -112,11 +120,13 @@ def turn_restrictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def missing_restrictions(spark: SparkSession, folder: str) -> DataFrame:
+    """OLD turn restrictions that are no NEW turn restriction."""
     c = comparison(spark, folder)
     return restrictions.missing_restrictions(c.old_restrictions, c.new_restrictions)
 
 
 def restriction_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Members of the missing OLD turn restrictions, one row per member row."""
     c = comparison(spark, folder)
     return restrictions.restriction_members(
         restrictions.missing_restrictions(c.old_restrictions, c.new_restrictions), c.old.relation_members
@@ -124,15 +134,18 @@ def restriction_members(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def changed_restrictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Turn restrictions in both snapshots whose version changed, with NEW values."""
     c = comparison(spark, folder)
     return restrictions.changed_restrictions(c.old_restrictions, c.new_restrictions)
 
 
 def changed_restriction_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Road members of re-versioned restrictions with their OLD lines."""
     return comparison(spark, folder).changed_restriction_lines
 
 
 def unchanged_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Members of re-versioned restrictions whose OLD shape still exists in NEW."""
     c = comparison(spark, folder)
     lines = c.changed_restriction_lines
     return restrictions.unchanged_members(lines, c.new_roads_sharing_a_start(lines))
@@ -152,23 +165,28 @@ def modified_restrictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def surface_road_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Nodes of OLD surface streets, one row per position."""
     c = comparison(spark, folder)
     return signposts.surface_road_nodes(c.old.ways, c.old.way_nodes)
 
 
 def on_ramps(spark: SparkSession, folder: str) -> DataFrame:
+    """OLD motorway and trunk links that start on a surface street."""
     return comparison(spark, folder).on_ramps
 
 
 def junction_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """NEW nodes tagged as motorway junctions."""
     return signposts.junction_nodes(comparison(spark, folder).new.nodes)
 
 
 def off_ramps(spark: SparkSession, folder: str) -> DataFrame:
+    """OLD links whose first node is a NEW motorway junction."""
     return comparison(spark, folder).off_ramps
 
 
 def signed_off_ramps(spark: SparkSession, folder: str) -> DataFrame:
+    """Off-ramps with a destination key whose junction carries an exit key."""
     return signposts.signed_off_ramps(comparison(spark, folder).off_ramps).select("id", "tags", "linestring")
 
 
@@ -178,6 +196,7 @@ def signposts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lost_destinations(spark: SparkSession, folder: str) -> DataFrame:
+    """Signposted OLD ramps whose NEW way dropped a destination value."""
     return comparison(spark, folder).lost_destinations
 
 
@@ -190,37 +209,45 @@ def modified_signposts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def road_node_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct nodes of OLD roads and of NEW road ids, by OLD membership."""
     c = comparison(spark, folder)
     return moves.road_node_ids(c.old.way_nodes, c.old_road_rows, c.new_road_rows)
 
 
 def _coordinates(c: Comparison) -> DataFrame:
+    """Positions of the road nodes in their own snapshot."""
     ids = moves.road_node_ids(c.old.way_nodes, c.old_road_rows, c.new_road_rows)
     return moves.node_coordinates(ids, c.old.nodes, c.new.nodes)
 
 
 def node_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every road node's position, once in OLD and once in NEW."""
     return _coordinates(comparison(spark, folder))
 
 
 def paired_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Road nodes located in both snapshots, with both positions."""
     return moves.paired_nodes(_coordinates(comparison(spark, folder)))
 
 
 def node_parent_ways(spark: SparkSession, folder: str) -> DataFrame:
+    """Each paired node once per distinct OLD way holding it."""
     c = comparison(spark, folder)
     return moves.node_parent_ways(moves.paired_nodes(_coordinates(c)), c.old.way_nodes)
 
 
 def node_displacement(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves of candidate nodes per OLD parent way, in degrees and metres."""
     return comparison(spark, folder).node_moves.select(*moves.DISPLACEMENT_COLUMNS)
 
 
 def displacement_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Measured moves with the two-point line from OLD to NEW position."""
     return moves.with_line(comparison(spark, folder).node_moves).select(*moves.DISPLACEMENT_COLUMNS, "line")
 
 
 def classified_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Measured moves with the parent way's raw OLD class, before limits."""
     m = comparison(spark, folder).node_moves
     return moves.with_line(m.filter("in_old_ways")).select(*moves.REPORT_COLUMNS)
 
@@ -232,10 +259,12 @@ def modified_roads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def moves_by_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """The moved-node report ordered from the largest move down."""
     return moves.order_by_distance(comparison(spark, folder).modified_roads())
 
 
 def moved_road_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each moved candidate node once, with its geodesic move."""
     return moves.moved_road_nodes(comparison(spark, folder).node_moves)
 
 
@@ -273,6 +302,7 @@ def distinct_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dangling_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Way-node and member references to entities missing from their snapshot."""
     c = comparison(spark, folder)
     return quality.dangling_references(c.old).unionByName(quality.dangling_references(c.new))
 
@@ -309,6 +339,7 @@ def validate_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stream_to_table(spark: SparkSession, root: str, name: str, result: DataFrame) -> DataFrame:
+    """Runs a stream until all available input is processed; returns its output table."""
     streams.start(result, root, name).awaitTermination()
     return spark.read.parquet(f"{root}/{name}")
 
