@@ -15,12 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from mapdelta.llm.components import components
-from mapdelta.llm.spans import NOT_SPACE, binaries, mix, ngrams, words
+from mapdelta.llm.spans import NOT_SPACE, mix, ngrams, words
 from mapdelta.llm.tables import Marks, stored
 
 #: shingles (8 bytes each) of one group's rows that a task multiplies at a time

@@ -81,18 +81,50 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int
     return mix(found)
 
 
-def words(column: pa.Array, inside: np.ndarray) -> Spans:
-    """The words of each text: longest runs of the bytes marked in ``inside``."""
-    data, bounds = text_bytes(column)
+def find_words(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last byte of each word: longest runs, inside one text, of the bytes marked in ``inside``."""
     is_word = np.zeros(len(data) + 2, bool)
     is_word[1:-1] = inside[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[bounds] = True
     starts = np.flatnonzero(is_word[1:] & (~is_word[:-1] | cut))
-    ends = np.flatnonzero(is_word[:-1] & (~is_word[1:] | cut))
+    return starts, np.flatnonzero(is_word[:-1] & (~is_word[1:] | cut))
+
+
+def words(column: pa.Array, inside: np.ndarray) -> Spans:
+    """The words of each text with their hashes."""
+    data, bounds = text_bytes(column)
+    starts, ends = find_words(data, bounds, inside)
     return Spans(hash_spans(data, starts, ends), starts, ends, np.searchsorted(starts, bounds))
 
 
+def lines(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last byte of each line without white space at its ends, and each text's first line.
+
+    A text has one line more than it has line feeds.
+    """
+    data, bounds = text_bytes(column)
+    feeds = np.flatnonzero(data == 0x0A)
+    first = np.searchsorted(feeds, bounds) + np.arange(len(bounds))
+    begins = np.sort(np.concatenate([feeds + 1, bounds[:-1]]), kind="stable")
+    stops = np.sort(np.concatenate([feeds, bounds[1:]]), kind="stable")
+    starts, ends = find_words(data, bounds, NOT_SPACE)
+    i, j = np.searchsorted(starts, begins), np.searchsorted(ends, stops, "right")
+    full = i < j
+    begins[full], stops[full] = starts[i[full]], ends[j[full] - 1]
+    stops[~full] = begins[~full]
+    return begins, stops, first
+
+
+def code_points(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The number of characters in each span (spans in order)."""
+    if not len(starts):
+        return np.zeros(0, np.int64)
+    leads = np.append((data & 0xC0) != 0x80, False)
+    counts = np.add.reduceat(leads, np.stack([starts, ends], 1).ravel(), dtype=np.int64)[::2]
+    return np.where(ends > starts, counts, 0)
+
+
 def ngrams(hashes: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``n`` words inside one text, and the position of their first word."""
     if len(hashes) < n:
@@ -103,11 +135,3 @@ def ngrams(hashes: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, n
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
     at = np.flatnonzero(text[: len(total)] == text[n - 1 :])
     return mix(total[at]), at
-
-
-def binaries(parts: np.ndarray, bounds: np.ndarray, width: int) -> pa.Array:
-    """Runs of fixed-width values as one Arrow column of binaries."""
-    return pa.Array.from_buffers(
-        pa.large_binary(), len(bounds) - 1,
-        [None, pa.py_buffer(np.ascontiguousarray(bounds, np.int64) * width), pa.py_buffer(np.ascontiguousarray(parts))],
-    )
