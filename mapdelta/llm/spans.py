@@ -81,11 +81,16 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int
     return mix(found)
 
 
-def find_words(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and last byte of each word: longest runs, inside one text, of the bytes marked in ``inside``."""
+def find_words(
+    data: np.ndarray, bounds: np.ndarray, inside: np.ndarray, cut: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """First and last byte of each word: longest runs, inside one text, of the bytes marked in ``inside``.
+
+    ``cut`` marks bytes (and the end) where a word stops and the next may begin.
+    """
     is_word = np.zeros(len(data) + 2, bool)
     is_word[1:-1] = inside[data]
-    cut = np.zeros(len(data) + 1, bool)
+    cut = np.zeros(len(data) + 1, bool) if cut is None else cut
     cut[bounds] = True
     starts = np.flatnonzero(is_word[1:] & (~is_word[:-1] | cut))
     return starts, np.flatnonzero(is_word[:-1] & (~is_word[1:] | cut))
