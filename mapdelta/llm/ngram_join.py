@@ -3,8 +3,8 @@
 Documents are rows and shingles are columns of a sparse 0/1 matrix; a product
 of two rows counts the shingles they share.  The size of two sets bounds how
 many shingles can differ between them while they are similar enough.  The
-columns are dealt into one block more than that, so two similar rows agree on
-a whole block.  Only rows that agree on one meet, and their blocked product
+columns are dealt into more blocks than that, so two similar rows agree on a
+whole block.  Only rows that agree on one meet, and their blocked product
 accumulates exact overlaps.  No links are lost and no candidates are capped.
 """
 
@@ -34,8 +34,11 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
     Words are split at ASCII white space and A-Z count as lower case.  A text
     with fewer words than a shingle is one shingle; a null text or one without
     words has none and stays alone.  Repeated rows each get their result.
-    A null doc_id takes the group's smallest known id, or null.
+    A null doc_id takes the group's smallest known id, or null.  ``percent`` is
+    75 or more: below, sets may differ in as many shingles as they have.
     """
+    if percent < 75:
+        raise ValueError("percent must be at least 75")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sets = stored(docs.mapInArrow(_sets(shingle_words), "doc_id long, n_shingles long, set_id long"), "shingle-sets")
     agree = docs.select("text").mapInArrow(_blocks(shingle_words, percent), "block long, set_id long")
@@ -111,16 +114,18 @@ def block_keys(shingles: np.ndarray, percent: int, firsts: list[int]) -> np.ndar
     """Keys of the column blocks of one row; two similar rows have a key in common.
 
     Sets ``x`` and ``y`` with ``100 |x & y| >= percent |x | y|`` differ in at
-    most ``(100 - percent) (|x| + |y|) / (100 + percent)`` shingles, so with one
-    block more at least one block is equal in both.  Should an equal block be
-    empty, both rows are dealt anew, until a row has no empty block.
+    most ``(100 - percent) (|x| + |y|) / (100 + percent)`` shingles.  A row with
+    more filled blocks than that has one in common with each similar row.  A row
+    with fewer is dealt anew into more blocks, and so are its similar rows that
+    have too few as well.
     """
     own = int(np.searchsorted(firsts, len(shingles), "right")) - 1
     keys = []
     for kind in (own, own + 1):
-        blocks = (100 - percent) * 2 * (firsts[kind + 1] - 1) // (100 + percent) + 1
+        differ = (100 - percent) * 2 * (firsts[kind + 1] - 1) // (100 + percent)
         spread, deal = shingles, 0
         while True:
+            blocks = differ + 1 - -differ * (deal + 1) // 10
             block = ((spread >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
             sums = np.zeros(blocks, np.uint64)
             if deal:
@@ -132,7 +137,7 @@ def block_keys(shingles: np.ndarray, percent: int, firsts: list[int]) -> np.ndar
                 sums, full = totals[bounds[1:]] - totals[bounds[:-1]], bounds[1:] > bounds[:-1]
             place = np.flatnonzero(full).astype(np.uint64) + np.uint64((kind << 40) + (deal << 32))
             keys.append(mix(sums[full] + mix(place)))
-            if full.all():
+            if full.sum() > differ:
                 break
             deal += 1
             spread = mix(shingles + np.uint64(deal))
