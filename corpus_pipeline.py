@@ -25,9 +25,10 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops lines that repeat across documents; every document stays."""
-    kept = drop_repeated_lines(docs)
+    own = ["doc_id", "text", "lang", "source", "n_chars"]
+    kept = drop_repeated_lines(docs.select(own))
     chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return kept.withColumn("n_chars", chars.cast("long")).select(docs.columns)
+    return kept.withColumn("n_chars", chars.cast("long")).select(own)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mapdelta.llm.spans import WORD_BYTES, mix, ngrams, words
+from mapdelta.llm.spans import WORD_BYTES, mix, ngrams, slices, words
 from mapdelta.llm.tables import Marks, stored
 
 #: words of a fingerprint
@@ -89,7 +89,7 @@ def _whole(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray
 
 def _item_prints(window: int):
     def run(batches):
-        for batch in batches:
+        for batch in slices(batches):
             found = words(batch.column("text"), WORD_BYTES)
             sizes = np.diff(found.first)
             keys, at = ngrams(found.hashes, found.first, GRAM)
@@ -113,7 +113,7 @@ def _item_prints(window: int):
 
 def _doc_prints(window: int, short: list[int], marks: Marks):
     def run(batches):
-        for batch in batches:
+        for batch in slices(batches):
             found = words(batch.column("text"), WORD_BYTES)
             keys, at = ngrams(found.hashes, found.first, GRAM)
             chosen = winnow(keys, window - GRAM + 1)

@@ -34,12 +34,13 @@ class Network(NamedTuple):
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int = 600) -> DataFrame:
-    """Adds ``lang_pred`` and ``score`` (0 to 1) to every row of ``docs (text)``.
+    """Adds ``lang_pred`` and ``score`` (0 to 1) to every row of ``docs (text)``, in place of such columns.
 
     Learns from about ``per_language`` texts of each language of ``labelled
     (doc_id, text, lang)``, eight windows each at most.  A text that is null or
     has no letters, and every text if nothing is labelled, is ``und`` (1.0).
     """
+    docs = docs.drop("lang_pred", "score")
     network = train(*_windows(labelled, per_language))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mapdelta.llm.spans import code_points, hash_spans, lines, text_bytes
+from mapdelta.llm.spans import code_points, hash_spans, lines, slices, text_bytes
 from mapdelta.llm.tables import stored
 
 
@@ -62,7 +62,9 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20,
     ``n_dropped``.  A null text stays null and counts as one empty line.  Rows
     with the same doc_id are one document; those without one come before all
     others and are one document too.
+    Columns of ``docs`` named like those two are replaced.
     """
+    docs = docs.drop("n_lines", "n_dropped")
     names = docs.columns
     docs = docs.withColumns({"__rank": F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))})
     keys = docs.select(F.col("__rank").alias("rank"), "text").mapInArrow(_keys(min_chars), "rank long, key binary")
@@ -92,7 +94,7 @@ def _line_keys(column: pa.Array, min_chars: int) -> tuple[np.ndarray, np.ndarray
 
 def _keys(min_chars: int):
     def run(batches):
-        for batch in batches:
+        for batch in slices(batches):
             at, keys, first = _line_keys(batch.column("text"), min_chars)
             owner = np.searchsorted(first, at, "right") - 1
             ranks = batch.column("rank").to_numpy()[owner]
@@ -103,7 +105,7 @@ def _keys(min_chars: int):
 
 def _without():
     def run(batches):
-        for batch in batches:
+        for batch in slices(batches):
             texts, drops = batch.column("text"), batch.column("__drop")
             _, _, first = lines(texts)
             dropped = np.zeros(len(batch), np.int64)

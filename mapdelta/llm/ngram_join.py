@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mapdelta.llm.components import components
-from mapdelta.llm.spans import NOT_SPACE, mix, ngrams, words
+from mapdelta.llm.spans import NOT_SPACE, mix, ngrams, slices, words
 from mapdelta.llm.tables import Marks, stored
 
 #: shingles (8 bytes each) of one group's rows that a task multiplies at a time
@@ -89,7 +89,7 @@ def _set_id(shingles: np.ndarray) -> int:
 
 def _sets(size: int):
     def run(batches):
-        for batch in batches:
+        for batch in slices(batches):
             sizes, ids = [], []
             for shingles in _shingle_sets(batch.column("text"), size):
                 sizes.append(len(shingles))
@@ -148,7 +148,7 @@ def _blocks(size: int, percent: int):
     def run(batches):
         seen: set[int] = set()  # equal sets need not be sent twice by one task
         firsts = size_classes(percent, 1000)
-        for batch in batches:
+        for batch in slices(batches):
             keys, ids = [], []
             for shingles in _shingle_sets(batch.column("text"), size):
                 if not len(shingles) or (own := _set_id(shingles)) in seen:
@@ -169,7 +169,7 @@ def _blocks(size: int, percent: int):
 def _rows(size: int, marks: Marks):
     def run(batches):
         seen: set[int] = set()
-        for batch in batches:
+        for batch in slices(batches):
             ids, rows = [], []
             for shingles in _shingle_sets(batch.column("text"), size):
                 own = _set_id(shingles)

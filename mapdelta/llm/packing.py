@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mapdelta.llm.spans import slices
 from mapdelta.llm.tables import stored
 from mapdelta.llm.token_ids import WordIds
 
@@ -115,7 +116,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, length: int) -> DataF
 def _pieces(tokenizer: str, end_id: int, length: int):
     def run(batches):
         known = WordIds(tokenizer)
-        for batch in batches:
+        for batch in slices(batches):
             ids, bounds = known.encode(batch.column("text"))
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
             bounds = bounds + np.arange(len(bounds))

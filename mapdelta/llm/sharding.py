@@ -18,7 +18,7 @@ _EXACT = 10**9 - 1
 
 
 def shuffle_into_shards(docs: DataFrame, shards: int = 8, seed: int = 0) -> DataFrame:
-    """Adds ``shard`` (from 0) and ``slot`` (a gapless random order in it) to every row.
+    """Adds ``shard`` (from 0) and ``slot`` (a gapless random order in it) to every row, in place of such columns.
 
     Shard sizes differ by one row at most.  Rows are told apart by their place
     alone, so nulls, empty texts and repeated rows are rows like any other.
@@ -26,7 +26,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 8, seed: int = 0) -> Data
     does; the job stops if it doesn't.  A shard is exchanged in blocks, as many
     in all as the session's shuffle partitions.
     """
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, docs.drop("shard", "slot")
     placed = docs.withColumn("__part", F.spark_partition_id())
     counts = {row["__part"]: row["count"] for row in placed.groupBy("__part").count().collect()}
     parts = sorted(counts)

@@ -7,6 +7,7 @@ never cut.  ``A-Z`` hash like ``a-z``; other characters are left as they are.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -51,6 +52,17 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def slices(batches: Iterable[pa.RecordBatch], most: int = 4 * SPAN_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cuts batches so that the texts of each hold at most ``most`` bytes, or are a single one."""
+    for batch in batches:
+        _, bounds = text_bytes(batch.column("text"))
+        at = 0
+        while at < len(batch):
+            to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + most, "right")) - 1)
+            yield batch.slice(at, to - at)
+            at = to
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spreads every bit of 64-bit values over all others."""
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

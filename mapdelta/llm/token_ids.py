@@ -44,8 +44,8 @@ class WordIds:
     def _forget(self) -> None:
         self.keys = np.zeros(SLOTS, np.uint64)
         self.entry = np.zeros(SLOTS, np.int32)  # 0: free
-        self.first, self.ids, self.n_ids = [0, 0], np.zeros(1 << 20, np.uint32), 0
-        self.bounds = np.zeros(2, np.int64)
+        self.bounds, self.n_words = np.zeros(1 << 20, np.int64), 1  # entry e has ids bounds[e] to bounds[e + 1]
+        self.ids = np.zeros(1 << 20, np.uint32)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a column in a row, and the bounds of each text."""
@@ -55,7 +55,8 @@ class WordIds:
         cut[1:-1] = (kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0) | (kind[1:] == 2) & (kind[:-1] == 2)
         starts, ends = find_words(data, bounds, NOT_SPACE, cut)
         entries = self._entries(data, starts, ends)
-        first, sizes = self.bounds[entries], np.diff(self.bounds)[entries]
+        first = self.bounds[entries]
+        sizes = self.bounds[entries + 1] - first
         totals = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.repeat(first - totals[:-1], sizes) + np.arange(totals[-1])]
         bounds_out = totals[np.searchsorted(starts, bounds)]
@@ -69,7 +70,7 @@ class WordIds:
 
     def _entries(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         hashes = hash_spans(data, starts, ends)
-        if len(self.first) > SLOTS // 2:
+        if self.n_words > SLOTS // 2:
             self._forget()
         found = self._find(hashes)
         missing = np.flatnonzero(found == 0)
@@ -77,7 +78,6 @@ class WordIds:
             _, at = np.unique(hashes[missing], return_index=True)
             for word in missing[at]:
                 self._add(int(hashes[word]), data[starts[word] : ends[word]].tobytes().decode())
-            self.bounds = np.array(self.first)
             found[missing] = self._find(hashes[missing])
         return found
 
@@ -93,15 +93,18 @@ class WordIds:
         return found
 
     def _add(self, key: int, word: str) -> None:
-        if len(self.first) > len(self.keys) * 3 // 4:  # one batch with very many words
+        if self.n_words > len(self.keys) * 3 // 4:  # one batch with very many words
             self._grow()
         ids = self._ids(word)
-        if self.n_ids + len(ids) > len(self.ids):
+        at = int(self.bounds[self.n_words])
+        if at + len(ids) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(ids)), np.uint32)])
-        self.ids[self.n_ids : self.n_ids + len(ids)] = ids
-        self.n_ids += len(ids)
-        self.first.append(self.n_ids)
-        self._place(key, len(self.first) - 2)
+        if self.n_words + 2 > len(self.bounds):
+            self.bounds = np.concatenate([self.bounds, np.zeros_like(self.bounds)])
+        self.ids[at : at + len(ids)] = ids
+        self.bounds[self.n_words + 1] = at + len(ids)
+        self._place(key, self.n_words)
+        self.n_words += 1
 
     def _place(self, key: int, entry: int) -> None:
         slot = key & (len(self.keys) - 1)

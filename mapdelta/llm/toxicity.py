@@ -27,13 +27,17 @@ _FOLD[0x41:0x5B] += 0x20
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame, most: int = 3000) -> DataFrame:
-    """Adds ``score`` (0 to 1) to every row of ``docs (doc_id, text)``.
+    """Adds ``score`` (0 to 1) to every row of ``docs (doc_id, text)``; a column of that name is replaced.
 
     Learns from the texts of ``docs`` that ``labelled (doc_id, toxic)`` names,
     up to ``most`` of each class.  A model of each half scores the other, which
     fits scores to labels.  Without labels of both classes all scores are 0.
     Null and empty texts are scored like a text without any toxic passage.
     """
+    return _scored(docs.drop("score"), labelled, most).withColumnRenamed("__score", "score")
+
+
+def _scored(docs: DataFrame, labelled: DataFrame, most: int = 3000) -> DataFrame:
     taught = docs.select("doc_id", "text").join(F.broadcast(_sample(labelled, most)), "doc_id").select("half", "toxic", "text")
     counts = (
         taught.mapInArrow(_count, "half int, toxic int, gram long, n long")
@@ -47,12 +51,12 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, most: int = 3000) -> Da
             fits = taught.mapInArrow(_held_out(halves), "toxic int, ratio double").toPandas()
             slope = logistic(fits["ratio"].to_numpy(), fits["toxic"].to_numpy())
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(_score(model, slope), f"{schema}, score double")
+    return docs.mapInArrow(_score(model, slope), f"{schema}, __score double")
 
 
 def drop_toxic(docs: DataFrame, labelled: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Drops documents whose score reaches ``threshold``."""
-    return score_toxicity(docs, labelled).where(F.col("score") < threshold).select(docs.columns)
+    return _scored(docs, labelled).where(F.col("__score") < threshold).select(docs.columns)
 
 
 def _sample(labelled: DataFrame, most: int) -> DataFrame:
@@ -163,6 +167,6 @@ def _score(model: tuple[np.ndarray, np.ndarray] | None, slope: tuple[float, floa
             if model is not None:
                 ratios = _ratios(batch.column("text"), [model] * len(batch))
                 scores = 1 / (1 + np.exp(-np.clip(slope[0] * ratios + slope[1], -30, 30)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "__score"])
 
     return run
