@@ -46,8 +46,9 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
     candidates = agree.select("set_id", star.alias("first")).where("set_id <> first").distinct()
     groups = stored(components(stored(candidates.toDF("a", "b"), "candidates")), "candidate-groups")
     marks = Marks(groups, "node")
-    rows = stored(docs.select("text").mapInArrow(_rows(shingle_words, marks), "node long, shingles binary"), "rows")
-    links = components(stored(_products(rows, groups, percent), "similar"))
+    rows = docs.select("text").mapInArrow(_rows(shingle_words, marks), "node long, shingles binary")
+    sizes = sets.select(F.col("set_id").alias("node"), "n_shingles").distinct()
+    links = components(stored(_products(rows, groups.join(sizes, "node"), percent), "similar"))
     classes = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     classes = classes.join(links, F.col("set_id") == F.col("node"), "left").select(
         "set_id", "first_id", F.coalesce("root", "set_id").alias("root")
@@ -135,8 +136,9 @@ def block_keys(shingles: np.ndarray, percent: int, firsts: list[int]) -> np.ndar
                 totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles + np.uint64(1)))])
                 bounds = np.searchsorted(block, np.arange(blocks + 1))
                 sums, full = totals[bounds[1:]] - totals[bounds[:-1]], bounds[1:] > bounds[:-1]
-            place = np.flatnonzero(full).astype(np.uint64) + np.uint64((kind << 40) + (deal << 32))
-            keys.append(mix(sums[full] + mix(place)))
+            first = np.flatnonzero(full)[: differ + 1]  # more are not needed
+            place = first.astype(np.uint64) + np.uint64((kind << 40) + (deal << 32))
+            keys.append(mix(sums[first] + mix(place)))
             if full.sum() > differ:
                 break
             deal += 1
@@ -188,14 +190,13 @@ def _products(rows: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     A group too large for one task is cut into row blocks, and each pair of
     blocks is multiplied on its own.
     """
-    rows = rows.join(groups, "node")
-    sizes = rows.groupBy("root").agg(F.ceil(F.sum(F.length("shingles")) / (8 * BLOCK_SHINGLES)).alias("blocks"))
+    blocks = groups.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    pairs = (
-        rows.join(sizes, "root")
-        .select("root", "node", "shingles", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
-        .select("root", "node", "shingles", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    places = groups.join(blocks, "root").select(
+        "root", "node", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
     )
+    pairs = rows.join(places, "node").withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
+    pairs = pairs.select("root", "i", "j", "node", "shingles")
     return pairs.groupBy("root", "i", "j").applyInArrow(_multiply(percent), "a long, b long")
 
 
