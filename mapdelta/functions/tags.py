@@ -41,7 +41,7 @@ def like_pattern(pattern: Column) -> Column:
     ``%``, ``_`` or another backslash, so a needless escape drops the backslash
     and a trailing backslash becomes an escaped (literal) backslash.
     """
-    return F.regexp_replace(pattern, r"(\\[%_\\])|\\(.)|(\\)$", "$1$2$3$3")
+    return F.regexp_replace(pattern, r"(?s)(\\[%_\\])|\\(.)|(\\)\z", "$1$2$3$3")
 
 
 def like(value: Column, pattern: Column) -> Column:

@@ -21,8 +21,9 @@ KINDS = (("node", "nodes"), ("way", "ways"), ("relation", "relations"))
 def editor_activity(old: Snapshot, new: Snapshot) -> DataFrame:
     """``(user_id, name, kind, created, modified)`` per NEW editor and entity kind.
 
-    created: NEW entities whose id is absent from OLD; modified: entities in
-    both whose version changed (a NULL version on either side is no change).
+    created: NEW entities in their first version whose id is absent from OLD;
+    modified: entities in both whose version changed, and those absent from OLD
+    that someone edited after their first version (a NULL version is no change).
     One editor can hold a large share of all rows (an import account); the
     counts are summed map-side before the shuffle on editor, so that editor
     never lands whole in one task.
@@ -35,8 +36,8 @@ def editor_activity(old: Snapshot, new: Snapshot) -> DataFrame:
         joined = after.join(before, "id", "left")
         parts.append(joined.select(
             "user_id", F.lit(kind).alias("kind"),
-            F.col("in_old").isNull().cast("long").alias("created"),
-            F.coalesce(F.col("in_old") & (F.col("version") != F.col("old_version")), F.lit(False))
+            F.coalesce(F.col("in_old").isNull() & (F.col("version") == 1), F.lit(False)).cast("long").alias("created"),
+            F.coalesce(F.when(F.col("in_old"), F.col("version") != F.col("old_version")).otherwise(F.col("version") > 1), F.lit(False))
             .cast("long").alias("modified"),
         ))
     edits = reduce(DataFrame.unionByName, parts)

@@ -14,9 +14,8 @@ def way_lines(way_nodes: DataFrame, nodes: DataFrame, ways: DataFrame | None = N
 
     Positions follow ascending ``sequence_id``; nodes missing from ``nodes`` are
     skipped and a line with fewer than two points is NULL.  A closed way keeps
-    its repeated node.  Copies in either input collapse in ``collect_set``
-    because a copy repeats the same (position, point) pair, so no separate
-    de-duplication pass is needed.  When ``ways`` is given only those way ids
+    its repeated node.  Copies are removed from both inputs before they meet, so
+    a row repeated in both does not multiply.  When ``ways`` is given only those way ids
     are built (the semi-join turns into a broadcast when the id set is small).
 
     Shuffles: way_nodes and nodes by node id, then the joined points by way id.
@@ -26,7 +25,10 @@ def way_lines(way_nodes: DataFrame, nodes: DataFrame, ways: DataFrame | None = N
     wn = way_nodes.select("way_id", "node_id", "sequence_id")
     if ways is not None:
         wn = wn.join(ways.select(F.col("id").alias("way_id")), "way_id", "left_semi")
-    pts = wn.join(nodes.select(F.col("id").alias("node_id"), "geom"), "node_id")
+    # positions as plain numbers, so that copies are removed by hashing
+    located = nodes.select(F.col("id").alias("node_id"), F.col("geom.x").alias("x"), F.col("geom.y").alias("y")).distinct()
+    point = F.when(F.col("x").isNotNull() | F.col("y").isNotNull(), F.struct("x", "y"))
+    pts = wn.distinct().join(located, "node_id").select("way_id", "sequence_id", point.alias("geom"))
     grouped = pts.groupBy("way_id").agg(
         F.array_sort(F.collect_set(F.struct("sequence_id", "geom"))).alias("pts")
     )

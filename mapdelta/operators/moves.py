@@ -130,17 +130,16 @@ def order_by_distance(df: DataFrame) -> DataFrame:
 def moved_nodes(old_nodes: DataFrame, new_nodes: DataFrame) -> DataFrame:
     """``(node_id, st_x, st_y, st_x_2, st_y_2)`` of nodes whose position changed.
 
-    The two node tables meet in one shuffle on id; copies are removed after
-    the filter, on the small moved set.
+    Copies are removed from both node tables before they meet, so a row
+    repeated in both does not multiply.
     """
     old = old_nodes.select(F.col("id").alias("node_id"), F.col("geom.x").alias("st_x"),
                            F.col("geom.y").alias("st_y"))
     new = new_nodes.select(F.col("id").alias("node_id"), F.col("geom.x").alias("st_x_2"),
                            F.col("geom.y").alias("st_y_2"))
-    moved = old.join(new, "node_id").filter(
+    return old.distinct().join(new.distinct(), "node_id").filter(
         (F.col("st_x") != F.col("st_x_2")) | (F.col("st_y") != F.col("st_y_2"))
     )
-    return distinct_on(moved, "node_id")
 
 
 def node_moves(old_ways: DataFrame, old_way_nodes: DataFrame, old_nodes: DataFrame,

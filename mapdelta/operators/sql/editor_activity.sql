@@ -1,13 +1,13 @@
 -- editor_activity
 , edits AS (
-  SELECT n.user_id, 'node' AS kind, (o.id IS NULL)::BIGINT AS created,
-         coalesce(o.id IS NOT NULL AND n.version <> o.version, false)::BIGINT AS modified
+  SELECT n.user_id, 'node' AS kind, coalesce(o.id IS NULL AND n.version = 1, false)::BIGINT AS created,
+         coalesce(CASE WHEN o.id IS NULL THEN n.version > 1 ELSE n.version <> o.version END, false)::BIGINT AS modified
   FROM nnod n LEFT JOIN onod o ON o.id = n.id
   UNION ALL
-  SELECT n.user_id, 'way', (o.id IS NULL)::BIGINT, coalesce(o.id IS NOT NULL AND n.version <> o.version, false)::BIGINT
+  SELECT n.user_id, 'way', coalesce(o.id IS NULL AND n.version = 1, false)::BIGINT, coalesce(CASE WHEN o.id IS NULL THEN n.version > 1 ELSE n.version <> o.version END, false)::BIGINT
   FROM nw n LEFT JOIN ow o ON o.id = n.id
   UNION ALL
-  SELECT n.user_id, 'relation', (o.id IS NULL)::BIGINT, coalesce(o.id IS NOT NULL AND n.version <> o.version, false)::BIGINT
+  SELECT n.user_id, 'relation', coalesce(o.id IS NULL AND n.version = 1, false)::BIGINT, coalesce(CASE WHEN o.id IS NULL THEN n.version > 1 ELSE n.version <> o.version END, false)::BIGINT
   FROM nrel n LEFT JOIN orel o ON o.id = n.id
 ),
 counts AS (

@@ -68,6 +68,8 @@ def commit(spark: SparkSession, root: str, name: str, data_folder: str) -> str:
         try:
             out = fs.create(jpath, False)
         except Exception:
+            if not fs.exists(jpath):
+                raise
             continue  # another writer took this number
         out.writeUTF(data_folder.rsplit("/", 1)[-1])
         out.close()

@@ -41,11 +41,13 @@ def _commit_manifest(spark: SparkSession, root: str, manifest: dict) -> None:
     while True:
         taken = commit._markers(spark, folder)
         number = (taken[-1][0] + 1) if taken else 1
+        fs, marker = commit._fs(spark, f"{folder}/_v{number:06d}")
         try:
             commit.write_file(spark, f"{folder}/_v{number:06d}", json.dumps(manifest, sort_keys=True))
             return
         except Exception:
-            continue
+            if not fs.exists(marker):
+                raise
 
 
 def _write_load(root: str, parts: dict[str, Snapshot]) -> dict[str, dict[str, str]]:
