@@ -115,31 +115,39 @@ def block_keys(shingles: np.ndarray, percent: int, firsts: list[int]) -> np.ndar
     """Keys of the column blocks of one row; two similar rows have a key in common.
 
     Sets ``x`` and ``y`` with ``100 |x & y| >= percent |x | y|`` differ in at
-    most ``(100 - percent) (|x| + |y|) / (100 + percent)`` shingles.  A row with
-    more filled blocks than that has one in common with each similar row.  A row
-    with fewer is dealt anew into more blocks, and so are its similar rows that
-    have too few as well.
+    most ``(100 - percent) (|x| + |y|) / (100 + percent)`` shingles.  A row that
+    takes more filled blocks than that has one in common with each similar row.
+    A row with fewer is dealt anew into more blocks, and so are its similar rows
+    that have too few as well.  The fullest blocks are taken: equal blocks are
+    equally full, so both rows take them in the same order, and rows that only
+    share a passage rarely agree on a full one.
+
+    Rows meet those of the class below under the number of their own class, and
+    all others under the next one, which bounds the partner's size more closely.
     """
-    own = int(np.searchsorted(firsts, len(shingles), "right")) - 1
+    n = len(shingles)
+    own = int(np.searchsorted(firsts, n, "right")) - 1
     keys = []
-    for kind in (own, own + 1):
-        differ = (100 - percent) * 2 * (firsts[kind + 1] - 1) // (100 + percent)
+    for kind, partner in ((own, firsts[own] - 1), (own + 1, 100 * n // percent)):
+        differ = (100 - percent) * (n + partner) // (100 + percent)
+        most = (100 - percent) * (firsts[kind] + firsts[kind + 1] - 2) // (100 + percent)  # of any two rows here
         spread, deal = shingles, 0
         while True:
-            blocks = differ + 1 - -differ * (deal + 1) // 10
+            blocks = most + 1 + (most * (deal + 1) + 3) // 4
             block = ((spread >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
             sums = np.zeros(blocks, np.uint64)
             if deal:
                 np.add.at(sums, block, mix(shingles + np.uint64(1)))
-                full = np.bincount(block, minlength=blocks) > 0
+                held = np.bincount(block, minlength=blocks)
             else:  # sorted, so each block is a range
                 totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles + np.uint64(1)))])
                 bounds = np.searchsorted(block, np.arange(blocks + 1))
-                sums, full = totals[bounds[1:]] - totals[bounds[:-1]], bounds[1:] > bounds[:-1]
-            first = np.flatnonzero(full)[: differ + 1]  # more are not needed
+                sums, held = totals[bounds[1:]] - totals[bounds[:-1]], np.diff(bounds)
+            filled = np.count_nonzero(held)
+            first = np.argsort(-held, kind="stable")[: min(filled, differ + 1)]  # more are not needed
             place = first.astype(np.uint64) + np.uint64((kind << 40) + (deal << 32))
             keys.append(mix(sums[first] + mix(place)))
-            if full.sum() > differ:
+            if filled > differ:
                 break
             deal += 1
             spread = mix(shingles + np.uint64(deal))
