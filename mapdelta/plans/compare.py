@@ -180,7 +180,7 @@ class Comparison:
         return self.with_lines(NEW, light).select("id", "tags", "fc", "linestring")
 
     def modified_roads(self) -> DataFrame:
-        return moves.modified_roads(self.node_moves)
+        return moves.order_by_distance(moves.modified_roads(self.node_moves))
 
     def new_roads_sharing_a_start(self, lines: DataFrame) -> DataFrame:
         """NEW roads, with lines, that could equal one of ``lines``.

@@ -254,13 +254,12 @@ def classified_moves(spark: SparkSession, folder: str) -> DataFrame:
 
 def modified_roads(spark: SparkSession, folder: str) -> DataFrame:
     """The modified_roads report, stored largest move first."""
-    report = moves.order_by_distance(comparison(spark, folder).modified_roads())
-    return _stored(spark, "modified_roads", report)
+    return _stored(spark, "modified_roads", comparison(spark, folder).modified_roads())
 
 
 def moves_by_distance(spark: SparkSession, folder: str) -> DataFrame:
     """The moved-node report ordered from the largest move down."""
-    return moves.order_by_distance(comparison(spark, folder).modified_roads())
+    return comparison(spark, folder).modified_roads()
 
 
 def moved_road_nodes(spark: SparkSession, folder: str) -> DataFrame:

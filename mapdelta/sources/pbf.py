@@ -411,17 +411,20 @@ def _dense_columns(buf, strings, gran, lat_off, lon_off, date_gran, schema):
         "kind": pa.array(np.full(n, "node", dtype=object), t["kind"]),
         "id": pa.array(ids.astype(np.int64), t["id"]),
     }
-    if info:
-        zero = np.zeros(n, np.uint64)
-        millis = np.cumsum(zigzag(info.get(2, zero))) * date_gran
-        cols["version"] = pa.array(info.get(1, zero).astype(np.int32), t["version"])
-        cols["user_id"] = pa.array(np.cumsum(zigzag(info.get(4, zero))).astype(np.int32), t["user_id"])
-        cols["user"] = pa.array(names[np.cumsum(zigzag(info.get(5, zero)))], t["user"])
+    # each metadata field may be absent on its own
+    cols |= {name: pa.nulls(n, t[name]) for name in ("version", "user_id", "user", "tstamp", "changeset_id")}
+    info = {number: values for number, values in info.items() if values.size}
+    if 1 in info:
+        cols["version"] = pa.array(info[1].astype(np.int32), t["version"])
+    if 2 in info:
+        millis = np.cumsum(zigzag(info[2])) * date_gran
         cols["tstamp"] = pa.array(millis.astype("datetime64[ms]"), pa.timestamp("ms")).cast(t["tstamp"])
-        cols["changeset_id"] = pa.array(np.cumsum(zigzag(info.get(3, zero))), t["changeset_id"])
-    else:
-        for name in ("version", "user_id", "user", "tstamp", "changeset_id"):
-            cols[name] = pa.nulls(n, t[name])
+    if 3 in info:
+        cols["changeset_id"] = pa.array(np.cumsum(zigzag(info[3])), t["changeset_id"])
+    if 4 in info:
+        cols["user_id"] = pa.array(np.cumsum(zigzag(info[4])).astype(np.int32), t["user_id"])
+    if 5 in info:
+        cols["user"] = pa.array(names[np.cumsum(zigzag(info[5]))], t["user"])
     if kv is not None and kv.size:
         ends = np.flatnonzero(kv == 0)
         starts = np.concatenate(([0], ends[:-1] + 1))

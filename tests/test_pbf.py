@@ -133,3 +133,14 @@ def test_column_wise_and_row_wise_decoding_agree(tmp_path):
         assert dict(c["tags"]) == r["tags"]
         for name in ("version", "user_id", "user", "tstamp", "changeset_id", "geom", "nodes", "members"):
             assert c[name] == r[name], (key, name)
+
+
+def test_absent_metadata_fields_are_null(spark, tmp_path):
+    # dense nodes with versions only
+    dense = (ld(1, v(zig(10)) + v(zig(1))) + ld(5, ld(1, v(2) + v(5)))
+             + ld(8, v(zig(10)) + v(zig(-20))) + ld(9, v(zig(30)) + v(zig(5))))
+    path = write(tmp_path, blob(b"OSMHeader", HEADER) + blob(b"OSMData", STRINGS + ld(2, ld(2, dense))))
+    pbf.register(spark)
+    rows = spark.read.format("pbf").load(path).orderBy("id").collect()
+    assert [r.version for r in rows] == [2, 5]
+    assert all((r.user_id, r.user, r.tstamp, r.changeset_id) == (None,) * 4 for r in rows)
