@@ -28,26 +28,26 @@ MANIFEST = "manifest"
 
 
 def _manifest(spark: SparkSession, root: str) -> dict | None:
-    folder = f"{root.rstrip('/')}/{MANIFEST}"
-    for _, marker in reversed(commit._markers(spark, folder)):
+    return _latest(spark, root)[1]
+
+
+def _latest(spark: SparkSession, root: str) -> tuple[int, dict | None]:
+    """The highest marker number taken (0 if none) and the newest complete manifest."""
+    markers = commit._markers(spark, f"{root.rstrip('/')}/{MANIFEST}")
+    for _, marker in reversed(markers):
         text = commit._read_marker(spark, marker)
         if text:
-            return json.loads(text)
-    return None
+            return markers[-1][0], json.loads(text)
+    return (markers[-1][0] if markers else 0), None
 
 
-def _commit_manifest(spark: SparkSession, root: str, manifest: dict) -> None:
-    folder = f"{root.rstrip('/')}/{MANIFEST}"
-    while True:
-        taken = commit._markers(spark, folder)
-        number = (taken[-1][0] + 1) if taken else 1
-        fs, marker = commit._fs(spark, f"{folder}/_v{number:06d}")
-        try:
-            commit.write_file(spark, f"{folder}/_v{number:06d}", json.dumps(manifest, sort_keys=True))
-            return
-        except Exception:
-            if not fs.exists(marker):
-                raise
+def _commit_manifest(spark: SparkSession, root: str, manifest: dict, after: int) -> None:
+    """Commits the successor of marker ``after``; fails if another writer has done so."""
+    path = f"{root.rstrip('/')}/{MANIFEST}/_v{after + 1:06d}"
+    fs, marker = commit._fs(spark, path)
+    if fs.exists(marker):
+        raise RuntimeError(f"the snapshot store at {root} was changed by another writer; run again")
+    commit.write_file(spark, path, json.dumps(manifest, sort_keys=True))  # fails if the marker exists by now
 
 
 def _write_load(root: str, parts: dict[str, Snapshot]) -> dict[str, dict[str, str]]:
@@ -79,12 +79,13 @@ def _fingerprint(spark: SparkSession, root: str, folders: dict[str, str]) -> dic
 def store_pair(old: Snapshot, new: Snapshot, root: str) -> dict:
     """Stores both snapshots (copies removed) and commits the first manifest."""
     spark = old.nodes.sparkSession
+    before, _ = _latest(spark, root)
     folders = _write_load(root, {OLD: old, NEW: new})
     manifest = {
         "tables": folders,
         "fingerprint": {name: _fingerprint(spark, root, folders[name]) for name in SNAPSHOTS},
     }
-    _commit_manifest(spark, root, manifest)
+    _commit_manifest(spark, root, manifest, before)
     return manifest
 
 
@@ -113,7 +114,7 @@ def roll(root: str, incoming: Snapshot) -> bool:
     same rows as the stored NEW snapshot (a rerun of the same roll).
     """
     spark = incoming.nodes.sparkSession
-    manifest = _manifest(spark, root)
+    before, manifest = _latest(spark, root)
     if manifest is None:
         raise FileNotFoundError(f"no snapshot store at {root}")
     folders = _write_load(root, {NEW: incoming})[NEW]
@@ -128,7 +129,7 @@ def roll(root: str, incoming: Snapshot) -> bool:
         "tables": {OLD: manifest["tables"][NEW], NEW: folders},
         "fingerprint": {OLD: manifest["fingerprint"][NEW], NEW: prints},
     }
-    _commit_manifest(spark, root, rolled)
+    _commit_manifest(spark, root, rolled, before)
     return True
 
 

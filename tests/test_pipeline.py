@@ -4,6 +4,7 @@ import dataclasses
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from mapdelta.model import NEW, OLD
@@ -75,3 +76,12 @@ def test_store_roll_and_refused_rerun(spark, data_dir):
     stored_old = store.read_stored(spark, root, OLD).nodes
     assert "snapshot=new" in stored_old.inputFiles()[0]
     assert all("snapshot=old" not in f for f in stored_old.inputFiles())
+
+
+def test_only_one_of_two_competing_manifests_is_committed(spark):
+    root = run_folder(spark, "store-race")
+    before, _ = store._latest(spark, root)
+    store._commit_manifest(spark, root, {"writer": 1}, before)
+    with pytest.raises(RuntimeError):
+        store._commit_manifest(spark, root, {"writer": 2}, before)
+    assert store._latest(spark, root) == (1, {"writer": 1})
