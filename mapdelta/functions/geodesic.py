@@ -7,8 +7,8 @@ solver written as column expressions needs one projection per step, and the
 planning cost of that chain outweighs the arithmetic.  Callers apply it only
 to pairs whose positions differ (moved nodes), a small share of the rows.
 Coincident points give 0; a line along the equator is handled by the
-``cos²α = 0`` guard; nearly antipodal pairs that never converge keep the last
-iterate.
+``cos²α = 0`` guard.  The iteration does not settle for nearly antipodal pairs;
+those are solved by bisection on the azimuth at the first point instead.
 """
 
 from __future__ import annotations
@@ -32,7 +32,8 @@ MAX_STEPS = 200
 def vincenty(x1: np.ndarray, y1: np.ndarray, x2: np.ndarray, y2: np.ndarray) -> np.ndarray:
     """Metres between (x1, y1) and (x2, y2), longitude/latitude in degrees."""
     f = WGS84_F
-    big_l = np.radians(x2 - x1)
+    turn = x2 - x1
+    big_l = np.radians(np.where(np.abs(turn) > 180, turn - np.copysign(360, turn), turn))
     u1 = np.arctan((1 - f) * np.tan(np.radians(y1)))
     u2 = np.arctan((1 - f) * np.tan(np.radians(y2)))
     su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
@@ -61,6 +62,9 @@ def vincenty(x1: np.ndarray, y1: np.ndarray, x2: np.ndarray, y2: np.ndarray) ->
             done = (s_ == 0) | (np.abs(nxt - lam[i]) <= CONVERGENCE)
             lam[i] = nxt
             active[i[done]] = False
+        far = np.flatnonzero(active | (np.abs(lam) > np.pi))
+        sigma[far], csa[far], c2m[far] = _far_side(u1[far], u2[far], np.abs(big_l[far]))
+        ss[far], cs[far] = np.sin(sigma[far]), np.cos(sigma[far])
         u_sq = csa * (WGS84_A**2 - WGS84_B**2) / WGS84_B**2
         big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
         big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
@@ -69,7 +73,34 @@ def vincenty(x1: np.ndarray, y1: np.ndarray, x2: np.ndarray, y2: np.ndarray) ->
         )
         dist = WGS84_B * big_a * (sigma - delta)
     same = (x1 == x2) & (y1 == y2)
-    return np.where(same | (ss == 0), 0.0, dist)
+    return np.where(same | (sigma == 0), 0.0, dist)
+
+
+def _far_side(u1: np.ndarray, u2: np.ndarray, big_l: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``sigma, cos²α, cos 2σm`` of nearly antipodal pairs, by reduced latitudes and longitude difference.
+
+    With the first point the one further from the equator, and south of it, the
+    longitude a geodesic reaches at the second point's latitude grows with its
+    azimuth, so halving the range of azimuths always finds the one that fits.
+    """
+    f = WGS84_F
+    swap = np.abs(u1) < np.abs(u2)
+    first, second = np.where(swap, u2, u1), np.where(swap, u1, u2)
+    second = np.where(first > 0, -second, second) + 0.0
+    su1, cu1, su2, cu2 = -np.abs(np.sin(first)), np.cos(first), np.sin(second), np.cos(second)
+    low, high = np.zeros_like(big_l), np.full_like(big_l, np.pi)
+    for _ in range(60):
+        azimuth = (low + high) / 2
+        sa = cu1 * np.sin(azimuth)
+        ahead1 = cu1 * np.cos(azimuth)
+        ahead2 = np.sqrt(np.maximum(ahead1**2 + cu2**2 - cu1**2, 0))
+        s1, s2 = np.arctan2(su1, ahead1), np.arctan2(su2, ahead2)
+        sigma, c2m, ca = s2 - s1, np.cos(s1 + s2), 1 - sa * sa
+        lam = np.arctan2(sa * su2, ahead2) - np.arctan2(sa * su1, ahead1)
+        cc = f / 16 * ca * (4 + f * (4 - 3 * ca))
+        reached = lam - (1 - cc) * f * sa * (sigma + cc * np.sin(sigma) * (c2m + cc * np.cos(sigma) * (2 * c2m * c2m - 1)))
+        low, high = np.where(reached < big_l, azimuth, low), np.where(reached < big_l, high, azimuth)
+    return sigma, ca, c2m
 
 
 def _batch_distance(x1: pd.Series, y1: pd.Series, x2: pd.Series, y2: pd.Series) -> pd.Series:

@@ -3,10 +3,11 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mapdelta.functions.geodesic import with_geodesic_distance
+from mapdelta.functions.geodesic import vincenty, with_geodesic_distance
 from mapdelta.functions.geometry import segment_distance
 from mapdelta.functions.rows import distinct_rows
 from mapdelta.functions.tags import like
@@ -128,3 +129,12 @@ def test_like_against_hand_written_matcher(spark):
     got = [r[0] for r in df.select(like(F.col("v"), F.col("p"))).collect()]
     for (v, p), g in zip(pairs, got):
         assert g == _like_reference(v, p), (v, p)
+
+
+def test_nearly_antipodal_distances_are_the_shortest_way_over_a_midpoint():
+    for x, y1, y2 in ((179.7, 0.0, 0.5), (179.9, -30.0, 30.1), (180.0, 0.0, 0.0), (179.5, 10.0, -10.2), (-179.8, 0.2, 0.0)):
+        middle = np.linspace(-90, 90, 200_001)
+        n = np.ones_like(middle)
+        over = vincenty(0 * n, y1 * n, x / 2 * n, middle) + vincenty(x / 2 * n, middle, x * n, y2 * n)
+        got = vincenty(*(np.array([v]) for v in (0.0, y1, x, y2)))[0]
+        assert abs(got - over.min()) < 0.05, (x, y1, y2)
