@@ -1,30 +1,33 @@
-"""ESRI shapefile export (PolyLine), one file set per Spark task.
-
-Every task encodes its rows into ``.shp``, ``.shx``, ``.dbf``, ``.prj`` and
-``.cpg`` files named after its partition, writes them under temporary names
-and renames them when complete, so a retried task replaces nothing half
-written.  The files go to shared storage through Arrow's file systems (local
-paths, HDFS, S3).  Each task returns one manifest row (set name, row count).
-
-The format limits apply: field names are cut to 10 characters (made unique),
-text fields to 254 bytes (UTF-8), and a set stays below 2 GB because a task
-writes only its own partition.  Tag maps are written as JSON text and extra
-lines as WKT; the GeoJSON export keeps both untruncated.
+"""ESRI shapefile export (PolyLine), in file sets of bounded size.
+
+Every task encodes its rows as they come and writes a set whenever enough have
+gathered: ``.shp``, ``.shx``, ``.dbf``, ``.prj`` and ``.cpg`` files named after
+its partition, written under temporary names and renamed when complete, so a
+retried task replaces nothing half written.  The files go to shared storage
+through Arrow's file systems (local paths, HDFS, S3).  Each set gives one
+manifest row (file, row count).
+
+The format cuts field names to 10 characters (made unique) and text fields to
+254 bytes (UTF-8).  Nothing is lost by that: ``<set>.jsonl`` beside each set
+holds the whole attributes, one JSON object a line in record order with its
+``record`` number, and every further line column is a shapefile set of its own,
+``<set>-<column>``, with the same records.
 """
 
 from __future__ import annotations
 
+import json
 import struct
 import uuid
 from collections.abc import Iterator
 from datetime import date
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mapdelta.functions.geometry import line_wkt
 from mapdelta.sinks.geojson import _is_line
 
 # Coordinate system of every export: WGS 84 longitude/latitude.
@@ -35,6 +38,8 @@ WGS84_PRJ = (
 NULL_SHAPE = 0
 POLYLINE = 3
 TEXT_WIDTH = 254
+# Encoded bytes after which a task writes a set and starts the next one.
+SET_BYTES = 64 << 20
 
 MANIFEST_SCHEMA = "file string, rows bigint"
 
@@ -86,62 +91,65 @@ def _format(value, kind: str, width: int, decimals: int) -> bytes:
     return raw.ljust(width, b" ")
 
 
-def _dbf(specs, rows: list[tuple]) -> bytes:
-    today = date.today()
-    record_len = 1 + sum(w for _, _, w, _ in specs)
-    header_len = 32 + 32 * len(specs) + 1
-    out = bytearray(struct.pack("<BBBBIHH20x", 3, today.year - 1900, today.month, today.day,
-                                len(rows), header_len, record_len))
-    for name, kind, width, dec in specs:
-        out += struct.pack("<11sc4xBB14x", name.encode("ascii", "replace"), kind.encode(), width, dec)
-    out += b"\r"
-    for row in rows:
-        out += b" "
-        for value, (_, kind, width, dec) in zip(row, specs):
-            out += _format(value, kind, width, dec)
-    out += b"\x1a"
-    return bytes(out)
-
-
-def _shape(points) -> tuple[bytes, tuple | None]:
-    if points is None or len(points) < 2:
-        return struct.pack("<i", NULL_SHAPE), None
-    xs = [float(p["x"]) for p in points]
-    ys = [float(p["y"]) for p in points]
-    box = (min(xs), min(ys), max(xs), max(ys))
-    body = struct.pack("<i4dii", POLYLINE, *box, 1, len(xs)) + struct.pack("<i", 0)
-    body += struct.pack(f"<{2 * len(xs)}d", *[v for xy in zip(xs, ys) for v in xy])
-    return body, box
-
-
 def _header(length_bytes: int, box) -> bytes:
     box = box or (0.0, 0.0, 0.0, 0.0)
     return (struct.pack(">7i", 9994, 0, 0, 0, 0, 0, length_bytes // 2)
             + struct.pack("<2i4d4d", 1000, POLYLINE, *box, 0.0, 0.0, 0.0, 0.0))
 
 
-def encode(lines: list, rows: list[tuple], specs) -> dict[str, bytes]:
-    """The bytes of one shapefile set for the given lines and attribute rows."""
-    shp = bytearray()
-    shx = bytearray()
-    offset = 100
-    extent = None
-    for number, line in enumerate(lines, start=1):
-        body, box = _shape(line)
-        if box:
-            extent = box if extent is None else (
-                min(extent[0], box[0]), min(extent[1], box[1]), max(extent[2], box[2]), max(extent[3], box[3])
-            )
-        shp += struct.pack(">2i", number, len(body) // 2) + body
-        shx += struct.pack(">2i", offset // 2, len(body) // 2)
-        offset += 8 + len(body)
-    return {
-        "shp": _header(100 + len(shp), extent) + bytes(shp),
-        "shx": _header(100 + len(shx), extent) + bytes(shx),
-        "dbf": _dbf(specs, rows),
-        "prj": WGS84_PRJ.encode("ascii"),
-        "cpg": b"UTF-8",
-    }
+class Lines:
+    """The ``.shp`` and ``.shx`` files of one set, which grow line by line."""
+
+    def __init__(self):
+        self.shp, self.shx, self.extent, self.count = bytearray(), bytearray(), None, 0
+
+    def add(self, points: np.ndarray | None) -> None:
+        """Appends a line given as rows of x and y; without two points it has no shape."""
+        self.count += 1
+        body = struct.pack("<i", NULL_SHAPE)
+        if points is not None and len(points) > 1:
+            low, high = points.min(0), points.max(0)
+            if self.extent is not None:
+                self.extent = np.minimum(self.extent[0], low), np.maximum(self.extent[1], high)
+            else:
+                self.extent = low, high
+            body = struct.pack("<i4diii", POLYLINE, *low, *high, 1, len(points), 0) + points.astype("<f8").tobytes()
+        self.shx += struct.pack(">2i", (100 + len(self.shp)) // 2, len(body) // 2)
+        self.shp += struct.pack(">2i", self.count, len(body) // 2) + body
+
+    def files(self) -> dict[str, bytes]:
+        box = None if self.extent is None else (*self.extent[0], *self.extent[1])
+        return {"shp": _header(100 + len(self.shp), box) + self.shp, "shx": _header(100 + len(self.shx), box) + self.shx,
+                "prj": WGS84_PRJ.encode("ascii"), "cpg": b"UTF-8"}
+
+
+class Attributes:
+    """The ``.dbf`` file of one set, which grows row by row."""
+
+    def __init__(self, specs: list[tuple[str, str, int, int]]):
+        self.specs, self.rows, self.count = specs, bytearray(), 0
+
+    def add(self, row: tuple) -> None:
+        self.count += 1
+        self.rows += b" "
+        for value, (_, kind, width, decimals) in zip(row, self.specs):
+            self.rows += _format(value, kind, width, decimals)
+
+    def file(self) -> bytes:
+        today = date.today()
+        out = bytearray(struct.pack("<BBBBIHH20x", 3, today.year - 1900, today.month, today.day, self.count,
+                                    32 + 32 * len(self.specs) + 1, 1 + sum(w for _, _, w, _ in self.specs)))
+        for name, kind, width, decimals in self.specs:
+            out += struct.pack("<11sc4xBB14x", name.encode("ascii", "replace"), kind.encode(), width, decimals)
+        return bytes(out + b"\r" + self.rows + b"\x1a")
+
+
+def _points(column: pa.ListArray) -> Iterator[np.ndarray | None]:
+    """The points of each line of a column, as rows of x and y."""
+    xy = np.stack([column.values.field(i).to_numpy(zero_copy_only=False) for i in (0, 1)], 1)
+    bounds = column.offsets.to_numpy()
+    for i, known in enumerate(column.is_valid().to_pylist()):
+        yield xy[bounds[i] : bounds[i + 1]] if known else None
 
 
 def _filesystem(path: str):
@@ -165,37 +173,51 @@ def _write_set(path: str, stem: str, files: dict[str, bytes]) -> None:
         fs.move(tmp, f"{base}/{stem}.{ext}")
 
 
-def write_shapefile(report: DataFrame, path: str, geometry_column: str) -> DataFrame:
-    """Writes one shapefile set per partition of ``report`` under ``path``.
+def write_shapefile(report: DataFrame, path: str, geometry_column: str, set_bytes: int = SET_BYTES) -> DataFrame:
+    """Writes the rows of ``report`` as shapefile sets of about ``set_bytes`` under ``path``.
 
-    Returns the manifest ``(file, rows)``, one row per set written.
+    Returns the manifest ``(file, rows)``, one row per set of the geometry column.
     """
-    attrs = []
-    for field in report.schema.fields:
-        if field.name == geometry_column:
-            continue
-        col = F.col(field.name)
-        if isinstance(field.dataType, T.MapType):
-            col = F.to_json(col)
-        elif _is_line(field.dataType):
-            col = line_wkt(col)
-        attrs.append(col.alias(field.name))
-    flat = report.select(F.col(geometry_column).alias("__line"), *attrs)
-    attr_schema = T.StructType([f for f in flat.schema.fields if f.name != "__line"])
-    specs = _field_specs(attr_schema, dbf_names(attr_schema.fieldNames()))
-    columns = attr_schema.fieldNames()
+    others = [f.name for f in report.schema.fields if _is_line(f.dataType) and f.name != geometry_column]
+    fields = [f for f in report.schema.fields if f.name not in (geometry_column, *others)]
+    attrs = [(F.to_json(f.name) if isinstance(f.dataType, T.MapType) else F.col(f.name)).alias(f.name) for f in fields]
+    whole = F.to_json(F.struct(*(f.name for f in fields)), {"ignoreNullFields": "false"})
+    flat = report.select(
+        F.struct(*attrs).alias("attributes"), whole.alias("whole"), *(F.col(c).alias(f"line{i}") for i, c in enumerate([geometry_column, *others]))
+    )
+    columns = [f.name for f in fields]
+    specs = _field_specs(flat.schema["attributes"].dataType, dbf_names(columns))
+    suffixes = ["", *(f"-{name}" for name in others)]
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        records = [r for batch in batches for r in batch.to_pylist()]
-        ctx = TaskContext.get()
-        stem = f"part-{ctx.partitionId():05d}" if ctx else "part-00000"
-        if records:
-            lines = [r["__line"] for r in records]
-            rows = [tuple(r[c] for c in columns) for r in records]
-            _write_set(path, stem, encode(lines, rows, specs))
-            yield pa.RecordBatch.from_pydict({"file": [f"{path}/{stem}.shp"], "rows": [len(rows)]})
+        written = 0
+
+        def empty_set():
+            return Attributes(specs), bytearray(), [Lines() for _ in suffixes]
+
+        def write(rows: Attributes, texts: bytearray, lines: list[Lines]) -> pa.RecordBatch:
+            stem = f"part-{TaskContext.get().partitionId():05d}-{written:04d}"
+            for suffix, own in zip(suffixes[1:], lines[1:]):
+                _write_set(path, stem + suffix, own.files() | {"dbf": rows.file()})
+            _write_set(path, stem, lines[0].files() | {"dbf": rows.file(), "jsonl": bytes(texts)})
+            return pa.RecordBatch.from_pydict({"file": [f"{path}/{stem}.shp"], "rows": [rows.count]})
+
+        rows, texts, lines = empty_set()
+        for batch in batches:
+            shapes = zip(*(_points(batch.column(f"line{i}")) for i in range(len(suffixes))))
+            for row, text, points in zip(batch.column("attributes"), batch.column("whole"), shapes):
+                row = row.as_py()
+                rows.add(tuple(row[c] for c in columns))
+                texts += json.dumps({"record": rows.count})[:-1].encode() + b", " + text.as_py()[1:].encode() + b"\n"
+                for own, line in zip(lines, points):
+                    own.add(line)
+                if max(len(rows.rows) + len(texts), *(len(own.shp) for own in lines)) >= set_bytes:
+                    yield write(rows, texts, lines)
+                    written += 1
+                    rows, texts, lines = empty_set()
+        if rows.count:
+            yield write(rows, texts, lines)
 
     return flat.mapInArrow(write_partition, MANIFEST_SCHEMA)
-

@@ -68,3 +68,35 @@ def test_geojson_features_parse_back(spark):
     assert got[1]["properties"]["name"] == "Ülmenstraße " * 40
     assert got[1]["properties"]["tags"] == {"note": None}
     assert got[2]["geometry"] is None and got[2]["properties"]["name"] is None
+
+
+def _shapes(file):
+    """Points of each shape of a ``.shp`` file."""
+    shp, pos, shapes = open(file, "rb").read(), 100, []
+    while pos < len(shp):
+        words = struct.unpack(">i", shp[pos + 4:pos + 8])[0]
+        body = shp[pos + 8:pos + 8 + 2 * words]
+        points = struct.unpack("<i", body[40:44])[0] if len(body) > 4 else 0
+        coords = struct.unpack(f"<{2 * points}d", body[48:]) if points else ()
+        shapes.append(list(zip(coords[0::2], coords[1::2])))
+        pos += 8 + 2 * words
+    return shapes
+
+
+def test_shapefile_keeps_long_text_and_second_lines_over_several_sets(spark):
+    line = LINE.simpleString()
+    second = [{"x": i / 100, "y": -i / 200} for i in range(2000)]
+    tags = {"note": "long " * 500, "name": "Ü"}
+    rows = [(i, tags, [{"x": 0.0, "y": float(i)}, {"x": 1.0, "y": 1.0}], second) for i in range(5)]
+    df = spark.createDataFrame(rows, f"id long, tags map<string,string>, line {line}, line_before {line}").coalesce(1)
+    manifest = write_shapefile(df, run_folder(spark, "shp-long"), "line", set_bytes=60_000).collect()
+    assert [r.rows for r in manifest] == [2, 2, 1]
+    ids = []
+    for file, count in manifest:
+        texts = [json.loads(t) for t in open(file[:-4] + ".jsonl", encoding="utf-8")]
+        assert [t["record"] for t in texts] == list(range(1, count + 1))
+        assert all(t["tags"] == tags for t in texts)
+        assert [s[0] for s in _shapes(file)] == [(0.0, t["id"]) for t in texts]
+        assert _shapes(file[:-4] + "-line_before.shp") == [[(p["x"], p["y"]) for p in second]] * count
+        ids += [t["id"] for t in texts]
+    assert ids == list(range(5))
