@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mapdelta.functions.rows import comparable, distinct_on, row_hash
+from mapdelta.functions.rows import comparable, distinct_on
 from mapdelta.model import NEW, OLD, TABLE_KEYS, TABLES, Snapshot
 
 # Cut times of the two extracts; an edit stamped at or after its cut is late.
@@ -23,9 +23,12 @@ DANGLING_COLUMNS = ("snapshot", "source", "owner_id", "sequence_id", "target_typ
 
 
 def identical_groups(df: DataFrame) -> DataFrame:
-    """One row per set of identical rows with its size ``copies``."""
+    """Each set of identical rows as one row, with its size ``copies``."""
     keyed, keys = comparable(df)
-    return keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
+    grouped = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
+    return grouped.select(*(
+        F.col(name) if name in keys else F.map_from_entries(f"__entries_{name}").alias(name) for name in df.columns
+    ), "copies")
 
 
 def dangling_references(snap: Snapshot) -> DataFrame:
@@ -57,17 +60,17 @@ def dangling_references(snap: Snapshot) -> DataFrame:
 
 def _flagged(snap: Snapshot, table: str, cut: datetime, old: Snapshot | None,
              dangling: DataFrame) -> DataFrame:
-    """The rows of one table with a ``rules`` array naming each rule they break."""
+    """The distinct rows of one table with ``copies`` and a ``rules`` array naming each rule they break."""
     df = snap.table(table)
     keys = list(TABLE_KEYS[table])
-    hashed = df.withColumn("__hash", row_hash(df))
-    # Rows sharing a key but differing elsewhere: more than one distinct hash per key.
+    rows = identical_groups(df)
+    # Rows sharing a key but differing elsewhere: more than one distinct row per key.
     variants = (
-        hashed.groupBy(*keys).agg(F.countDistinct("__hash").alias("__variants"))
+        rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__variants"))
         .filter(F.col("__variants") > 1).select(*keys, F.lit(True).alias("__conflict"))
     )
-    out = hashed.join(variants, keys, "left")
-    rules = [F.when(F.col("__conflict"), F.lit("conflicting_key"))]
+    out = rows.join(variants, keys, "left")
+    rules = [F.when(F.col("copies") > 1, F.lit("repeated_row")), F.when(F.col("__conflict"), F.lit("conflicting_key"))]
     if "version" in df.columns:
         rules.append(F.when(F.col("version").isNull(), F.lit("no_metadata")))
         rules.append(F.when(F.col("tstamp") >= F.lit(cut), F.lit("after_cut")))
@@ -86,15 +89,15 @@ def _flagged(snap: Snapshot, table: str, cut: datetime, old: Snapshot | None,
         out = out.join(before, "id", "left")
         rules.append(F.when(F.col("version") < F.col("__old_version"), F.lit("version_regress")))
     flagged = out.withColumn("rules", F.filter(F.array(*rules), lambda r: r.isNotNull()))
-    return flagged.select(*df.columns, "__hash", "rules")
+    return flagged.select(*df.columns, "copies", "rules")
 
 
 def rule_breaches(old: Snapshot, new: Snapshot, cuts: dict | None = None,
                   keep=None) -> tuple[DataFrame, dict]:
     """Counts of rule breaches per (snapshot, table, rule) and the offending rows.
 
-    Returns the counts and, per ``(snapshot, table)``, the offending rows with a
-    ``rules`` column.  ``keep(snapshot, name, rows)``, when given, stores the
+    Returns the counts and, per ``(snapshot, table)``, the offending rows, each
+    once with its number of ``copies`` and the ``rules`` it breaks.  ``keep(snapshot, name, rows)``, when given, stores the
     offending rows (and each snapshot's dangling references) and returns the
     stored copy; the counts are then taken from that copy, so each table's
     rules are evaluated once.  Rules: repeated_row
@@ -113,12 +116,13 @@ def rule_breaches(old: Snapshot, new: Snapshot, cuts: dict | None = None,
             if table == "users":
                 continue
             flagged = _flagged(snap, table, cuts[snap.name], before, dangling)
-            rows = flagged.filter(F.size("rules") > 0).drop("__hash")
+            rows = flagged.filter(F.size("rules") > 0)
             if keep is not None:
                 rows = keep(snap.name, table, rows)
             offending[(snap.name, table)] = rows
-            per_rule = rows.select(F.explode("rules").alias("rule")).groupBy("rule").agg(
-                F.count(F.lit(1)).alias("rows")
+            broken = F.when(F.col("rule") == "repeated_row", F.col("copies") - 1).otherwise(F.col("copies"))
+            per_rule = rows.select("copies", F.explode("rules").alias("rule")).groupBy("rule").agg(
+                F.sum(broken).alias("rows")
             )
             if table in ("way_nodes", "relation_members"):
                 # dangling references count once per distinct reference
@@ -129,11 +133,8 @@ def rule_breaches(old: Snapshot, new: Snapshot, cuts: dict | None = None,
                     .agg(F.count(F.lit(1)).alias("rows"))
                     .select(F.lit("dangling_reference").alias("rule"), "rows")
                 )
-            copies = identical_groups(snap.table(table)).agg(
-                F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("rows")
-            ).select(F.lit("repeated_row").alias("rule"), "rows")
             counts.append(
-                per_rule.unionByName(copies).select(
+                per_rule.select(
                     F.lit(snap.name).alias("snapshot"), F.lit(table).alias("table"), "rule",
                     F.col("rows").cast("bigint").alias("rows"),
                 )

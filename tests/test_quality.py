@@ -44,7 +44,8 @@ def test_rule_counts(spark):
         ("new", "nodes", "conflicting_key"): 2,
         ("new", "nodes", "version_regress"): 1,
     }
-    assert offending[("old", "nodes")].count() == 3
+    kept = {(r.id, r.copies): r.rules for r in offending[("old", "nodes")].collect()}
+    assert kept == {(1, 2): ["repeated_row"], (2, 1): ["no_metadata"], (3, 1): ["after_cut"], (4, 1): ["bad_position"]}
 
 
 def test_dangling_references_check_member_types(spark):
