@@ -6,34 +6,61 @@ Layout under one output root:
   written once and read back by every report (lineage cut, reused by all);
 - one table per report, each committed atomically (see ``sources.commit``).
 
-A run skips every table already committed under the root, so a run stopped at
-any point is finished by running it again on the same root: committed reports
-are neither recomputed nor doubled, and a half-written report folder without a
-commit marker is ignored.
+A run skips every table already committed under the root and made from the same
+input files, so a run stopped at any point is finished by running it again on
+the same root: committed reports are neither recomputed nor doubled, and a
+half-written report folder without a commit marker is ignored.  Tables made
+from other inputs are replaced by newer versions.
 """
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mapdelta.functions.rows import row_hash
+from mapdelta.model import TABLES, Snapshot
 from mapdelta.plans.compare import REPORTS, Comparison, report_keys
 from mapdelta.sources import commit
 
 SHARED_TABLES = ("old_roads", "new_roads", "signposts")
 
 
-def _ensure(c: Comparison, root: str, name: str, build, refresh: bool) -> DataFrame:
+def inputs_of(snap: Snapshot) -> str:
+    """Identifies a snapshot by path, size and time of its files; tables without files by their rows."""
+    spark, files, parts = snap.nodes.sparkSession, [], []
+    for name in TABLES:
+        own = snap.table(name).inputFiles()
+        files += own
+        if not own:
+            parts.append(snap.table(name).select(row_hash(snap.table(name)).alias("row")))
+    if files:
+        paths = [re.sub(r"([\\\[\]{}*?])", r"\\\1", unquote(f)) for f in sorted(set(files))]
+        found = spark.read.format("binaryFile").load(paths)  # lists the files, reads none
+        parts.append(found.select(F.xxhash64("path", "length", "modificationTime").alias("row")))
+    total = F.sum(F.col("row").cast("decimal(38,0)"))
+    return " ".join(str(tuple(part.agg(F.count("*"), total).first())) for part in parts)
+
+
+def _ensure(c: Comparison, root: str, name: str, build, inputs: str, refresh: bool) -> DataFrame:
     spark = c.old.nodes.sparkSession
-    if refresh or commit.current(spark, root, name) is None:
-        commit.publish(build(), root, name)
+    if refresh or not commit.made_from(spark, root, name, inputs):
+        commit.publish(build(), root, name, inputs=inputs)
     return commit.read(spark, root, name)
 
 
-def prepare_roads(c: Comparison, root: str, refresh: bool = False, old_lines: bool = True) -> Comparison:
+def _inputs(c: Comparison) -> str:
+    return f"old: {inputs_of(c.old)}, new: {inputs_of(c.new)}"
+
+
+def prepare_roads(
+    c: Comparison, root: str, refresh: bool = False, old_lines: bool = True, inputs: str | None = None
+) -> Comparison:
     """Writes the shared tables (unless committed and not ``refresh``) and makes
     ``c`` read them back.
 
@@ -42,10 +69,11 @@ def prepare_roads(c: Comparison, root: str, refresh: bool = False, old_lines: bo
     signposts get theirs for their own few ids), so the comparison skips the
     full OLD way-node and node shuffle.
     """
-    old_roads = _ensure(c, root, "old_roads", lambda: c.old_roads if old_lines else c.old_road_rows, refresh)
-    new_roads = _ensure(c, root, "new_roads", lambda: c.new_roads, refresh)
+    inputs = inputs or _inputs(c)
+    old_roads = _ensure(c, root, "old_roads", lambda: c.old_roads if old_lines else c.old_road_rows, inputs, refresh)
+    new_roads = _ensure(c, root, "new_roads", lambda: c.new_roads, inputs, refresh)
     c.use(old_roads=old_roads, new_roads=new_roads)
-    signs = _ensure(c, root, "signposts", lambda: c.signposts, refresh)
+    signs = _ensure(c, root, "signposts", lambda: c.signposts, inputs, refresh)
     return c.use(signposts=signs)
 
 
@@ -72,17 +100,14 @@ def compare(c: Comparison, root: str, reports: tuple[str, ...] = REPORTS, parall
     committed for the rerun.
     """
     spark = c.old.nodes.sparkSession
-    prepare_roads(c, root, old_lines=False)
-    missing = [name for name in reports if commit.current(spark, root, name) is None]
+    inputs = _inputs(c)
+    prepare_roads(c, root, old_lines=False, inputs=inputs)
+    missing = [name for name in reports if not commit.made_from(spark, root, name, inputs)]
     plans = {name: c.report(name) for name in missing}  # built here: plan building is not thread-safe
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        for future in [pool.submit(commit.publish, plans[name], root, name) for name in missing]:
+        for future in [pool.submit(commit.publish, plans[name], root, name, inputs=inputs) for name in missing]:
             future.result()
     keys = [report_keys(name, commit.read(spark, root, name)) for name in reports]
     if not keys:
         return spark.createDataFrame([], "report string, id bigint, member_id bigint")
     return reduce(DataFrame.unionByName, keys)
-
-
-def committed_reports(spark, root: str) -> list[str]:
-    return [name for name in REPORTS if commit.current(spark, root, name) is not None]

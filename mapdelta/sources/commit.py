@@ -76,17 +76,33 @@ def commit(spark: SparkSession, root: str, name: str, data_folder: str) -> str:
         return f"{folder}/{data_folder.rsplit('/', 1)[-1]}"
 
 
-def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
-    """Writes ``df`` as a new version of table ``name`` and commits it; returns its path."""
+def fresh_folder(root: str, name: str) -> str:
+    """A folder for the next version of ``name``, to fill and then ``commit``."""
+    return f"{root.rstrip('/')}/{name}/data-{uuid.uuid4().hex[:16]}"
+
+
+def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None, inputs: str | None = None) -> str:
+    """Writes ``df`` as a new version of table ``name`` and commits it; returns its path.
+
+    ``inputs`` identifies what the table was made from, for ``made_from``.
+    """
     spark = df.sparkSession
-    data = f"{root.rstrip('/')}/{name}/data-{uuid.uuid4().hex[:16]}"
+    data = fresh_folder(root, name)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(data)
+    if inputs is not None:
+        write_file(spark, f"{data}/_inputs", inputs)
     return commit(spark, root, name, data)
 
 
+def made_from(spark: SparkSession, root: str, name: str, inputs: str) -> bool:
+    """Whether the newest committed version was made from ``inputs``."""
+    path = current(spark, root, name)
+    return path is not None and read_file(spark, f"{path}/_inputs") == inputs
+
+
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The newest committed version of table ``name``."""
     path = current(spark, root, name)

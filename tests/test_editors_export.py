@@ -9,6 +9,7 @@ from mapdelta.operators.editors import editor_activity
 from mapdelta.plans import export
 from mapdelta.plans.compare import REPORTS, Comparison
 from mapdelta.session import run_folder
+from mapdelta.sources import commit
 from mapdelta.sources.tables import read_snapshot
 
 
@@ -37,13 +38,16 @@ def test_export_manifest_matches_reports(spark, data_dir):
     c = Comparison(read_snapshot(spark, folder, OLD), read_snapshot(spark, folder, NEW))
     root = run_folder(spark, "export-test")
     manifest = {(r.report, r.format): r.rows for r in export.export_reports(c, root, f"{root}/out").collect()}
+    again = export.export_reports(c, root, f"{root}/out").collect()
+    assert {(r.report, r.format): r.rows for r in again} == manifest
     fresh = Comparison(read_snapshot(spark, folder, OLD), read_snapshot(spark, folder, NEW))
     for name in REPORTS:
         expected = fresh.report(name).count()
         assert manifest[(name, "shapefile")] == expected
         assert manifest[(name, "geojson")] == expected
-        texts = [p for p in os.listdir(f"{root}/out/{name}/geojson") if p.startswith("part-")]
-        lines = [line for p in texts for line in open(f"{root}/out/{name}/geojson/{p}", encoding="utf-8")]
+        folder = f"{commit.current(spark, f'{root}/out', name)}/geojson"
+        texts = [p for p in os.listdir(folder) if p.startswith("part-")]
+        lines = [line for p in texts for line in open(f"{folder}/{p}", encoding="utf-8")]
         assert len(lines) == expected
         for line in lines:
             assert json.loads(line)["type"] == "Feature"

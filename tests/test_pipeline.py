@@ -48,6 +48,14 @@ def test_restart_finishes_missing_reports_without_doubling(spark, data_dir):
         assert {n: commit.current(spark, root, n) for n in REPORTS[:done]} == before
 
 
+def test_other_inputs_replace_the_reports_of_a_root(spark, data_dir):
+    folder, root = f"{data_dir}/sf0.001", run_folder(spark, "other-inputs")
+    c = _comparison(spark, folder)
+    assert pipeline.compare(c, root, ("deleted_roads",)).count() > 0
+    same = Comparison(c.old, dataclasses.replace(c.old, name=NEW))
+    assert pipeline.compare(same, root, ("deleted_roads",)).count() == 0
+
+
 def test_comparing_a_snapshot_with_itself_gives_nothing(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     old = read_snapshot(spark, folder, OLD)
