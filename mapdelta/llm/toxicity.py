@@ -9,18 +9,21 @@ log-likelihood, divided by the passage's length, exceeds the ordinary one most.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mapdelta.llm.spans import SPAN_BYTES, text_bytes
+from mapdelta.llm.tables import Marks, stored
 
 #: bytes whose likelihoods are added up and divided by their number
 PASSAGE = 20
-#: bits of the hashed table that holds the log-ratios
-BITS = 21
+#: bits of the hashed tables that hold the log-ratios, at least
+LEAST_BITS = 21
+#: odd factor that spreads grams over the slots; its product with any gram fits 63 bits
+SPREAD = 1640531527
 DISCOUNT = 0.75
+CLASSES = ("ordinary", "toxic")
 
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[0x41:0x5B] += 0x20
@@ -29,26 +32,27 @@ _FOLD[0x41:0x5B] += 0x20
 def score_toxicity(docs: DataFrame, labelled: DataFrame, most: int = 3000) -> DataFrame:
     """Adds ``score`` (0 to 1) to every row of ``docs (doc_id, text)``; a column of that name is replaced.
 
-    Learns from the texts of ``docs`` that ``labelled (doc_id, toxic)`` names,
-    up to ``most`` of each class.  A model of each half scores the other, which
-    fits scores to labels.  Without labels of both classes all scores are 0.
-    Null and empty texts are scored like a text without any toxic passage.
+    Both models learn from all texts of ``docs`` that ``labelled (doc_id,
+    toxic)`` names.  A model of each half then scores up to ``most`` texts of
+    each class from the other half, which fits scores to labels.  Without labels
+    of both classes all scores are 0.  Null and empty texts are scored like a
+    text without any toxic passage.
     """
     return _scored(docs.drop("score"), labelled, most).withColumnRenamed("__score", "score")
 
 
 def _scored(docs: DataFrame, labelled: DataFrame, most: int = 3000) -> DataFrame:
-    taught = docs.select("doc_id", "text").join(F.broadcast(_sample(labelled, most)), "doc_id").select("half", "toxic", "text")
-    counts = (
-        taught.mapInArrow(_count, "half int, toxic int, gram long, n long")
-        .groupBy("half", "toxic", "gram").agg(F.sum("n").alias("n")).toPandas()
-    )
-    model, slope = _model(counts), None
-    halves = [_model(counts[counts["half"] != half]) for half in (0, 1)]
+    ids = labelled.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id IS NOT NULL AND toxic IN (0, 1)").distinct()
+    ids = ids.withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)).cast("int"))
+    texts = docs.select("doc_id", "text")
+    grams = stored(_gram_counts(texts, ids), "toxicity-grams")
+    model, slope = _model(grams, (0, 1)), None
     if model is not None:
         slope = (4.0, -2.0)  # with a single labelled text there is nothing to fit to
+        halves = [_model(grams, (1 - half,)) for half in (0, 1)]
         if None not in halves:
-            fits = taught.mapInArrow(_held_out(halves), "toxic int, ratio double").toPandas()
+            sample = texts.join(F.broadcast(_sample(ids, most)), "doc_id").select("half", "toxic", "text")
+            fits = sample.mapInArrow(_held_out(halves), "toxic int, ratio double").toPandas()
             slope = logistic(fits["ratio"].to_numpy(), fits["toxic"].to_numpy())
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return docs.mapInArrow(_score(model, slope), f"{schema}, __score double")
@@ -59,18 +63,84 @@ def drop_toxic(docs: DataFrame, labelled: DataFrame, threshold: float = 0.7) ->
     return _scored(docs, labelled).where(F.col("__score") < threshold).select(docs.columns)
 
 
-def _sample(labelled: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` labelled ids of each class, chosen by hash and dealt into two halves."""
-    ids = labelled.select("doc_id", F.col("toxic").cast("int")).where("doc_id IS NOT NULL").distinct()
+def _sample(ids: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` labelled ids of each class, chosen by hash."""
     chosen = [ids.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id")).limit(most) for k in (0, 1)]
-    return chosen[0].union(chosen[1]).withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)).cast("int"))
+    return chosen[0].union(chosen[1])
+
+
+def _gram_counts(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """How often each gram occurs in the labelled texts, by class and half."""
+    marks = Marks(ids.select(F.xxhash64("doc_id").alias("key")), "key")
+    keyed = texts.select(F.xxhash64("doc_id").alias("key"), "doc_id", "text")
+    # most texts without a label are left out before the exchange
+    maybe = keyed.mapInArrow(_marked(marks), keyed.schema)
+    # labels grow with the texts, so they are never broadcast
+    taught = maybe.join(ids.hint("shuffle_hash"), "doc_id").select("half", "toxic", "text")
+    counts = taught.mapInArrow(_count, "half int, toxic int, gram long, n long")
+    sums = [
+        F.sum(F.when((F.col("toxic") == k) & (F.col("half") == half), F.col("n")).otherwise(0)).alias(f"{name}{half}")
+        for k, name in enumerate(CLASSES) for half in (0, 1)
+    ]
+    return counts.groupBy("gram").agg(*sums)
+
+
+def _marked(marks: Marks):
+    def run(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(marks.maybe(batch.column("key").to_numpy())))
+
+    return run
+
 
+def _model(grams: DataFrame, halves: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray] | None:
+    """Log-ratios by hashed gram (nan where unseen) and by its first three bytes; None if a class is missing.
 
-def _model(counts: pd.DataFrame) -> tuple[np.ndarray, np.ndarray] | None:
-    if counts["toxic"].nunique() < 2:
+    The tables have at least four slots for each gram.  Where two still share
+    one, the more frequent decides.
+    """
+    grams = grams.select("gram", *(sum(F.col(f"{name}{half}") for half in halves).alias(name) for name in CLASSES)).where("ordinary + toxic > 0")
+    size = grams.agg(F.count("*").alias("n"), *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in CLASSES)).first()
+    if not size["ordinary"] or not size["toxic"]:
         return None
-    counts = counts.groupby(["toxic", "gram"], as_index=False)["n"].sum()
-    return log_ratios(*(counts[counts["toxic"] == k][["gram", "n"]].to_numpy().T for k in (0, 1)))
+    bits = min(max(LEAST_BITS, (4 * size["n"] - 1).bit_length()), 32)
+    by_gram, by_context = np.full(1 << bits, np.nan, np.float32), np.zeros(1 << bits, np.float32)
+    columns = [
+        (F.lit(True), _slot_column("gram", bits), F.col("ordinary") + F.col("toxic"), F.col("ratio")),
+        (F.lit(False), _slot_column("context", bits), F.col("seen"), F.col("context_ratio")),
+    ]
+    rows = [F.struct(*(c.alias(name) for c, name in zip(row, ("whole", "slot", "n", "ratio"), strict=True))) for row in columns]
+    ratios = log_ratios(grams).select(F.inline(F.array(*rows)))
+    found = ratios.groupBy("whole", "slot").agg(F.max(F.struct("n", "ratio"))["ratio"].cast("float").alias("ratio")).toArrow()
+    whole, slot, ratio = (found.column(name).to_numpy() for name in ("whole", "slot", "ratio"))
+    by_gram[slot[whole]], by_context[slot[~whole]] = ratio[whole], ratio[~whole]
+    return by_gram, by_context
+
+
+def log_ratios(grams: DataFrame) -> DataFrame:
+    """Adds the log-ratios of the two models to ``grams (gram, ordinary, toxic)``.
+
+    ``ratio`` is that of the gram; ``context_ratio`` is that of any unseen gram
+    after the same three bytes, ``context``, which occur ``seen`` times.
+    """
+    context, shorter = F.shiftright("gram", 8), F.col("gram").bitwiseAND(0xFFFFFF)
+    # the two middle bytes are part of every group below, so one exchange serves all
+    grams = grams.withColumns({"context": context, "shorter": shorter, "middle": F.shiftright(shorter, 8)}).repartition("middle")
+    after, before, around = (Window.partitionBy(*by) for by in (("middle", "context"), ("middle", "shorter"), ("middle",)))
+    # shared back-off: in how many contexts the last bytes occur
+    grams = grams.withColumn("shared", F.count("*").over(before) / F.count("*").over(around))
+    for name in CLASSES:
+        seen, kinds = F.sum(name).over(after), F.sum((F.col(name) > 0).cast("int")).over(after)
+        grams = grams.withColumns({f"{name}_seen": seen, f"{name}_kinds": kinds})
+    chances, weights = [], []
+    for name in CLASSES:
+        seen = F.greatest(F.col(f"{name}_seen"), F.lit(1))
+        weights.append(F.when(F.col(f"{name}_seen") > 0, DISCOUNT * F.col(f"{name}_kinds") / seen).otherwise(1.0))
+        chances.append(F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) / seen + weights[-1] * F.col("shared"))
+    return grams.select(
+        "gram", *CLASSES, "context", (F.col("ordinary_seen") + F.col("toxic_seen")).alias("seen"),
+        F.log(chances[1] / chances[0]).alias("ratio"), F.log(weights[1] / weights[0]).alias("context_ratio"),
+    )
 
 
 def _grams(text: np.ndarray) -> np.ndarray:
@@ -79,8 +149,14 @@ def _grams(text: np.ndarray) -> np.ndarray:
     return b[:-3] << 24 | b[1:-2] << 16 | b[2:-1] << 8 | b[3:]
 
 
-def _slot(grams: np.ndarray) -> np.ndarray:
-    return (grams.astype(np.uint32) * np.uint32(2654435769)) >> np.uint32(32 - BITS)
+def _slot(grams: np.ndarray, table: np.ndarray) -> np.ndarray:
+    bits = len(table).bit_length() - 1
+    return (grams.astype(np.uint32) * np.uint32(SPREAD)) >> np.uint32(32 - bits)
+
+
+def _slot_column(gram: str, bits: int) -> Column:
+    """The same as ``_slot``, for a column."""
+    return F.shiftright((F.col(gram) * F.lit(SPREAD).cast("long")).bitwiseAND(0xFFFFFFFF), 32 - bits)
 
 
 def _count(batches):
@@ -95,37 +171,14 @@ def _count(batches):
             yield pa.RecordBatch.from_pydict({"half": half, "toxic": toxic, "gram": grams.astype(np.int64), "n": n})
 
 
-def log_ratios(ordinary: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log-ratios of the two models: by four bytes where seen (else nan), and by the first three."""
-    grams = np.union1d(ordinary[0], toxic[0])
-    context, shorter = grams >> 8, grams & 0xFFFFFF
-    # shared back-off: in how many contexts the last bytes occur
-    _, at, kinds = np.unique(shorter, return_inverse=True, return_counts=True)
-    _, of, total = np.unique(shorter >> 8, return_inverse=True, return_counts=True)
-    shared = kinds[at] / total[of]
-    contexts, place = np.unique(context, return_inverse=True)
-    chances, weights = [], []
-    for own, n in (ordinary, toxic):
-        count = np.zeros(len(grams))
-        count[np.searchsorted(grams, own)] = n
-        seen = np.bincount(place, count)
-        weight = np.where(seen > 0, DISCOUNT * np.bincount(place, count > 0) / np.maximum(seen, 1), 1)
-        chances.append(np.maximum(count - DISCOUNT, 0) / np.maximum(seen, 1)[place] + weight[place] * shared)
-        weights.append(weight)
-    by_gram, by_context = np.full(1 << BITS, np.nan, np.float32), np.zeros(1 << BITS, np.float32)
-    by_gram[_slot(grams)] = np.log(chances[1] / chances[0])
-    by_context[_slot(contexts)] = np.log(weights[1] / weights[0])
-    return by_gram, by_context
-
-
 def highest_ratio(text: np.ndarray, model: tuple[np.ndarray, np.ndarray]) -> float:
     """The highest mean log-ratio of any passage of a text."""
     best = 0.0
     for at in range(0, len(text), SPAN_BYTES):
         grams = _grams(text[max(0, at - PASSAGE) : at + SPAN_BYTES])
-        ratios = model[0][_slot(grams)]
+        ratios = model[0][_slot(grams, model[0])]
         new = np.flatnonzero(np.isnan(ratios))
-        ratios[new] = model[1][_slot(grams[new] >> np.uint32(8))]
+        ratios[new] = model[1][_slot(grams[new] >> np.uint32(8), model[1])]
         sums = np.concatenate([[0], np.cumsum(ratios, dtype=np.float64)])
         width = min(PASSAGE, len(ratios))
         best = max(best, float((sums[width:] - sums[:-width]).max()) / max(width, PASSAGE // 2))

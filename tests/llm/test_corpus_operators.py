@@ -240,6 +240,17 @@ def test_toxicity_on_held_out_texts(spark):
     assert {r.score for r in score_toxicity(docs, labels.where("toxic = 0")).collect()} == {0.0}
 
 
+def test_toxicity_learns_from_all_labelled_texts(spark):
+    rng = random.Random(6)
+    plain = ["the", "river", "runs", "under", "old", "bridge", "and", "children", "play", "there"]
+    rude = ["rivder", "undge", "briren", "chilay", "plaver", "theuns"]  # made-up insults
+    rows = [(i, " ".join(rng.choices(plain, k=40) + [rude[i // 2 % 6]] * 4 * (i % 2))) for i in range(240)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int")
+    # the curve is fitted to two texts of each class, which hold two insults at most
+    scores = {r.doc_id: r.score for r in score_toxicity(spark.createDataFrame(rows, SCHEMA), labels, most=2).collect()}
+    assert [i for i in range(200, 240) if (scores[i] >= 0.7) != bool(i % 2)] == []
+
+
 def test_languages_on_held_out_texts(spark):
     rng = random.Random(5)
     words = {"en": "the of and with that from this", "de": "der und nicht über eine schön auch", "fr": "les être avec dans où très cette"}
