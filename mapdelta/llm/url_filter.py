@@ -37,10 +37,12 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], labelled: DataFra
 
 
 def decided_urls(pages: DataFrame, rules: list[tuple[str, str]], most: int = 2000) -> DataFrame:
-    """A small labelled table: up to ``most`` of the URLs that rules decide, chosen by hash."""
+    """A small labelled table: for each verdict up to ``most`` distinct URLs that rules decide, chosen by hash."""
     known = F.create_map(*(F.lit(x) for verdict, rule in rules for x in (rule, verdict)))
     decided = pages.select("url").withColumns(url_parts()).withColumn("rule", fitting_rule(rules)).where("rule IS NOT NULL")
-    return decided.select("url", known[F.col("rule")].alias("verdict")).orderBy(F.xxhash64("url")).limit(most)
+    decided = decided.select("url", known[F.col("rule")].alias("verdict")).distinct()
+    allowed, blocked = (decided.where(F.col("verdict") == v).orderBy(F.xxhash64("url")).limit(most) for v in ("allow", "block"))
+    return allowed.union(blocked)
 
 
 def url_parts() -> dict[str, Column]:

@@ -21,7 +21,7 @@ from mapdelta.llm.secrets import find_secrets, span_text
 from mapdelta.llm.sharding import matrix_row, shuffle_into_shards
 from mapdelta.llm.token_ids import WordIds
 from mapdelta.llm.toxicity import drop_toxic, score_toxicity
-from mapdelta.llm.url_filter import RULES, judge_urls
+from mapdelta.llm.url_filter import RULES, decided_urls, judge_urls
 
 SPACE = " \t\n\x0b\x0c\r"
 SCHEMA = "doc_id long, text string"
@@ -276,6 +276,12 @@ def test_url_rules_and_classifier(spark):
     assert [f[3] for f in found[8:]] == ["block", "allow"]
 
 
+def test_repeated_urls_leave_room_for_others(spark):
+    urls = [f"http://a.net/{i}" for i in range(9)] * 50 + [f"http://b.org/fr/{i}" for i in range(9)]
+    found = [tuple(r) for r in decided_urls(spark.createDataFrame([(u,) for u in urls], "url string"), RULES, most=9).collect()]
+    assert sorted(found) == sorted({(u, "block" if ".net" in u else "allow") for u in urls})
+
+
 def test_empty_tables(spark, tokenizer):
     docs = spark.createDataFrame([], SCHEMA + ", lang string")
     labels, items = spark.createDataFrame([], "doc_id long, toxic int"), spark.createDataFrame([], "item_id long, text string")
