@@ -27,9 +27,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> D
     as lower case.  An item of fewer words matches as a whole; one without any
     never does.  Returns, for every row of ``docs (doc_id, text)``: ``doc_id,
     n_words, n_hit`` and the sorted ``item_ids`` (as strings).  Null and empty
-    texts have no words.  Repeated rows each get their result.
+    texts have no words.  Repeated rows each get their result.  Passages of items
+    without an item_id count as hits, but add nothing to ``item_ids``.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), "text").where("item_id is not null")
+    items = benchmark.select(F.col("item_id").cast("string"), "text")
     items = stored(items.mapInArrow(_item_prints(window), "key long, item_id string, size int, item_around binary"), "item-prints")
     short = [row["size"] for row in items.select("size").distinct().collect() if row["size"] < window]
     marks = Marks(items, "key")

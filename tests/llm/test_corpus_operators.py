@@ -139,6 +139,12 @@ def test_benchmark_passages(spark, docs, rows):
     assert hits and {r.doc_id for r in drop_contaminated(docs, benchmark).collect()} == set(texts) - hits
 
 
+def test_passages_of_items_without_an_id(spark):
+    docs = spark.createDataFrame([(1, "so one two three four"), (2, "five")], SCHEMA)
+    items = spark.createDataFrame([(None, "one two three")], "item_id long, text string")
+    assert {(r.doc_id, r.n_hit, *r.item_ids) for r in benchmark_hits(docs, items).collect()} == {(1, 3), (2, 0)}
+
+
 def test_exact_duplicates(spark):
     rows = [(1, "a b"), (2, "a  b"), (3, "ab\n "), (4, "é"), (5, None), (6, ""), (7, "\t"), (8, "A b"), (8, "A b"), (None, "é")]
     found = exact_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
