@@ -3,8 +3,8 @@
 The tests are a chi-squared test for even use of the alphabet, a runs test and
 a test of serial correlation, each for the encoding that the string's
 characters suggest.  Ordinary words use letters unevenly, and the longer a
-string, the surer this shows; the share of ordinary strings among those
-reported is held under a limit within each range of lengths.
+string, the surer this shows; the share of ordinary strings among the distinct
+ones reported is held under a limit within each range of lengths.
 """
 
 from __future__ import annotations
@@ -41,8 +41,8 @@ def find_secrets(docs: DataFrame, false_share: float = 0.01) -> DataFrame:
     Returns ``doc_id`` and ``spans``, an array of ``start, kind_no, kind, end``
     in that order, in characters, ``end`` exclusive.  Spans of one kind never
     overlap, those of two kinds may.  ``random`` spans passed the tests of
-    randomness; ``false_share`` limits the ordinary strings among them.  A null
-    or empty text has no spans; repeated rows each get theirs.
+    randomness; ``false_share`` limits the ordinary ones among their distinct
+    strings.  A null or empty text has no spans; repeated rows each get theirs.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     found = rows.select("*", *(F.regexp_extract_all("text", F.lit(p), F.lit(0)).alias(k) for k, (p, _, _) in PATTERNS.items()))
@@ -91,17 +91,19 @@ def _matches(kind: str) -> Column:
 
 def _random(spans: DataFrame, false_share: float) -> DataFrame:
     """The spans whose strings look drawn at random from their encoding."""
-    tested = spans.join(randomness(spans.select("match").distinct()), "match").where("runs_z < 3.3 AND serial_z < 3.3")
+    tested = randomness(spans.select("match").distinct()).where("runs_z < 3.3 AND serial_z < 3.3")
     step = F.least(F.floor(-F.log10(F.greatest("p_text", F.lit(1e-30))) * STEPS), F.lit(30 * STEPS)).cast("int")
     lengths = F.floor(F.log2(F.length("match"))).cast("int")
-    tested = tested.withColumns({"lengths": lengths, "step": step})
+    # each string is tested and counted once, however often it occurs
+    tested = stored(tested.select("match", lengths.alias("lengths"), step.alias("step")), "tested-strings")
     # at most 600 steps for each power of two of the length
     counts = tested.groupBy("lengths", "step").agg(F.count("*").alias("n"))
     most_first = Window.partitionBy("lengths").orderBy(F.desc("step"))
     ranked = counts.withColumn("as_sure", F.sum("n").over(most_first)).withColumn("tests", F.sum("n").over(Window.partitionBy("lengths")))
     false_ones = F.col("tests") * F.pow(F.lit(10.0), -F.col("step") / STEPS)
     limits = ranked.where(false_ones <= false_share * F.col("as_sure")).groupBy("lengths").agg(F.min("step").alias("limit"))
-    return tested.join(limits, "lengths").where("step >= limit")
+    accepted = tested.join(F.broadcast(limits), "lengths").where("step >= limit").select("match")
+    return spans.join(accepted, "match")
 
 
 def randomness(strings: DataFrame) -> DataFrame:

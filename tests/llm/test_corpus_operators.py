@@ -17,7 +17,7 @@ from mapdelta.llm.language_id import identify_languages
 from mapdelta.llm.line_dedup import drop_repeated_lines
 from mapdelta.llm.ngram_join import block_keys, keep_first, similar_groups, size_classes, spanning_links
 from mapdelta.llm.packing import pack, place
-from mapdelta.llm.secrets import find_secrets, span_text
+from mapdelta.llm.secrets import _random, find_secrets, span_text
 from mapdelta.llm.sharding import matrix_row, shuffle_into_shards
 from mapdelta.llm.token_ids import WordIds
 from mapdelta.llm.toxicity import drop_toxic, score_toxicity
@@ -170,6 +170,15 @@ def test_secret_spans(spark):
     assert f"random:29:{29 + len(key)}" in found[2] and "random:66" not in found[2]
 
 
+def test_repeated_strings_do_not_hide_secrets(spark):
+    rng = random.Random(7)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = [("".join(rng.choices(letters, k=28)),) for _ in range(20)]  # made-up credentials
+    copies = spark.range(50_000).select(F.lit("summer-garden-party-photos").alias("match"))
+    found = _random(spark.createDataFrame(keys, "match string").union(copies), 0.01).where("match NOT LIKE 'summer%'")
+    assert found.count() > 15
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
