@@ -16,14 +16,18 @@ from mapdelta.llm import (
     exact_dedup,
     language_id,
     line_dedup,
+    manifest,
     ngram_join,
     packing,
     secrets,
     sharding,
+    token_alignment,
     toxicity,
     url_filter,
+    web_archive,
 )
 from mapdelta.llm.tables import documents, table
+from mapdelta.session import run_folder
 
 
 def held_out() -> Column:
@@ -109,5 +113,47 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, and how common those pairs of ids are."""
+    files = (tokenizer_file(name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = token_alignment.align_tokens(documents(spark, folder), *files)
+    scores = token_alignment.score_links(aligned, token_alignment.link_counts(aligned))
+    digest = F.when(F.size("groups") > 0, text_digest(token_alignment.group_text(F.col("groups")))).otherwise("")
+    rows = aligned.select("row", "doc_id", "n_a", "n_b", F.size("groups").cast("long").alias("n_groups"), digest.alias("groups_sha256"))
+    sums = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("n_links", "n_best", "count_sum")]
+    return rows.join(scores, "row", "left").select("doc_id", "n_a", "n_b", "n_groups", *sums, "groups_sha256")
+
+
+def proven_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The hash tree over all documents, and whether a copy that lost line breaks in half of them still fits it."""
+    lost = F.crc32(F.encode(F.col("doc_id").cast("string"), "utf-8")) % 2 == 0
+    copied = F.when(lost, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    before = ("doc_id", "source", "lang", "n_chars")
+    leaves = documents(spark, folder).select(
+        "doc_id", F.col("source").alias("grp"), F.col("doc_id").alias("key"),
+        manifest.row_hash(*before, "text").alias("leaf"), manifest.row_hash(*before, copied).alias("copied_leaf"),
+    )
+    found = manifest.with_proofs(leaves).withColumn("folded_root", manifest.folded(F.col("copied_leaf"), F.col("proof")))
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", text_digest(manifest.proof_text(F.col("proof"))).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages to an archive that keeps equal payloads once, and describes the records read back."""
+    archive = run_folder(spark, "web-archive")
+    web_archive.write_archive(table(spark, folder, "pages"), archive)
+    return web_archive.read_archive(spark, archive).select(
+        web_archive.page_of("WARC-Record-ID").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
+        web_archive.base32(F.sha1("payload")).alias("payload_digest"), web_archive.header_value("WARC-Type").alias("record_type"),
+        web_archive.page_of("WARC-Refers-To").alias("refers_to"),
+    )
+
+
 def default_tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return tokenizer_file("word_bpe_49k.json")
+
+
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
