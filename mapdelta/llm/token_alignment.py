@@ -18,70 +18,70 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mapdelta.llm.spans import slices
+from mapdelta.llm.spans import SPAN_BYTES, slices
 from mapdelta.llm.tables import stored
+from mapdelta.session import run_folder
 
 #: how a byte-level vocabulary splits texts before it merges bytes
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: token ends that one piece of the merge path covers
 PIECE = 1 << 16
-#: id pairs of a text that are handled together
-PAIRS = 1 << 22
+#: linked ids of a few texts, or a part of one, that are handled together
+PAIRS = 1 << 19
 #: id pairs whose counts are sent to every task, at most
-FREQUENT = 1_000_000
+FREQUENT = 250_000
 
 GROUPS = "array<struct<a: array<int>, b: array<int>>>"
+LINKS = "array<struct<a: int, b: int, n: long>>"
 
 
 def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str) -> DataFrame:
-    """The groups of every row of ``docs (doc_id, text)``: ``row, doc_id, n_a, n_b, groups``.
+    """The groups of every row of ``docs (doc_id, text)``: ``row, doc_id, n_a, n_b, groups, links``.
 
     ``byte_tokenizer`` is the JSON file of a byte-level vocabulary (A), which
     gets the text after a space; ``piece_tokenizer`` is a SentencePiece model
     (B), which adds that space itself.  Special tokens in a text are ordinary
     text.  A text that is null, empty, or not written byte for byte by both has
-    no tokens and no groups.  ``row`` tells rows apart, also those that repeat.
+    no tokens and no groups.  ``links`` has each pair of ids that share a group
+    once, with the number ``n`` of their occurrences that do.  ``row`` tells
+    rows apart, also those that repeat.
+
+    A text with very many links has further rows with more of them, where
+    ``groups`` is null.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-    schema = f"row long, doc_id long, n_a long, n_b long, groups {GROUPS}"
-    return stored(rows.mapInArrow(_align(byte_tokenizer, piece_tokenizer), schema), "aligned-tokens")
+    schema = f"row long, doc_id long, n_a long, n_b long, groups {GROUPS}, links {LINKS}"
+    folder = run_folder(docs.sparkSession, "aligned-tokens")
+    rows.mapInArrow(_align(byte_tokenizer, piece_tokenizer), schema).write.option("compression", "zstd").parquet(folder)
+    return docs.sparkSession.read.schema(schema).parquet(folder)
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
-    """``(a, b, n_docs, best)``: in how many rows two ids share a group, and whether no other id does so with ``a`` in more."""
-    pairs = aligned.select("row", "groups").mapInArrow(_count_pairs, "a int, b int, n_docs long")
-    counts = pairs.groupBy("a", "b").agg(F.sum("n_docs").alias("n_docs"))
+    """``(a, b, n_docs, best)``: in how many texts two ids share a group, and whether no other id does so with ``a`` in more."""
+    counts = aligned.select(F.inline("links")).groupBy("a", "b").agg(F.count("*").alias("n_docs"))
     # an id has at most as many partners as the other vocabulary has ids
     best = F.col("n_docs") == F.max("n_docs").over(Window.partitionBy("a"))
     return stored(counts.withColumn("best", best), "token-links")
 
 
 def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """``(row, n_links, n_best, count_sum)`` for every row that has groups.
+    """``(row, n_links, n_best, count_sum)`` for every row that has links.
 
     ``n_links`` counts all pairs of token occurrences that share a group,
     ``n_best`` those that ``counts`` marks as best, and ``count_sum`` adds up
-    their ``n_docs``.  The most frequent pairs, at most ``FREQUENT``, are
-    looked up inside each task; only rarer ones are exchanged, so no pair
-    brings together more than a small share of all rows.
+    their ``n_docs``.  Links of the most frequent pairs are looked up in place;
+    only rarer ones are exchanged, so no pair brings many rows to one task.
     """
     total = counts.agg(F.sum("n_docs")).first()[0] or 0
-    # no more than FREQUENT pairs can reach this count
-    often = total // FREQUENT + 1
-    known = counts.where(F.col("n_docs") >= often).toArrow()
-    key = _key(*(known.column(name).to_numpy() for name in ("a", "b")))
-    order = np.argsort(key)
-    known = key[order], known.column("n_docs").to_numpy()[order], known.column("best").to_numpy(zero_copy_only=False)[order]
-    schema = "row long, a int, b int, n_links long, n_best long, count_sum long"
-    found = aligned.select("row", "groups").mapInArrow(_look_up(known), schema)
-    found = stored(found.withColumn("rare", F.col("a").isNotNull()), "scored-links", "rare")
-    rare = found.where("rare").select("row", "a", "b", "n_links").join(counts.where(F.col("n_docs") < often), ["a", "b"])
-    rare = rare.select(
-        "row", "n_links", F.when(F.col("best"), F.col("n_links")).otherwise(0).alias("n_best"),
-        (F.col("n_links") * F.col("n_docs")).alias("count_sum"),
+    often = total // FREQUENT + 1  # at most FREQUENT pairs can reach this count
+    links = aligned.select("row", F.inline("links"))
+    links = links.join(F.broadcast(counts.where(F.col("n_docs") >= often)), ["a", "b"], "left")
+    rare = links.where("n_docs IS NULL").drop("n_docs", "best").join(counts.where(F.col("n_docs") < often), ["a", "b"])
+    found = links.where("n_docs IS NOT NULL").unionByName(rare)
+    return found.groupBy("row").agg(
+        F.sum("n").alias("n_links"), F.sum(F.when(F.col("best"), F.col("n")).otherwise(0)).alias("n_best"),
+        F.sum(F.col("n") * F.col("n_docs")).alias("count_sum"),
     )
-    sums = [F.sum(name).alias(name) for name in ("n_links", "n_best", "count_sum")]
-    return found.where("NOT rare").select(rare.columns).union(rare).groupBy("row").agg(*sums)
 
 
 def group_text(groups: Column) -> Column:
@@ -170,7 +170,7 @@ def common_ends(a: np.ndarray, b: np.ndarray, piece: int = PIECE) -> np.ndarray:
 def _align(byte_tokenizer: str, piece_tokenizer: str):
     def run(batches):
         tokenizers = Tokenizers(byte_tokenizer, piece_tokenizer)
-        for batch in slices(batches):
+        for batch in slices(batches, SPAN_BYTES):
             ids = [tokenizers.encode(text.as_py()) for text in batch.column("text")]
             a, b = (np.concatenate(side) for side in zip(*ids, strict=True))
             n_a, n_b = (np.array([len(x) for x in side], np.int64) for side in zip(*ids, strict=True))
@@ -180,9 +180,10 @@ def _align(byte_tokenizer: str, piece_tokenizer: str):
             sides = [pa.ListArray.from_arrays(at, pa.array(x)) for at, x in zip(bounds, (a, b), strict=True)]
             first = np.searchsorted(bounds[0][:-1], np.append(0, n_a.cumsum())).astype(np.int32)
             groups = pa.ListArray.from_arrays(first, pa.StructArray.from_arrays(sides, ["a", "b"]))
-            yield pa.RecordBatch.from_pydict({
-                "row": batch.column("row"), "doc_id": batch.column("doc_id"), "n_a": pa.array(n_a), "n_b": pa.array(n_b), "groups": groups,
-            })
+            columns = {"row": batch.column("row"), "doc_id": batch.column("doc_id"), "n_a": pa.array(n_a), "n_b": pa.array(n_b)}
+            for part, links in enumerate(text_links(groups)):
+                own = groups if part == 0 else pa.nulls(len(batch), groups.type)
+                yield pa.RecordBatch.from_pydict(columns | {"groups": own, "links": links})
 
     return run
 
@@ -198,73 +199,24 @@ def _occurrences(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return keys >> 32, keys & 0xFFFFFFFF, n
 
 
-def text_pairs(groups: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Ids that share a group of one text: text, id of A, id of B, and how many of their occurrences do.
-
-    A text has each pair once over all parts that this gives.
-    """
+def text_links(groups: pa.ListArray) -> Iterator[pa.ListArray]:
+    """For each text the pairs of ids that share a group, in parts of bounded size; a pair is in one part only."""
     text = np.repeat(np.arange(len(groups)), groups.value_lengths().to_numpy(zero_copy_only=False))
     both = groups.flatten()
     (group_a, a, n_a), (group_b, b, n_b) = (_occurrences(both.field(k)) for k in (0, 1))
     first = np.searchsorted(group_b, np.arange(len(text) + 1))
     partners = first[group_a + 1] - first[group_a]
     parts = int(partners.sum()) // PAIRS + 1
-    for part in range(parts):  # a pair belongs to one part, by its first id
-        own = np.flatnonzero(a % parts == part) if parts > 1 else slice(None)
-        g, x, n, size = group_a[own], a[own], n_a[own], partners[own]
+    for part in range(parts):  # by the pair's first id
+        own = np.flatnonzero(a % parts == part)
+        g, size = group_a[own], partners[own]
         at = np.repeat(first[g] - (size.cumsum() - size), size) + np.arange(size.sum())
-        links = np.repeat(n, size) * n_b[at]
-        texts, pair = np.repeat(text[g], size), _key(np.repeat(x, size), b[at])
+        texts, pair = np.repeat(text[g], size), _key(np.repeat(a[own], size), b[at])
         order = np.lexsort((pair, texts))
+        n = (np.repeat(n_a[own], size) * n_b[at])[order]
         texts, pair = texts[order], pair[order]
         new = np.flatnonzero(np.append(True, (texts[1:] != texts[:-1]) | (pair[1:] != pair[:-1]))[: len(pair)])
-        if len(new):
-            yield texts[new], pair[new] >> 32, pair[new] & 0xFFFFFFFF, np.add.reduceat(links[order], new)
-
-
-def _group_batches(batches):
-    """Batches of few enough groups that their pairs fit in memory, or single texts."""
-    for batch in batches:
-        groups = batch.column("groups")
-        ends = np.append(0, groups.value_lengths().to_numpy(zero_copy_only=False).cumsum())
-        at = 0
-        while at < len(batch):
-            to = max(at + 1, int(np.searchsorted(ends, ends[at] + PAIRS // 4, "right")) - 1)
-            yield batch.slice(at, to - at)
-            at = to
-
-
-def _count_pairs(batches):
-    for batch in _group_batches(batches):
-        for _, a, b, _ in text_pairs(batch.column("groups")):
-            pairs, n = np.unique(_key(a, b), return_counts=True)
-            ids = ((pairs >> 32).astype(np.int32), (pairs & 0xFFFFFFFF).astype(np.int32))
-            yield pa.RecordBatch.from_pydict({"a": pa.array(ids[0]), "b": pa.array(ids[1]), "n_docs": pa.array(n)})
-
-
-def _look_up(known: tuple[np.ndarray, np.ndarray, np.ndarray]):
-    keys, n_docs, best = known
-
-    def run(batches):
-        for batch in _group_batches(batches):
-            rows = batch.column("row").to_numpy()
-            for text, a, b, links in text_pairs(batch.column("groups")):
-                pair = _key(a, b)
-                at = np.minimum(np.searchsorted(keys, pair), max(len(keys) - 1, 0))
-                often = keys[at] == pair if len(keys) else np.zeros(len(pair), bool)
-                texts, which = np.unique(text[often], return_inverse=True)
-                n, hit = links[often], at[often]
-                sums = np.zeros((3, len(texts)), np.int64)
-                for total, values in zip(sums, (n, n * best[hit], n * n_docs[hit]), strict=True):
-                    np.add.at(total, which, values)
-                none, rare = pa.nulls(len(texts), pa.int32()), ~often
-                yield _scores(rows[texts], none, none, *sums)
-                zero = np.zeros(rare.sum(), np.int64)
-                yield _scores(rows[text[rare]], pa.array(a[rare].astype(np.int32)), pa.array(b[rare].astype(np.int32)), links[rare], zero, zero)
-
-    return run
-
-
-def _scores(row, a, b, n_links, n_best, count_sum) -> pa.RecordBatch:
-    names = ["row", "a", "b", "n_links", "n_best", "count_sum"]
-    return pa.RecordBatch.from_arrays([pa.array(row), a, b, pa.array(n_links), pa.array(n_best), pa.array(count_sum)], names)
+        sums = np.add.reduceat(n, new) if len(new) else n
+        columns = [pa.array(x.astype(np.int32)) for x in (pair[new] >> 32, pair[new] & 0xFFFFFFFF)] + [pa.array(sums)]
+        bounds = np.searchsorted(texts[new], np.arange(len(groups) + 1)).astype(np.int32)
+        yield pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(columns, ["a", "b", "n"]))
