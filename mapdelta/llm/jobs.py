@@ -118,8 +118,8 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     files = (tokenizer_file(name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
     aligned = token_alignment.align_tokens(documents(spark, folder), *files)
     scores = token_alignment.score_links(aligned, token_alignment.link_counts(aligned))
-    digest = F.when(F.size("groups") > 0, text_digest(token_alignment.group_text(F.col("groups")))).otherwise("")
-    rows = aligned.where("groups IS NOT NULL").select("row", "doc_id", "n_a", "n_b", F.size("groups").cast("long").alias("n_groups"), digest.alias("groups_sha256"))
+    digest = F.when(F.col("n_groups") > 0, text_digest(F.col("groups"))).otherwise("")
+    rows = aligned.where("groups IS NOT NULL").select("row", "doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"))
     sums = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("n_links", "n_best", "count_sum")]
     return rows.join(scores, "row", "left").select("doc_id", "n_a", "n_b", "n_groups", *sums, "groups_sha256")
 

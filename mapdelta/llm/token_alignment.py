@@ -15,7 +15,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mapdelta.llm.spans import SPAN_BYTES, slices
@@ -31,18 +32,18 @@ PAIRS = 1 << 19
 #: id pairs whose counts are sent to every task, at most
 FREQUENT = 250_000
 
-GROUPS = "array<struct<a: array<int>, b: array<int>>>"
 LINKS = "array<struct<a: int, b: int, n: long>>"
 
 
 def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str) -> DataFrame:
-    """The groups of every row of ``docs (doc_id, text)``: ``row, doc_id, n_a, n_b, groups, links``.
+    """The groups of every row of ``docs (doc_id, text)``: ``row, doc_id, n_a, n_b, n_groups, groups, links``.
 
     ``byte_tokenizer`` is the JSON file of a byte-level vocabulary (A), which
     gets the text after a space; ``piece_tokenizer`` is a SentencePiece model
     (B), which adds that space itself.  Special tokens in a text are ordinary
     text.  A text that is null, empty, or not written byte for byte by both has
-    no tokens and no groups.  ``links`` has each pair of ids that share a group
+    no tokens and no groups.  ``groups`` writes their ids as ``a1,a2|b1;a3|b2,b3``.
+    ``links`` has each pair of ids that share a group
     once, with the number ``n`` of their occurrences that do.  ``row`` tells
     rows apart, also those that repeat.
 
@@ -50,7 +51,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str) ->
     ``groups`` is null.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-    schema = f"row long, doc_id long, n_a long, n_b long, groups {GROUPS}, links {LINKS}"
+    schema = f"row long, doc_id long, n_a long, n_b long, n_groups long, groups string, links {LINKS}"
     folder = run_folder(docs.sparkSession, "aligned-tokens")
     rows.mapInArrow(_align(byte_tokenizer, piece_tokenizer), schema).write.option("compression", "zstd").parquet(folder)
     return docs.sparkSession.read.schema(schema).parquet(folder)
@@ -84,11 +85,6 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def group_text(groups: Column) -> Column:
-    """Groups written as ``a1,a2|b1;a3|b2,b3``."""
-    return F.array_join(F.transform(groups, lambda g: F.concat_ws("|", *(F.array_join(g[k].cast("array<string>"), ",") for k in "ab"))), ";")
-
-
 class _Vocabulary:
     """The bytes of every id of a tokenizer."""
 
@@ -181,13 +177,22 @@ def _align(byte_tokenizer: str, piece_tokenizer: str):
             first = np.searchsorted(bounds[0][:-1], np.append(0, n_a.cumsum())).astype(np.int32)
             groups = pa.ListArray.from_arrays(first, pa.StructArray.from_arrays(sides, ["a", "b"]))
             columns = {"row": batch.column("row"), "doc_id": batch.column("doc_id"), "n_a": pa.array(n_a), "n_b": pa.array(n_b)}
+            columns["n_groups"], written = pa.array(np.diff(first).astype(np.int64)), _written(groups)
             for part, links in enumerate(text_links(groups)):
-                own = groups if part == 0 else pa.nulls(len(batch), groups.type)
+                own = written if part == 0 else pa.nulls(len(batch), written.type)
                 yield pa.RecordBatch.from_pydict(columns | {"groups": own, "links": links})
 
     return run
 
 
+def _written(groups: pa.ListArray) -> pa.Array:
+    """The groups of each text as ``a1,a2|b1;a3|b2,b3``."""
+    both = groups.flatten()
+    ids = (both.field(k) for k in (0, 1))
+    sides = [pc.binary_join(pa.ListArray.from_arrays(side.offsets, side.values.cast(pa.string())), ",") for side in ids]
+    return pc.binary_join(pa.ListArray.from_arrays(groups.offsets, pc.binary_join_element_wise(*sides, "|")), ";")
+
+
 def _key(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a.astype(np.int64) << 32 | b
 
