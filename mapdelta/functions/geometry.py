@@ -66,6 +66,44 @@ def segment_distance(ax, ay, bx, by, cx, cy, dx, dy) -> Column:
     return F.when(touch, F.lit(0.0)).otherwise(ends)
 
 
+def _between(start: Column, slope: Column, low: Column, high: Column) -> tuple[Column, Column]:
+    """Where ``start + slope * t`` lies between two values: first and last t (first > last: nowhere)."""
+    at_low, at_high = F.try_divide(low - start, slope), F.try_divide(high - start, slope)
+    inside = (start >= low) & (start <= high)
+    first = F.when(slope != 0, F.least(at_low, at_high)).when(inside, F.lit(0.0)).otherwise(F.lit(2.0))
+    last = F.when(slope != 0, F.greatest(at_low, at_high)).when(inside, F.lit(1.0)).otherwise(F.lit(-1.0))
+    return first, last
+
+
+def covered_span(ax, ay, bx, by, cx, cy, dx, dy, radius: float) -> Column:
+    """The part of segment ab within ``radius`` of segment cd: ``struct(low, high)`` as shares of ab, NULL if none.
+
+    The points within the radius form two discs at the ends of cd and a strip
+    between them.  Together they are convex, so what they cover of ab is one
+    stretch, from the first to the last point that any of them covers.
+    """
+    ux, uy, vx, vy = bx - ax, by - ay, dx - cx, dy - cy
+    length_sq, other_sq = ux * ux + uy * uy, vx * vx + vy * vy
+    spans = []
+    for px, py in ((cx, cy), (dx, dy)):
+        wx, wy = ax - px, ay - py
+        across = wx * uy - wy * ux
+        half = F.sqrt(F.greatest(length_sq * radius * radius - across * across, F.lit(0.0)))
+        hit = length_sq * radius * radius >= across * across
+        middle = -(wx * ux + wy * uy)
+        spans.append((hit, F.try_divide(middle - half, length_sq), F.try_divide(middle + half, length_sq)))
+    wx, wy = ax - cx, ay - cy
+    along = _between(wx * vx + wy * vy, ux * vx + uy * vy, F.lit(0.0), other_sq)
+    reach = F.sqrt(other_sq) * radius
+    aside = _between(wx * vy - wy * vx, ux * vy - uy * vx, -reach, reach)
+    spans.append((other_sq > 0, F.greatest(along[0], aside[0]), F.least(along[1], aside[1])))
+    # each stretch is cut to ab before they are joined; an empty one counts for neither end
+    cut = [(hit & (low <= high) & (low <= 1) & (high >= 0), F.greatest(low, F.lit(0.0)), F.least(high, F.lit(1.0))) for hit, low, high in spans]
+    low = F.least(*(F.when(hit, low) for hit, low, _ in cut))
+    high = F.greatest(*(F.when(hit, high) for hit, _, high in cut))
+    return F.when(low.isNotNull(), F.struct(low.alias("low"), high.alias("high")))
+
+
 def line_or_null(points: Column) -> Column:
     """The line when it has at least two points, else NULL."""
     return F.when(F.size(points) >= 2, points)

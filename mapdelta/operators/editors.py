@@ -48,3 +48,29 @@ def editor_activity(old: Snapshot, new: Snapshot) -> DataFrame:
     )
     names = distinct_on(new.users.select(F.col("id").cast("int").alias("user_id"), "name"), "user_id")
     return counts.join(names, "user_id", "left").select("user_id", "name", "kind", "created", "modified")
+
+
+#: the kind of entity that each report is about
+FOUND_KINDS = {
+    "deleted_roads": "way", "deleted_names": "way", "modified_signposts": "way",
+    "deleted_restrictions": "relation", "modified_restrictions": "relation", "modified_roads": "node",
+}
+
+
+def findings_by_changeset(findings: DataFrame, new: Snapshot) -> DataFrame:
+    """``(changeset_id, user_id, user_name, report, findings)``: whose edits last touched what the reports list.
+
+    ``findings (report, id)`` may repeat an entity, which counts once for each
+    report.  Changeset and editor are those that the entity carries in NEW;
+    both are NULL if NEW lacks it.  The few entities found pick their rows from
+    the NEW tables, so the large tables are only filtered.
+    """
+    found = findings.select("report", "id").distinct()
+    parts = []
+    for kind, table in KINDS:
+        own = found.filter(F.col("report").isin([r for r, k in FOUND_KINDS.items() if k == kind]))
+        edits = new.table(table).select("id", "changeset_id", "user_id").join(own.select("id"), "id", "left_semi")
+        parts.append(own.join(distinct_on(edits, "id"), "id", "left"))
+    counts = reduce(DataFrame.unionByName, parts).groupBy("changeset_id", "user_id", "report").agg(F.count("*").alias("findings"))
+    names = distinct_on(new.users.select(F.col("id").cast("int").alias("user_id"), F.col("name").alias("user_name")), "user_id")
+    return counts.join(names, "user_id", "left").select("changeset_id", "user_id", "user_name", "report", "findings")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mapdelta.functions.rows import distinct_on, present
 from mapdelta.functions.tags import tag
+from mapdelta.model import NAVIGABLE, Snapshot
 
 RESTRICTION_COLUMNS = ("id", "version", "user_id", "tags")
 MEMBER_COLUMNS = RESTRICTION_COLUMNS + ("member_id", "member_role")
@@ -95,3 +96,56 @@ def modified_restrictions(changed_lines: DataFrame, new_roads: DataFrame) -> Dat
         new_lines, changed_lines["linestring"] == new_lines["new_line"], "left_semi"
     ).select("id").distinct()
     return changed_lines.join(survivors, "id", "left_anti")
+
+
+def restriction_faults(relations: DataFrame, members: DataFrame, ways: DataFrame, way_nodes: DataFrame) -> DataFrame:
+    """``(id, version, user_id, tags, fault)`` of the turn restrictions that no router can apply.
+
+    Only members in the roles from, via and to count.  ``fault`` is the first
+    that applies: ``missing_member`` (a role has none), ``not_a_road`` (a from
+    or to member is no road) or ``not_joined`` (a from or to way shares no node
+    with the via members; a via node stands for itself, a via way for its
+    nodes).  Nodes missing from the snapshot still join ways.
+
+    Way nodes are first reduced to the ways that restrictions name.
+    """
+    trs = turn_restrictions(relations)
+    parts = distinct_on(members, "relation_id", "sequence_id").filter(F.col("member_role").isin("from", "via", "to"))
+    parts = parts.join(trs.select(F.col("id").alias("relation_id")), "relation_id", "left_semi").select(
+        "relation_id", "member_role", "member_type", "member_id").distinct()
+    is_way = F.col("member_type") == "W"
+    named = parts.filter(is_way).select(F.col("member_id").alias("way_id"))
+    points = way_nodes.select("way_id", "node_id").join(named, "way_id", "left_semi").distinct()
+    on_ways = parts.filter(is_way).join(points, F.col("member_id") == F.col("way_id")).select(
+        "relation_id", "member_role", "member_id", "node_id")
+    via = on_ways.filter("member_role = 'via'").select("relation_id", "node_id").union(
+        parts.filter("member_role = 'via' AND member_type = 'N'").select("relation_id", "member_id"))
+    joined = on_ways.filter("member_role <> 'via'").join(via, ["relation_id", "node_id"], "left_semi").select(
+        "relation_id", "member_role", "member_id").distinct().withColumn("joined", F.lit(True))
+    roads = distinct_on(ways.filter(tag("tags", "highway").isin(*NAVIGABLE)).select(F.col("id").alias("member_id")), "member_id")
+    checked = (
+        parts.join(roads.withColumn("road", F.lit(True)), "member_id", "left")
+        .join(joined, ["relation_id", "member_role", "member_id"], "left")
+    )
+    is_end = F.col("member_role") != "via"
+    is_road = is_way & F.col("road").isNotNull()
+    found = checked.groupBy("relation_id").agg(
+        *(F.max(F.col("member_role") == role).alias(f"has_{role}") for role in ("from", "via", "to")),
+        F.max(is_end & ~is_road).alias("off_road"),
+        F.max(is_end & F.col("joined").isNull()).alias("apart"),
+    )
+    fault = (
+        F.when(~F.coalesce(F.col("has_from") & F.col("has_via") & F.col("has_to"), F.lit(False)), "missing_member")
+        .when(F.col("off_road"), "not_a_road")
+        .when(F.col("apart"), "not_joined")
+    )
+    return trs.join(found, trs["id"] == found["relation_id"], "left").select(*RESTRICTION_COLUMNS, fault.alias("fault")).filter(
+        F.col("fault").isNotNull())
+
+
+def broken_restrictions(old: Snapshot, new: Snapshot) -> DataFrame:
+    """NEW turn restrictions with a fault, and whether the same one had any in OLD:
+    ``(id, version, user_id, tags, fault, was_broken)``."""
+    before, now = (restriction_faults(s.relations, s.relation_members, s.ways, s.way_nodes) for s in (old, new))
+    before = before.select("id", F.lit(True).alias("was_broken"))
+    return now.join(before, "id", "left").withColumn("was_broken", F.coalesce("was_broken", F.lit(False)))

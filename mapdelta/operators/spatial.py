@@ -9,13 +9,14 @@ Long segments are split into pieces no longer than a cell before the cells are
 listed, so a long diagonal covers a number of cells linear in its length.
 
 A cell can be hot (a dense city centre, or bad data piled up at one spot).
-The load of each cell is counted first, from the NEW node positions when they
-are given (one scan with map-side aggregation, no joins) or else from the NEW
-segments, and each cell holding more than ``CELL_TARGET`` is split into
-salted shards of about that size; only the small missing-road side is copied
-to every shard.  The table of hot cells has at most ``rows / CELL_TARGET``
-rows, a bound that holds by construction, so it is broadcast.  The estimate
-only decides how finely a cell is split, never which rows match.
+The load of each cell is counted first, for missing roads by their segments and
+for NEW roads by the NEW node positions when they are given (one scan with
+map-side aggregation, no joins) or else by their segments.  A side that holds
+more than ``CELL_TARGET`` in a cell is split there into salted shards of about
+that size, and the other side is copied to every shard.  The table of hot cells
+has at most ``rows / CELL_TARGET`` rows, a bound that holds by construction, so
+it is broadcast.  The estimate only decides how finely a cell is split, never
+which rows match.
 """
 
 from __future__ import annotations
@@ -69,16 +70,25 @@ def segment_cells(df: DataFrame, keys: list[str], grow: float, cell: float = CEL
 
 def hot_cells(points: DataFrame, cell: float, target: int) -> DataFrame:
     """``(cx, cy, shards)`` of cells holding more than ``target`` points."""
+    return _crowded(points.select(F.floor(F.col("x") / cell).alias("cx"), F.floor(F.col("y") / cell).alias("cy")), target)
+
+
+def _crowded(cells: DataFrame, target: int) -> DataFrame:
     return (
-        points.select(F.floor(F.col("x") / cell).alias("cx"), F.floor(F.col("y") / cell).alias("cy"))
-        .groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("n"))
+        cells.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("n"))
         .filter(F.col("n") > target)
         .select("cx", "cy", F.ceil(F.col("n") / target).cast("int").alias("shards"))
     )
 
 
-def _near_pairs(missing: DataFrame, new_roads: DataFrame, tolerance: float, cell: float,
-                target: int = CELL_TARGET, new_points: DataFrame | None = None) -> tuple:
+def near_segments(missing: DataFrame, new_roads: DataFrame, tolerance: float = TOLERANCE, cell: float = CELL,
+                  target: int = CELL_TARGET, new_points: DataFrame | None = None) -> tuple:
+    """Segments of missing roads (``o``), of NEW roads (``n``) and the condition under which two may be near.
+
+    NEW segments outside the cells of missing roads are dropped first.  Where
+    either side crowds a cell, it is split into shards there and the other side
+    is copied to each, so no task holds all segments of a cell.
+    """
     old = segment_cells(
         missing.filter(F.col("linestring").isNotNull()).select("id", "linestring"), ["id"], tolerance, cell
     )
@@ -86,23 +96,29 @@ def _near_pairs(missing: DataFrame, new_roads: DataFrame, tolerance: float, cell
         new_roads.filter(F.col("linestring").isNotNull()).select(F.col("id").alias("new_id"), "linestring"),
         ["new_id"], 0.0, cell,
     ).select("new_id", *(F.col(f).alias(f"n{f}") for f in SEGMENT_FIELDS), "cx", "cy")
-    if new_points is not None:
-        hot = hot_cells(new_points.select("geom.x", "geom.y"), cell, target)
-    else:
-        hot = (
-            new.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("n"))
-            .filter(F.col("n") > target)
-            .select("cx", "cy", F.ceil(F.col("n") / target).cast("int").alias("shards"))
+    new = new.join(old.select("cx", "cy").distinct(), ["cx", "cy"], "left_semi")
+    hot = hot_cells(new_points.select("geom.x", "geom.y"), cell, target) if new_points is not None else _crowded(new, target)
+    hot = hot.withColumnRenamed("shards", "new_shards").join(
+        _crowded(old, target).withColumnRenamed("shards", "old_shards"), ["cx", "cy"], "full_outer")
+    sides = []
+    for side, own, other in ((old, "old", "new"), (new, "new", "old")):
+        rows = [c for c in side.columns if c not in ("cx", "cy")]
+        shards = {name: F.coalesce(F.col(f"{name}_shards"), F.lit(1)) for name in ("old", "new")}
+        sides.append(
+            side.join(F.broadcast(hot), ["cx", "cy"], "left")
+            .withColumn(f"{own}_salt", F.pmod(F.xxhash64(*rows), shards[own]).cast("int"))
+            .withColumn(f"{other}_salt", F.explode(F.sequence(F.lit(0), shards[other] - 1)))
+            .drop("old_shards", "new_shards")
         )
-    shards = F.coalesce(F.col("shards"), F.lit(1))
-    new = new.join(F.broadcast(hot), ["cx", "cy"], "left").withColumn(
-        "salt", F.pmod(F.xxhash64("new_id", "nax", "nay", "nbx", "nby"), shards).cast("int")
-    ).drop("shards")
-    old = old.join(F.broadcast(hot), ["cx", "cy"], "left").withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), shards - 1))
-    ).drop("shards")
-    o, n = old.alias("o"), new.alias("n")
-    cond = (F.col("o.cx") == F.col("n.cx")) & (F.col("o.cy") == F.col("n.cy")) & (F.col("o.salt") == F.col("n.salt"))
+    o, n = sides[0].alias("o"), sides[1].alias("n")
+    keys = [F.col(f"o.{k}") == F.col(f"n.{k}") for k in ("cx", "cy", "old_salt", "new_salt")]
+    return o, n, keys[0] & keys[1] & keys[2] & keys[3]
+
+
+def _near_pairs(missing: DataFrame, new_roads: DataFrame, tolerance: float, cell: float,
+                target: int = CELL_TARGET, new_points: DataFrame | None = None) -> tuple:
+    """``near_segments`` with the exact distance of two segments."""
+    o, n, cond = near_segments(missing, new_roads, tolerance, cell, target, new_points)
     dist = segment_distance(*(F.col(f"o.{f}") for f in SEGMENT_FIELDS), *(F.col(f"n.n{f}") for f in SEGMENT_FIELDS))
     return o, n, cond, dist
 

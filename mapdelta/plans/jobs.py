@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from mapdelta.functions.rows import distinct_rows
 from mapdelta.model import NEW, OLD, SCHEMAS, TABLES
 from mapdelta.operators import lines as lines_op
-from mapdelta.operators import editors, moves, quality, restrictions, roads, signposts, spatial
+from mapdelta.operators import changes, editors, moves, networks, quality, restrictions, roads, signposts, spatial, stretches
 from mapdelta.plans import export, pipeline
 from mapdelta.plans.compare import DELETED_REPORTS, MODIFIED_REPORTS, Comparison
 from mapdelta.session import run_folder
 from mapdelta.sources import commit, extract, store
-from mapdelta.sources.tables import read_snapshot, table_path
+from mapdelta.sources.tables import read_snapshot, stored, table_path
 from mapdelta.streaming import streams
 
 
@@ -441,3 +441,36 @@ def editor_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Entities each NEW editor created and modified, per entity kind."""
     c = comparison(spark, folder)
     return editors.editor_activity(c.old, c.new)
+
+
+# --- follow-up of the reports --------------------------------------------------
+
+
+def severed_roads(spark: SparkSession, folder: str) -> DataFrame:
+    """Surviving roads that edits cut off from the road network they were connected to."""
+    c = comparison(spark, folder)
+    return networks.severed_roads(*(networks.road_parts(s.ways, s.way_nodes) for s in (c.old, c.new)))
+
+
+def lost_road_stretches(spark: SparkSession, folder: str) -> DataFrame:
+    """How many metres of each road missing from NEW no NEW road runs along."""
+    c = comparison(spark, folder)
+    return stretches.lost_road_stretches(stored(c.missing_roads, "missing-roads"), c.new_roads, c.new.nodes)
+
+
+def derive_change_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Every entity created, modified or deleted between the snapshots, with its NEW state."""
+    c = comparison(spark, folder)
+    return changes.change_set(c.old, c.new)
+
+
+def broken_restrictions(spark: SparkSession, folder: str) -> DataFrame:
+    """NEW turn restrictions that no router can apply, and whether they were broken in OLD."""
+    c = comparison(spark, folder)
+    return restrictions.broken_restrictions(c.old, c.new)
+
+
+def findings_by_changeset(spark: SparkSession, folder: str) -> DataFrame:
+    """Findings of the six reports by the changeset and editor that last touched them."""
+    c = comparison(spark, folder)
+    return editors.findings_by_changeset(pipeline.compare(c, run_folder(spark, "compare")), c.new)

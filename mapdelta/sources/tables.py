@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mapdelta.model import SCHEMAS, TABLES, Snapshot
+from mapdelta.session import run_folder
 
 
 def table_path(folder: str, snapshot: str, table: str) -> str:
@@ -23,3 +24,11 @@ def read_snapshot(spark: SparkSession, folder: str, snapshot: str) -> Snapshot:
     and column pruning still reach the Parquet scan.
     """
     return Snapshot(snapshot, *(read_table(spark, folder, snapshot, t) for t in TABLES))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Writes a table to a fresh shared folder and reads it back: lineage ends there."""
+    spark = df.sparkSession
+    folder = run_folder(spark, name)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
