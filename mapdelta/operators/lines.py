@@ -25,10 +25,11 @@ def way_lines(way_nodes: DataFrame, nodes: DataFrame, ways: DataFrame | None = N
     wn = way_nodes.select("way_id", "node_id", "sequence_id")
     if ways is not None:
         wn = wn.join(ways.select(F.col("id").alias("way_id")), "way_id", "left_semi")
-    # positions as plain numbers, so that copies are removed by hashing
-    located = nodes.select(F.col("id").alias("node_id"), F.col("geom.x").alias("x"), F.col("geom.y").alias("y")).distinct()
+    # positions as plain numbers, so that copies are removed by hashing; one exchange serves that and the join
+    located = nodes.select(F.col("id").alias("node_id"), F.col("geom.x").alias("x"), F.col("geom.y").alias("y"))
+    located = located.repartition("node_id").distinct()
     point = F.when(F.col("x").isNotNull() | F.col("y").isNotNull(), F.struct("x", "y"))
-    pts = wn.distinct().join(located, "node_id").select("way_id", "sequence_id", point.alias("geom"))
+    pts = wn.repartition("node_id").distinct().join(located, "node_id").select("way_id", "sequence_id", point.alias("geom"))
     grouped = pts.groupBy("way_id").agg(
         F.array_sort(F.collect_set(F.struct("sequence_id", "geom"))).alias("pts")
     )

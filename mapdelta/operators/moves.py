@@ -137,7 +137,9 @@ def moved_nodes(old_nodes: DataFrame, new_nodes: DataFrame) -> DataFrame:
                            F.col("geom.y").alias("st_y"))
     new = new_nodes.select(F.col("id").alias("node_id"), F.col("geom.x").alias("st_x_2"),
                            F.col("geom.y").alias("st_y_2"))
-    return old.distinct().join(new.distinct(), "node_id").filter(
+    # one exchange by id serves the removal of copies and the join
+    old, new = (side.repartition("node_id").distinct() for side in (old, new))
+    return old.join(new, "node_id").filter(
         (F.col("st_x") != F.col("st_x_2")) | (F.col("st_y") != F.col("st_y_2"))
     )
 

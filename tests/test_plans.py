@@ -3,6 +3,8 @@
 import pytest
 
 from mapdelta.model import NEW, OLD
+from mapdelta.operators.lines import way_lines
+from mapdelta.operators.moves import moved_nodes
 from mapdelta.plans.compare import REPORTS, Comparison
 from mapdelta.sources.tables import read_snapshot
 
@@ -29,3 +31,10 @@ def test_way_scans_read_only_needed_columns(spark, data_dir):
     plan = _plan(c.deleted_names())
     assert "nodes:array" not in plan
     assert "changeset_id" not in plan
+
+
+def test_way_nodes_and_nodes_are_exchanged_once(spark, data_dir):
+    snap = read_snapshot(spark, f"{data_dir}/sf0.001", OLD)
+    plan = _plan(way_lines(snap.way_nodes, snap.nodes))
+    assert plan.count("Exchange hashpartitioning(") == 3  # way nodes and nodes by node, points by way
+    assert _plan(moved_nodes(snap.nodes, snap.nodes.limit(9))).count("Exchange hashpartitioning(node_id") == 2
