@@ -17,8 +17,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     Repeated rows count in ``group_size`` and share ``kept``; a row without a
     doc_id is kept only where no row of its group has one.
 
-    Groups are found by 128-bit hash and split by the text itself, so texts
-    that only share a hash stay apart.  Equal texts are counted before they are
+    Groups are found by 128-bit hash and split by SHA-256, so texts that only
+    share the first stay apart.  Equal texts are counted before they are
     exchanged, whatever their number.
     """
     bare = F.regexp_replace("text", r"[ \t-\r]", "")
@@ -26,7 +26,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     texts = texts.select("doc_id", F.length("text").alias("chars"), bare.alias("bare"))
     texts = texts.withColumns({"hash": F.unhex(F.md5("bare")), "sha": F.unhex(F.sha2("bare", 256))})
     rows = stored(texts.drop("bare"), "text-hashes")
-    # the text is a grouping key: its bytes are compared within each hash
+    # the text is a grouping key, so copies fall together before the exchange
     equal = texts.groupBy("hash", "bare", "chars").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id"))
     groups = (
         equal.select("hash", F.unhex(F.sha2("bare", 256)).alias("sha"), "chars", "n", "first_id")

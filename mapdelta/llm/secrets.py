@@ -9,6 +9,8 @@ ones reported is held under a limit within each range of lengths.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -114,38 +116,65 @@ def randomness(strings: DataFrame) -> DataFrame:
     serial correlation lie from those of random characters.
     """
     fits = [(F.col("match").rlike(f"^{chars}$"), *of) for chars, of in ALPHABETS.items()]
-    s = strings.withColumns({
-        "alphabet": F.coalesce(*(F.when(fit, F.lit(letters)) for fit, letters, _ in fits)),
-        "equal": F.coalesce(*(F.when(fit, F.lit(chance)) for fit, _, chance in fits)),
-        "n": F.length("match").cast("double"),
-    }).withColumn("k", F.length("alphabet"))
-    codes = F.transform(F.split("match", ""), lambda c: F.instr(F.col("alphabet"), c).cast("double"))
-    s = s.withColumn("codes", F.slice(codes, F.lit(1), F.length("match")))
-    squares = F.transform(F.array_distinct("codes"), lambda c: F.pow(F.size(F.filter("codes", lambda x: x == c)), F.lit(2.0)))
-    s = s.withColumns({"chi": F.col("k") / F.col("n") * _total(squares) - F.col("n"), "mean": _total(F.col("codes")) / F.col("n")})
+    encoding = F.coalesce(*(F.when(fit, F.struct(F.lit(letters).alias("letters"), F.lit(chance).alias("equal"))) for fit, letters, chance in fits))
+    length = F.length("match")
+    # how often each letter occurs: by how much a string shrinks without it
+    counts = [(length - F.length(F.replace("match", F.lit(letter), F.lit("")))).cast("double") for letter in ALPHABETS[".+"][0]]
+    s = strings.select("match", encoding.alias("encoding"), length.cast("double").alias("n"), sum(c * c for c in counts).alias("squares"))
+    s = s.withColumn("order", _once(F.struct("match", "encoding"), _order)).select(
+        "match", "n", "order.*", F.length("encoding.letters").alias("k"), "encoding.equal", "squares")
     # even use: chi is about k - 1; ordinary text adds to it with every character
+    chi = F.col("k") / F.col("n") * F.col("squares") - F.col("n")
     more = (F.col("n") - 1) * (F.col("k") * F.col("equal") - 1)
-    z = (F.col("chi") - (F.col("k") - 1) - more) / F.sqrt(2 * (F.col("k") - 1) + 4 * F.greatest(more, F.lit(0.0)))
-    s = s.withColumns({"p_text": F.when(F.col("match").rlike("[A-Za-z]"), _normal(z)).otherwise(1.0), "off": F.transform("codes", lambda c: c - F.col("mean"))})
-    after = F.slice("off", F.lit(2), F.length("match"))
-    before = F.slice("off", F.lit(1), F.length("match") - 1)
-    above = F.size(F.filter("off", lambda x: x > 0)).cast("double")
-    turns = _total(F.zip_with(before, after, lambda a, b: F.when((a > 0) != (b > 0), 1.0).otherwise(0.0)))
-    s = s.withColumns({
-        "above": above, "turns": turns, "product": _total(F.zip_with(before, after, lambda a, b: a * b)),
-        "variance": _total(F.transform("off", lambda x: x * x)),
-    })
+    z = (chi - (F.col("k") - 1) - more) / F.sqrt(2 * (F.col("k") - 1) + 4 * F.greatest(more, F.lit(0.0)))
     pairs = 2 * F.col("above") * (F.col("n") - F.col("above"))
     runs = pairs / F.col("n")
     spread = F.sqrt(F.greatest(pairs * (pairs - F.col("n")) / (F.col("n") * F.col("n") * (F.col("n") - 1)), F.lit(1e-9)))
-    serial = F.try_divide("product", "variance") * F.sqrt("n") + 1 / F.sqrt("n")
+    # sums over neighbours and over all, both taken from the mean
+    mean = F.col("total") / F.col("n")
+    product = F.col("products") - mean * (2 * F.col("total") - F.col("first") - F.col("last")) + (F.col("n") - 1) * mean * mean
+    variance = F.col("own_squares") - F.col("n") * mean * mean
+    serial = F.try_divide(product, F.when(variance > 1e-6, variance)) * F.sqrt("n") + 1 / F.sqrt("n")
     return s.select(
-        "match", "p_text", F.abs((F.col("turns") - runs) / spread).alias("runs_z"), F.coalesce(F.abs(serial), F.lit(99.0)).alias("serial_z")
+        "match", F.when(F.col("match").rlike("[A-Za-z]"), _normal(z)).otherwise(1.0).alias("p_text"),
+        F.abs((F.col("turns") - runs) / spread).alias("runs_z"), F.coalesce(F.abs(serial), F.lit(99.0)).alias("serial_z"),
+    )
+
+
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with the value computed once, however often a lambda inside uses it."""
+    return F.transform(F.array(value), then)[0]
+
+
+def _order(string: Column) -> Column:
+    """Sums over the places that a string's characters have in its alphabet, and how often they cross their mean."""
+    characters = F.slice(F.split(string["match"], ""), F.lit(1), F.length(string["match"]))
+    places = F.transform(characters, lambda c: F.instr(string["encoding"]["letters"], c).cast("double"))
+    return _once(places, lambda p: _once(_sums(p), lambda s: _crossings(p, s)))
+
+
+def _sums(places: Column) -> Column:
+    names = ("last", "total", "own_squares", "products")
+    return F.aggregate(
+        places, F.struct(*(F.lit(0.0).alias(name) for name in names)),
+        lambda s, x: F.struct(
+            x.alias("last"), (s["total"] + x).alias("total"), (s["own_squares"] + x * x).alias("own_squares"), (s["products"] + s["last"] * x).alias("products")
+        ),
     )
 
 
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda a, x: a + x)
+def _crossings(places: Column, sums: Column) -> Column:
+    counted = _once(sums["total"] / F.size(places), lambda mean: F.aggregate(
+        places, F.struct((places[0] > mean).alias("was_above"), F.lit(0.0).alias("turns"), F.lit(0.0).alias("above")),
+        lambda s, x: F.struct(
+            (x > mean).alias("was_above"), (s["turns"] + F.when((x > mean) != s["was_above"], 1.0).otherwise(0.0)).alias("turns"),
+            (s["above"] + F.when(x > mean, 1.0).otherwise(0.0)).alias("above"),
+        ),
+    ))
+    return _once(counted, lambda c: F.struct(
+        places[0].alias("first"), *(sums[name].alias(name) for name in ("last", "total", "own_squares", "products")),
+        c["turns"].alias("turns"), c["above"].alias("above"),
+    ))
 
 
 def _normal(z: Column) -> Column:

@@ -24,6 +24,9 @@ NOT_SPACE = ~SPACE
 WORD_BYTES = np.zeros(256, bool)
 WORD_BYTES[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
+#: longest span whose hash is a sum of powers: long strings can be made whose sums agree for every seed
+SUMMED = 128
+
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[0x41:0x5B] += 0x20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -75,11 +78,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int
     codes = np.random.default_rng(seed).integers(1, 2**64, 256, np.uint64, endpoint=False)[_FOLD]
     powers = np.cumprod(np.full(2 * SPAN_BYTES + 1, _BASE))
     found = np.zeros(len(starts), np.uint64)
-    long = np.flatnonzero(ends - starts > SPAN_BYTES)
-    for i in long:
-        text = _FOLD[data[starts[i] : ends[i]]].tobytes()
-        found[i] = int.from_bytes(hashlib.blake2b(text, digest_size=8, key=bytes([seed])).digest(), "little")
-    at, stops = 0, [*long, len(starts)]
+    at, stops = 0, [*np.flatnonzero(ends - starts > SPAN_BYTES), len(starts)]
     for stop in stops:
         while at < stop:
             base = starts[at]
@@ -90,7 +89,11 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int
             found[at:to] = (sums[e] - sums[s]) * powers[2 * SPAN_BYTES - s]
             at = to
         at = stop + 1
-    return mix(found)
+    found = mix(found)
+    for i in np.flatnonzero(ends - starts > SUMMED):
+        text = _FOLD[data[starts[i] : ends[i]]].tobytes()
+        found[i] = int.from_bytes(hashlib.blake2b(text, digest_size=8, key=bytes([seed])).digest(), "little")
+    return found
 
 
 def find_words(

@@ -153,7 +153,7 @@ def common_ends(a: np.ndarray, b: np.ndarray, piece: int = PIECE) -> np.ndarray:
     if not len(a) or not len(b):
         return np.zeros(0, np.int64)
     at_a, at_b = merge_path(a, b, piece)
-    found = []
+    found = [np.zeros(0, np.int64)]
     for i, i_end, j, j_end in zip(at_a[:-1], at_a[1:], at_b[:-1], at_b[1:], strict=True):
         if i and j < len(b) and a[i - 1] == b[j]:  # the boundary parts two equal ends
             found.append(a[i - 1 : i])

@@ -4,6 +4,8 @@ Each class has its own Kneser-Ney model of characters after the three before
 them; both back off to the same continuation counts, so expressions rare in
 both say little.  A text's score comes from the passage where the toxic model's
 log-likelihood, divided by the passage's length, exceeds the ordinary one most.
+The more passages a text has, the higher the most toxic of them comes out by
+chance, so scores are fitted to texts of all lengths, joined ones included.
 """
 
 from __future__ import annotations
@@ -48,12 +50,12 @@ def _scored(docs: DataFrame, labelled: DataFrame, most: int = 3000) -> DataFrame
     grams = stored(_gram_counts(texts, ids), "toxicity-grams")
     model, slope = _model(grams, (0, 1)), None
     if model is not None:
-        slope = (4.0, -2.0)  # with a single labelled text there is nothing to fit to
+        slope = (4.0, 0.0, -2.0)  # with a single labelled text there is nothing to fit to
         halves = [_model(grams, (1 - half,)) for half in (0, 1)]
         if None not in halves:
             sample = texts.join(F.broadcast(_sample(ids, most)), "doc_id").select("half", "toxic", "text")
-            fits = sample.mapInArrow(_held_out(halves), "toxic int, ratio double").toPandas()
-            slope = logistic(fits["ratio"].to_numpy(), fits["toxic"].to_numpy())
+            fits = sample.mapInArrow(_held_out(halves), "toxic int, ratio double, length double").toPandas()
+            slope = logistic(*with_longer(*(fits[name].to_numpy() for name in ("ratio", "length", "toxic"))))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return docs.mapInArrow(_score(model, slope), f"{schema}, __score double")
 
@@ -185,17 +187,45 @@ def highest_ratio(text: np.ndarray, model: tuple[np.ndarray, np.ndarray]) -> flo
     return best
 
 
-def logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve fitted by Newton's method, both classes weighing the same."""
+def logistic(ratio: np.ndarray, length: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
+    """Weights of ratio, length and offset in a logistic curve, by Newton's method; both classes weigh the same.
+
+    Length never speaks for toxicity: where it would, it gets no weight.
+    """
     if len(np.unique(y)) < 2:
-        return 1.0, 0.0
+        return 1.0, 0.0, 0.0
     weight = np.where(y == 1, 0.5 / (y == 1).sum(), 0.5 / (y == 0).sum())
-    features, beta = np.stack([x, np.ones(len(x))], 1), np.zeros(2)
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(features @ beta, -30, 30)))
-        slope = features.T @ (weight * (y - p)) - 1e-4 * beta
-        beta += np.linalg.solve((features * (weight * p * (1 - p))[:, None]).T @ features + 1e-4 * np.eye(2), slope)
-    return float(beta[0]), float(beta[1])
+    beta = np.zeros(3)
+    for used in (np.ones(3), np.array([1, 0, 1])):
+        features, beta = np.stack([ratio, length, np.ones(len(y))], 1) * used, np.zeros(3)
+        for _ in range(50):
+            p = 1 / (1 + np.exp(-np.clip(features @ beta, -30, 30)))
+            slope = features.T @ (weight * (y - p)) - 1e-4 * beta
+            beta += np.linalg.solve((features * (weight * p * (1 - p))[:, None]).T @ features + 1e-4 * np.eye(3), slope)
+        if beta[1] <= 0:
+            break
+    return tuple(beta.tolist())
+
+
+def with_longer(ratio: np.ndarray, length: np.ndarray, toxic: np.ndarray, doublings: int = 5) -> tuple[np.ndarray, ...]:
+    """Adds what longer texts would give: ordinary texts joined by twos, fours and so on, and toxic ones between them."""
+    clean, bad = np.flatnonzero(toxic == 0), np.flatnonzero(toxic == 1)
+    out = [(ratio, length, toxic)]
+    for size in 2 ** np.arange(1, doublings + 1):
+        if len(clean) < size:
+            break
+        own = clean[: len(clean) // size * size].reshape(-1, size)
+        most, long = ratio[own].max(1), np.log(np.exp(length[own]).sum(1))
+        around = np.arange(len(bad)) % len(own)
+        out.append((most, long, np.zeros(len(own))))
+        out.append((np.maximum(most[around], ratio[bad]), np.logaddexp(long[around], length[bad]), np.ones(len(bad))))
+    return tuple(np.concatenate(column) for column in zip(*out, strict=True))
+
+
+def _lengths(column: pa.Array) -> np.ndarray:
+    """The logarithm of each text's number of passages."""
+    _, bounds = text_bytes(column)
+    return np.log(np.maximum(np.diff(bounds) / PASSAGE, 1))
 
 
 def _ratios(column: pa.Array, models: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -208,18 +238,20 @@ def _held_out(halves: list[tuple[np.ndarray, np.ndarray]]):
     def run(batches):
         for batch in batches:
             ratios = _ratios(batch.column("text"), [halves[half] for half in batch.column("half").to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(ratios)], ["toxic", "ratio"])
+            columns = [batch.column("toxic"), pa.array(ratios), pa.array(_lengths(batch.column("text")))]
+            yield pa.RecordBatch.from_arrays(columns, ["toxic", "ratio", "length"])
 
     return run
 
 
-def _score(model: tuple[np.ndarray, np.ndarray] | None, slope: tuple[float, float] | None):
+def _score(model: tuple[np.ndarray, np.ndarray] | None, slope: tuple[float, float, float] | None):
     def run(batches):
         for batch in batches:
             scores = np.zeros(len(batch))
             if model is not None:
                 ratios = _ratios(batch.column("text"), [model] * len(batch))
-                scores = 1 / (1 + np.exp(-np.clip(slope[0] * ratios + slope[1], -30, 30)))
+                sums = slope[0] * ratios + slope[1] * _lengths(batch.column("text")) + slope[2]
+                scores = 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "__score"])
 
     return run

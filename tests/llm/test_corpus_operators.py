@@ -17,8 +17,9 @@ from mapdelta.llm.language_id import identify_languages
 from mapdelta.llm.line_dedup import drop_repeated_lines
 from mapdelta.llm.ngram_join import block_keys, keep_first, similar_groups, size_classes, spanning_links
 from mapdelta.llm.packing import pack, place
-from mapdelta.llm.secrets import _random, find_secrets, span_text
-from mapdelta.llm.sharding import matrix_row, shuffle_into_shards
+from mapdelta.llm.secrets import _random, find_secrets, randomness, span_text
+from mapdelta.llm.sharding import draw_large, matrix_row, shuffle_into_shards
+from mapdelta.llm.spans import hash_spans
 from mapdelta.llm.token_ids import WordIds
 from mapdelta.llm.toxicity import drop_toxic, score_toxicity
 from mapdelta.llm.url_filter import RULES, decided_urls, judge_urls
@@ -305,3 +306,54 @@ def test_empty_tables(spark, tokenizer):
         pack(docs, tokenizer, 1), shuffle_into_shards(docs), score_toxicity(docs, labels), identify_languages(docs, docs),
     ):
         assert result.count() == 0
+
+
+def test_long_random_strings_are_tested_in_one_pass(spark):
+    """Made-up keys; the longest has a million characters."""
+    rng = random.Random(1)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    keys = ["".join(rng.choices(letters, k=n)) for n in (40, 1000, 1_000_000)]
+    tested = {len(r.match): r for r in randomness(spark.createDataFrame([(k,) for k in keys], "match string")).collect()}
+    for key in keys:
+        places = np.array([(letters + "-_").index(c) + 1.0 for c in key])
+        off, n = places - places.mean(), len(key)
+        above = off > 0
+        pairs = 2.0 * above.sum() * (n - above.sum())
+        spread = (pairs * (pairs - n) / (n * n * (n - 1.0))) ** 0.5
+        assert tested[n].runs_z == pytest.approx(abs(((above[1:] != above[:-1]).sum() - pairs / n) / spread), abs=1e-6)
+        assert tested[n].serial_z == pytest.approx(abs((off[1:] * off[:-1]).sum() / (off**2).sum() * n**0.5 + n**-0.5), abs=1e-6)
+    text = "token=abcdef " + keys[2] + " end"
+    spans = find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().spans
+    assert ("assign", 0, 12) in {(s.kind, s.start, s.end) for s in spans}
+
+
+def test_lines_made_to_share_a_sum_of_powers_stay_apart(spark):
+    bits = [bin(i).count("1") % 2 for i in range(2048)]
+    first, second = ("".join("ab"[b ^ flip] for b in bits) for flip in (0, 1))
+    data = np.frombuffer((first + second).encode(), np.uint8)
+    for seed in (1, 2):
+        hashes = hash_spans(data, np.array([0, 2048]), np.array([2048, 4096]), seed)
+        assert hashes[0] != hashes[1]
+    docs = spark.createDataFrame([(1, first), (2, first), (3, second)], SCHEMA)
+    assert {r.n_dropped for r in drop_repeated_lines(docs).collect()} == {0}
+
+
+def test_shards_do_not_depend_on_how_rows_are_read(spark, docs):
+    found = shuffle_into_shards(docs, 8, seed=5)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    results = []
+    try:
+        for size in ("64k", "1g"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            results.append(sorted((r.shard, r.slot, r.doc_id) for r in found.select("shard", "slot", "doc_id").collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert results[0] == results[1]
+
+
+def test_large_draws_follow_the_same_law():
+    random_ = np.random.default_rng(0)
+    own = np.bincount([draw_large(30, 50, 20, random_) for _ in range(20_000)], minlength=21)
+    other = np.bincount(random_.hypergeometric(30, 50, 20, 20_000), minlength=21)
+    assert np.abs(own - other).max() < 5 * 20_000**0.5
+    assert 0 <= draw_large(10**12, 10**13, 10**12, random_) <= 10**12
