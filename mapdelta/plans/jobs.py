@@ -8,6 +8,9 @@ and survives the loss of executors.
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -420,6 +423,23 @@ def load_extract_pair(spark: SparkSession, old_path: str, new_path: str, store_r
     return parts[0].unionByName(parts[1])
 
 
+def cut_history(spark: SparkSession, path: str, cuts: dict[str, datetime], store_root: str) -> DataFrame:
+    """Cuts the OLD and NEW snapshots out of one history file and stores them side by side.
+
+    ``cuts`` gives each snapshot's date.  Returns the stored entities:
+    ``(snapshot, kind, id, tags, geom, nodes, members)``.
+    """
+    versions = extract.read_history(spark, path)
+    store.store_pair(*(extract.snapshot_from_entities(extract.as_of(versions, cuts[name]), name) for name in (OLD, NEW)), store_root)
+    content = {name: kind for name, kind in changes.STATE.items() if name in ("tags", "geom", "nodes", "members")}
+    parts = [
+        rows.select(F.lit(name).alias("snapshot"), F.lit(kind).alias("kind"), "id",
+                    *((F.col(c) if c in rows.columns else F.lit(None)).cast(t).alias(c) for c, t in content.items()))
+        for name in (OLD, NEW) for kind, rows in changes.entities(store.read_stored(spark, store_root, name)).items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def run_map_comparison(spark: SparkSession, old_path: str, new_path: str, root: str) -> DataFrame:
     """The whole tool: load both extracts, compute the six reports, export them.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,24 @@ def read_extract(spark: SparkSession, path: str, blobs_per_partition: int | None
     return reader.load(path)
 
 
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """Every version of each entity of a history file; deleted ones have ``visible`` false."""
+    pbf.register(spark)
+    return spark.read.format("pbf").option("minPartitions", spark.sparkContext.defaultParallelism).option("history", "true").load(path)
+
+
+def as_of(versions: DataFrame, cut: datetime) -> DataFrame:
+    """The entities as they were just before ``cut``: each one's highest version dated earlier, unless that deleted it.
+
+    Versions are reduced on the map side, so an entity with very many of them
+    is no burden.  Versions without a date belong to no point in time.
+    """
+    state = [c for c in versions.columns if c not in ("kind", "id")]
+    earlier = versions.filter(F.col("tstamp") < F.lit(cut).cast("timestamp_ntz"))
+    last = earlier.groupBy("kind", "id").agg(F.max_by(F.struct(*state), "version").alias("last"))
+    return last.select("kind", "id", "last.*").filter("visible").drop("visible")
+
+
 def snapshot_from_entities(entities: DataFrame, name: str) -> Snapshot:
     """The six tables of one snapshot; positions in way and member lists become
     ``sequence_id`` from 0, and users are the distinct editors with a name."""

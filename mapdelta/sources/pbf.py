@@ -36,6 +36,8 @@ SCHEMA = (
     "nodes array<bigint>, members array<struct<type: string, id: bigint, role: string>>"
 )
 SUPPORTED_FEATURES = {"OsmSchema-V0.6", "DenseNodes"}
+#: marks files that hold every version of each entity, deleted ones as not visible
+HISTORY = "HistoricalInformation"
 MEMBER_TYPES = ("N", "W", "R")
 BYTES_PER_PARTITION = 32 << 20
 _EPOCH = datetime(1970, 1, 1)
@@ -160,7 +162,7 @@ def _open(path: str):
     return fs.open_input_file(p)
 
 
-def scan_blobs(path: str) -> list[tuple[int, int]]:
+def scan_blobs(path: str, history: bool = False) -> list[tuple[int, int]]:
     """Offsets and sizes of the data blobs; checks the header blob's features."""
     out = []
     with _open(path) as f:
@@ -184,7 +186,7 @@ def scan_blobs(path: str) -> list[tuple[int, int]]:
                 raise PbfError("truncated blob")
             start = pos + 4 + hlen
             if kind == "OSMHeader":
-                _check_header(_blob_data(f.read_at(datasize, start)))
+                _check_header(_blob_data(f.read_at(datasize, start)), history)
             elif kind == "OSMData":
                 out.append((start, datasize))
             pos = start + datasize
@@ -210,9 +212,10 @@ def _blob_data(blob: bytes) -> bytes:
         raise PbfError("corrupt zlib blob") from exc
 
 
-def _check_header(block: bytes) -> None:
+def _check_header(block: bytes, history: bool) -> None:
+    known = SUPPORTED_FEATURES | ({HISTORY} if history else set())
     for number, _, value in fields(block):
-        if number == 4 and value.decode() not in SUPPORTED_FEATURES:
+        if number == 4 and value.decode() not in known:
             raise PbfError(f"unsupported required feature {value.decode()!r}")
 
 
@@ -225,6 +228,7 @@ def _tags(strings: list[str], keys, vals) -> dict:
 
 def _info(buf: bytes, strings: list[str], date_gran: int) -> tuple:
     version = tstamp = changeset = uid = user = None
+    visible = True
     for number, _, value in fields(buf):
         if number == 1:
             version = value
@@ -236,16 +240,18 @@ def _info(buf: bytes, strings: list[str], date_gran: int) -> tuple:
             uid = _signed(value)
         elif number == 5:
             user = strings[value]
-    return version, uid, user, tstamp, changeset
+        elif number == 6:
+            visible = bool(value)
+    return version, uid, user, tstamp, changeset, visible
 
 
 def _row(kind, eid, meta, tags, geom=None, nodes=None, members=None) -> dict:
-    version, uid, user, tstamp, changeset = meta
-    return {"kind": kind, "id": eid, "version": version, "user_id": uid, "user": user, "tstamp": tstamp,
+    version, uid, user, tstamp, changeset, visible = meta
+    return {"visible": visible, "kind": kind, "id": eid, "version": version, "user_id": uid, "user": user, "tstamp": tstamp,
             "changeset_id": changeset, "tags": tags, "geom": geom, "nodes": nodes, "members": members}
 
 
-_NO_META = (None, None, None, None, None)
+_NO_META = (None, None, None, None, None, True)
 
 
 def decode_block(block: bytes) -> list[dict]:
@@ -326,6 +332,7 @@ def _dense(buf, strings, gran, lat_off, lon_off, date_gran) -> list[dict]:
         changesets = np.cumsum(zigzag(info.get(3, np.zeros(n, np.uint64))))
         uids = np.cumsum(zigzag(info.get(4, np.zeros(n, np.uint64))))
         sids = np.cumsum(zigzag(info.get(5, np.zeros(n, np.uint64))))
+        shown = info.get(6, np.ones(n, np.uint64))
     tag_lists: list[dict] = []
     if kv is not None and kv.size:
         bounds = np.flatnonzero(kv == 0)
@@ -340,7 +347,7 @@ def _dense(buf, strings, gran, lat_off, lon_off, date_gran) -> list[dict]:
     for i in range(n):
         meta = (
             (int(versions[i]), int(uids[i]), strings[int(sids[i])],
-             _EPOCH + timedelta(milliseconds=int(stamps[i]) * date_gran), int(changesets[i]))
+             _EPOCH + timedelta(milliseconds=int(stamps[i]) * date_gran), int(changesets[i]), bool(shown[i]))
             if info else _NO_META
         )
         rows.append(_row("node", int(ids[i]), meta, tag_lists[i], geom={"x": float(xs[i]), "y": float(ys[i])}))
@@ -425,6 +432,8 @@ def _dense_columns(buf, strings, gran, lat_off, lon_off, date_gran, schema):
         cols["user_id"] = pa.array(np.cumsum(zigzag(info[4])).astype(np.int32), t["user_id"])
     if 5 in info:
         cols["user"] = pa.array(names[np.cumsum(zigzag(info[5]))], t["user"])
+    if "visible" in t:
+        cols["visible"] = pa.array(info.get(6, np.ones(n, np.uint64)).astype(bool), t["visible"])
     if kv is not None and kv.size:
         ends = np.flatnonzero(kv == 0)
         starts = np.concatenate(([0], ends[:-1] + 1))
@@ -490,7 +499,8 @@ def decode_block_batches(block: bytes, schema) -> list:
 
 class PbfReader(DataSourceReader):
     def __init__(self, path: str, schema, bytes_per_partition: int, min_partitions: int,
-                 blobs_per_partition: int | None = None):
+                 blobs_per_partition: int | None = None, history: bool = False):
+        self.history = history
         self.path = path
         self.schema = schema
         self.bytes_per_partition = bytes_per_partition
@@ -501,7 +511,7 @@ class PbfReader(DataSourceReader):
         """Consecutive blobs grouped to about ``bytes_per_partition`` compressed
         bytes, but into at least ``min_partitions`` groups when there are enough
         blobs (or a fixed number of blobs per group when asked)."""
-        blobs = scan_blobs(self.path)
+        blobs = scan_blobs(self.path, self.history)
         if self.blobs_per_partition:
             step = self.blobs_per_partition
             return [BlobRange(self.path, tuple(blobs[i:i + step])) for i in range(0, len(blobs), step)]
@@ -531,7 +541,9 @@ class PbfDataSource(DataSource):
     """``spark.read.format("pbf").load(path)``.
 
     Options: ``bytesPerPartition`` (compressed bytes per task, default 32 MB),
-    ``minPartitions`` (default 1) or a fixed ``blobsPerPartition``.
+    ``minPartitions`` (default 1) or a fixed ``blobsPerPartition``.  With
+    ``history`` set to true, files with every version of each entity are read
+    too, and a column ``visible`` tells deleted versions.
     """
 
     @classmethod
@@ -539,7 +551,10 @@ class PbfDataSource(DataSource):
         return "pbf"
 
     def schema(self) -> str:
-        return SCHEMA
+        return SCHEMA + (", visible boolean" if self._history() else "")
+
+    def _history(self) -> bool:
+        return self.options.get("history", "").lower() == "true"
 
     def reader(self, schema) -> PbfReader:
         path = self.options.get("path")
@@ -550,7 +565,7 @@ class PbfDataSource(DataSource):
             path, schema,
             int(self.options.get("bytesPerPartition", BYTES_PER_PARTITION)),
             int(self.options.get("minPartitions", 1)),
-            int(fixed) if fixed else None,
+            int(fixed) if fixed else None, self._history(),
         )
 
 
