@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapdelta.functions.rows import distinct_on
+from mapdelta.functions.tags import sorted_entries
 from mapdelta.model import Snapshot
+from mapdelta.operators.changes import entities
+from mapdelta.operators.lines import way_geometries
 
 KINDS = (("node", "nodes"), ("way", "ways"), ("relation", "relations"))
 
@@ -74,3 +77,31 @@ def findings_by_changeset(findings: DataFrame, new: Snapshot) -> DataFrame:
     counts = reduce(DataFrame.unionByName, parts).groupBy("changeset_id", "user_id", "report").agg(F.count("*").alias("findings"))
     names = distinct_on(new.users.select(F.col("id").cast("int").alias("user_id"), F.col("name").alias("user_name")), "user_id")
     return counts.join(names, "user_id", "left").select("changeset_id", "user_id", "user_name", "report", "findings")
+
+
+def edit_survival(old: Snapshot, new: Snapshot) -> DataFrame:
+    """``(user_id, user_name, kind, kept, changed, deleted)``: what became of the entities each editor last edited in OLD.
+
+    An entity is kept when its content is the same in NEW: its tags and its
+    position (nodes), line (ways) or members (relations), so a moved node
+    changes its ways.  Metadata doesn't count.  NULL editors form one group.
+    """
+    before, after = _contents(old), _contents(new)
+    parts = []
+    for kind, rows in before.items():
+        now = after[kind].select("id", F.col("content").alias("now"), F.lit(True).alias("there"))
+        fate = F.when(F.col("there").isNull(), "deleted").when(F.col("content").eqNullSafe(F.col("now")), "kept").otherwise("changed")
+        parts.append(rows.join(now, "id", "left").select("user_id", F.lit(kind).alias("kind"), fate.alias("fate")))
+    counts = reduce(DataFrame.unionByName, parts).groupBy("user_id", "kind").agg(
+        *(F.count(F.when(F.col("fate") == fate, 1)).alias(fate) for fate in ("kept", "changed", "deleted")))
+    names = distinct_on(old.users.select(F.col("id").cast("int").alias("user_id"), F.col("name").alias("user_name")), "user_id")
+    return counts.join(names, "user_id", "left").select("user_id", "user_name", "kind", "kept", "changed", "deleted")
+
+
+def _contents(snap: Snapshot) -> dict[str, DataFrame]:
+    """``(id, user_id, content)`` of every entity by kind; contents are comparable."""
+    rows = entities(snap)
+    lines = way_geometries(snap.ways, snap.way_nodes, snap.nodes)
+    rows["way"] = rows["way"].join(lines, "id", "left")
+    own = {"node": "geom", "way": "linestring", "relation": "members"}
+    return {kind: df.select("id", "user_id", F.struct(sorted_entries("tags").alias("tags"), own[kind]).alias("content")) for kind, df in rows.items()}

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from mapdelta.functions.rows import distinct_rows
 from mapdelta.model import NEW, OLD, SCHEMAS, TABLES
 from mapdelta.operators import lines as lines_op
-from mapdelta.operators import changes, editors, moves, networks, quality, restrictions, roads, signposts, spatial, stretches
+from mapdelta.operators import changes, editors, moves, networks, quality, restrictions, road_lengths, roads, signposts, spatial, stretches
 from mapdelta.plans import export, pipeline
 from mapdelta.plans.compare import DELETED_REPORTS, MODIFIED_REPORTS, Comparison
 from mapdelta.session import run_folder
@@ -494,3 +494,15 @@ def findings_by_changeset(spark: SparkSession, folder: str) -> DataFrame:
     """Findings of the six reports by the changeset and editor that last touched them."""
     c = comparison(spark, folder)
     return editors.findings_by_changeset(pipeline.compare(c, run_folder(spark, "compare")), c.new)
+
+
+def edit_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the entities each editor last edited in OLD are kept, changed or deleted in NEW."""
+    c = comparison(spark, folder)
+    return editors.edit_survival(c.old, c.new)
+
+
+def road_length_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Metres of road per map cell and functional class in both snapshots."""
+    c = comparison(spark, folder)
+    return road_lengths.length_by_area(c.old_roads, c.new_roads)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from mapdelta.functions.geodesic import vincenty
 from mapdelta.functions.rows import comparable
 from mapdelta.model import LINE, NEW, OLD, TOLERANCE
-from mapdelta.operators import changes, editors, networks, restrictions, spatial, stretches
+from mapdelta.operators import changes, editors, networks, restrictions, road_lengths, spatial, stretches
 from mapdelta.plans import jobs
 from mapdelta.plans.compare import Comparison
 from mapdelta.sources.tables import read_snapshot
@@ -234,3 +234,49 @@ def test_findings_add_up_to_the_entities_of_each_report(spark, data_dir):
     owner = {r.id: r.changeset_id for r in c.new.nodes.collect()}
     moved = {r.id for r in keys.filter("report = 'modified_roads'").collect()}
     assert {r.changeset_id for r in rows if r.report == "modified_roads"} == {owner.get(i) for i in moved}
+
+
+# --- editors and areas ---------------------------------------------------------------
+
+
+def test_edit_survival_by_kind(spark):
+    old, new = MapBuilder(), MapBuilder()
+    new.move(3, 21, 20)  # changes way 22 too
+    del new.ways[26]
+    new.ways[27] = ({"barrier": "wall"}, new.ways[27][1])
+    new.relations[31] = (2, new.relations[31][1], new.relations[31][2])  # only another version
+    new.nodes.pop(10)  # way 27 loses a point
+    found = editors.edit_survival(old.build(spark, OLD), new.build(spark, NEW)).collect()
+    assert {(r.kind, r.kept, r.changed, r.deleted) for r in found} == {("node", 8, 1, 1), ("way", 4, 2, 1), ("relation", 1, 0, 0)}
+    assert {(r.user_id, r.user_name) for r in found} == {(1, "someone")}
+
+
+def test_every_entity_of_old_survives_in_old(spark, data_dir):
+    old = read_snapshot(spark, f"{data_dir}/odd", OLD)
+    found = editors.edit_survival(old, old).collect()
+    assert sum(r.kept for r in found) == sum(df.count() for df in changes.entities(old).values())
+    assert not any(r.changed or r.deleted for r in found)
+
+
+def test_road_lengths_are_cut_at_cell_borders(spark):
+    lines = {
+        "inside": [(0.01, 0.01), (0.05, 0.03)], "over": [(0.03, 0.03), (0.20, 0.11), (-0.07, -0.01)],
+        "border": [(0.0625, 0.01), (0.0625, 0.05)], "corner": [(0.0, 0.0), (0.125, 0.125)], "point": [(0.3, 0.3), (0.3, 0.3)],
+    }
+    schema = "id long, fc string, linestring " + LINE.simpleString()
+    roads = spark.createDataFrame([(i, fc, p) for i, (fc, p) in enumerate(lines.items())] + [(9, "none", None)], schema)
+    found = {(r.fc, r.cell_x, r.cell_y): r for r in road_lengths.length_by_area(roads, roads.filter("fc <> 'corner'")).collect()}
+    want, total = defaultdict(float), defaultdict(float)
+    for fc, points in lines.items():
+        for (ax, ay), (bx, by) in zip(points, points[1:]):
+            metres, steps = float(vincenty(*(np.array([v]) for v in (ax, ay, bx, by)))[0]), 20_000
+            total[fc] += metres
+            for k in range(steps if metres else 0):
+                t = (k + 0.5) / steps
+                want[fc, math.floor(16 * (ax + (bx - ax) * t)), math.floor(16 * (ay + (by - ay) * t))] += metres / steps
+    assert found.keys() == want.keys()
+    for key, r in found.items():
+        assert r.old_m == pytest.approx(want[key], abs=total[key[0]] / 5000)
+        assert r.new_m == (0 if key[0] == "corner" else pytest.approx(r.old_m))
+    for fc, metres in total.items():
+        assert sum(r.old_m for r in found.values() if r.fc == fc) == pytest.approx(metres)
