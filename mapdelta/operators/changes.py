@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mapdelta.functions.rows import distinct_on
+from mapdelta.functions.rows import comparable, distinct_on
 from mapdelta.functions.tags import sorted_entries
-from mapdelta.model import POINT, SCHEMAS, Snapshot
+from mapdelta.model import POINT, SCHEMAS, TABLE_KEYS, TABLES, Snapshot
 
 MEMBERS = T.ArrayType(T.StructType([
     T.StructField("type", T.StringType()), T.StructField("id", T.LongType()), T.StructField("role", T.StringType()),
@@ -76,3 +77,49 @@ def apply_changes(current: dict[str, DataFrame], changes: DataFrame) -> dict[str
         kept = rows.join(own.select("id"), "id", "left_anti")
         out[kind] = kept.unionByName(own.filter("action <> 'delete'").select(*rows.columns))
     return out
+
+
+# --- edits to the raw tables ----------------------------------------------------
+
+
+@dataclass(frozen=True)
+class Edits:
+    """Edits to the six tables of a snapshot, entity by entity.
+
+    ``ids`` holds, per table, the ``id`` of each entity whose rows are replaced
+    (the way of way nodes, the relation of members); ``rows`` holds all rows that
+    these entities have afterwards, none for deleted ones.
+    """
+
+    ids: dict[str, DataFrame]
+    rows: Snapshot
+
+    def apply(self, snap: Snapshot) -> Snapshot:
+        """``snap`` after the edits; applying them again changes nothing.
+
+        The edited ids are few, so Spark broadcasts them and no table is shuffled.
+        """
+        return Snapshot(snap.name, *(
+            snap.table(t).join(self.ids[t].withColumnRenamed("id", owner(t)), owner(t), "left_anti")
+            .select(*snap.table(t).columns).unionByName(self.rows.table(t))
+            for t in TABLES
+        ))
+
+
+def owner(table: str) -> str:
+    """The column that names the entity a row of ``table`` belongs to."""
+    return TABLE_KEYS[table][0]
+
+
+def edits_between(before: Snapshot, after: Snapshot) -> Edits:
+    """The edits that turn ``before`` into ``after``, repeated rows apart: every
+    entity with a row that only one of them has."""
+    ids, rows = {}, []
+    for t in TABLES:
+        sides = [before.table(t).withColumn("__side", F.lit(1)), after.table(t).withColumn("__side", F.lit(2))]
+        both, keys = comparable(sides[0].unionByName(sides[1]))
+        keys.remove("__side")
+        seen = both.groupBy(*keys).agg(F.bit_or("__side").alias("__sides"))
+        ids[t] = seen.filter("__sides <> 3").select(F.col(owner(t)).alias("id")).distinct()
+        rows.append(after.table(t).join(ids[t].withColumnRenamed("id", owner(t)), owner(t), "left_semi").select(*after.table(t).columns))
+    return Edits(ids, Snapshot(after.name, *rows))

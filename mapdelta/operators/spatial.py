@@ -129,15 +129,20 @@ def deleted_roads(missing: DataFrame, new_roads: DataFrame, tolerance: float = T
 
     ``new_points`` (NEW nodes with ``geom``) only serve to find hot cells.
     """
-    old, new, cond, dist = _near_pairs(missing, new_roads, tolerance, cell, target, new_points)
-    hidden = old.join(new, cond & (dist <= tolerance), "left_semi").select("id").distinct()
     return (
         missing.filter(F.col("linestring").isNotNull())
-        .join(hidden, "id", "left_anti")
+        .join(hidden_roads(missing, new_roads, tolerance, cell, target, new_points), "id", "left_anti")
         .select("id", "highway", "linestring")
     )
 
 
+def hidden_roads(missing: DataFrame, new_roads: DataFrame, tolerance: float = TOLERANCE,
+                 cell: float = CELL, target: int = CELL_TARGET, new_points: DataFrame | None = None) -> DataFrame:
+    """``id`` of the missing roads with a NEW road line within ``tolerance``."""
+    old, new, cond, dist = _near_pairs(missing, new_roads, tolerance, cell, target, new_points)
+    return old.join(new, cond & (dist <= tolerance), "left_semi").select("id").distinct()
+
+
 def deleted_road_neighbours(missing: DataFrame, new_roads: DataFrame, tolerance: float = TOLERANCE,
                             cell: float = CELL, target: int = CELL_TARGET,
                             new_points: DataFrame | None = None) -> DataFrame:

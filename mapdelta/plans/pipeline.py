@@ -20,7 +20,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapdelta.functions.rows import row_hash
@@ -103,10 +103,20 @@ def compare(c: Comparison, root: str, reports: tuple[str, ...] = REPORTS, parall
     inputs = _inputs(c)
     prepare_roads(c, root, old_lines=False, inputs=inputs)
     missing = [name for name in reports if not commit.made_from(spark, root, name, inputs)]
-    plans = {name: c.report(name) for name in missing}  # built here: plan building is not thread-safe
+    publish_all({name: c.report(name) for name in missing}, root, inputs, parallel)
+    return stored_keys(spark, root, reports)
+
+
+def publish_all(plans: dict[str, DataFrame], root: str, inputs: str | None = None, parallel: int = 3) -> None:
+    """Commits tables under ``root``, up to ``parallel`` at once; their plans are built already,
+    as plan building is not thread-safe."""
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        for future in [pool.submit(commit.publish, plans[name], root, name, inputs=inputs) for name in missing]:
+        for future in [pool.submit(commit.publish, plan, root, name, inputs=inputs) for name, plan in plans.items()]:
             future.result()
+
+
+def stored_keys(spark: SparkSession, root: str, reports: tuple[str, ...] = REPORTS) -> DataFrame:
+    """``(report, id, member_id)`` for each row of the reports committed under ``root``."""
     keys = [report_keys(name, commit.read(spark, root, name)) for name in reports]
     if not keys:
         return spark.createDataFrame([], "report string, id bigint, member_id bigint")
