@@ -1,9 +1,11 @@
 """Removes lines that repeat across documents, keeping the last document's copy.
 
-Line hashes are gathered in levelled runs: each batch of documents adds one
-sorted run of ``(key, n_docs, last_rank)``, and runs of a level are merged into
-one of the next when there are enough.  Documents are then joined with the runs
-and lose the lines found there.
+Line hashes are gathered in levelled sorted runs of ``(key, n_docs, last_rank)``.
+Documents come in batches, the last ones first.  Once a run counts enough
+documents for a line, no earlier document can change what is known about it:
+each new batch is anti-joined with these lines and adds a run of all others.
+Runs of a level are compacted into one of the next when there are enough.
+Documents are then joined with the runs and lose the lines found there.
 """
 
 from __future__ import annotations
@@ -21,20 +23,29 @@ from mapdelta.llm.tables import stored
 
 
 class LineRuns:
-    """Levelled sorted runs of line keys with their document counts."""
+    """Levelled sorted runs of line keys with their document counts.
 
-    def __init__(self, fanout: int = 4):
+    ``enough`` is the number of documents from which on a line counts as repeated.
+    """
+
+    def __init__(self, enough: int, fanout: int = 3):
+        self.enough = enough
         self.fanout = fanout
         self.levels: list[list[DataFrame]] = [[]]
 
     def add(self, keys: DataFrame) -> None:
-        """Adds the ``(key, rank)`` rows of a batch; a document's rows must all be in one batch."""
+        """Adds the ``(key, rank)`` rows of a batch, all of lower rank than those of earlier batches."""
         own = keys.distinct().groupBy("key").agg(F.count("*").alias("n_docs"), F.max("rank").alias("last_rank"))
+        for run in self.runs():
+            own = own.join(run.where(F.col("n_docs") >= self.enough).select("key").hint("merge"), "key", "left_anti")
         self._put(own, 0)
 
-    def merged(self) -> DataFrame:
-        """One row per key over all runs."""
-        return _merge([run for level in self.levels for run in level])
+    def runs(self) -> list[DataFrame]:
+        return [run for level in self.levels for run in level]
+
+    def repeated(self) -> DataFrame:
+        """The keys that enough documents hold, with the highest rank of these."""
+        return _merge(self.runs()).where(F.col("n_docs") >= self.enough).select("key", "last_rank")
 
     def _put(self, run: DataFrame, level: int) -> None:
         if level == len(self.levels):
@@ -68,13 +79,14 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20,
     names = docs.columns
     docs = docs.withColumns({"__rank": F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))})
     keys = docs.select(F.col("__rank").alias("rank"), "text").mapInArrow(_keys(min_chars), "rank long, key binary")
-    keys = stored(keys.withColumn("batch", F.pmod(F.xxhash64("rank"), F.lit(batches))), "line-keys", "batch")
-    runs = LineRuns(batches)
-    for batch in range(batches):
-        runs.add(keys.where(F.col("batch") == batch).select("key", "rank"))
-    repeated = runs.merged().where(F.col("n_docs") >= min_docs)
+    cuts = docs.approxQuantile("__rank", [n / batches for n in range(1, batches)], 0.01)
+    batch = sum(((F.col("rank") <= F.lit(cut)).cast("int") for cut in cuts), F.lit(0))
+    keys = stored(keys.withColumn("batch", batch), "line-keys", "batch")
+    runs = LineRuns(min_docs)
+    for number in range(batches):
+        runs.add(keys.where(F.col("batch") == number).select("key", "rank"))
     drops = (
-        keys.select("key", "rank").distinct().join(repeated, "key").where("rank < last_rank")
+        keys.select("key", "rank").distinct().join(runs.repeated(), "key").where("rank < last_rank")
         .groupBy(F.col("rank").alias("__rank")).agg(F.collect_list("key").alias("__drop"))
     )
     kinds = {f.name: f.dataType.simpleString() for f in docs.schema if f.name in names}

@@ -14,7 +14,7 @@ from mapdelta.llm.components import components
 from mapdelta.llm.decontamination import benchmark_hits, drop_contaminated
 from mapdelta.llm.exact_dedup import exact_duplicates
 from mapdelta.llm.language_id import identify_languages
-from mapdelta.llm.line_dedup import drop_repeated_lines
+from mapdelta.llm.line_dedup import LineRuns, drop_repeated_lines
 from mapdelta.llm.ngram_join import block_keys, keep_first, similar_groups, size_classes, spanning_links
 from mapdelta.llm.packing import pack, place
 from mapdelta.llm.secrets import _random, find_secrets, randomness, span_text
@@ -113,6 +113,25 @@ def test_repeated_lines_stay_in_the_last_document(docs, rows):
         assert (r.n_lines, r.n_dropped, r.text or "") == (len(lines), len(lines) - len(kept), "\n".join(kept))
 
 
+def test_batches_add_only_lines_that_no_run_settles(spark):
+    batches = [  # rank and keys of each document, last documents first
+        [(99, "abc"), (98, "ab"), (97, "ad"), (97, "a")], [(80, "abe"), (79, "b")], [(60, "abde"), (59, "c")],
+        [(40, "abcf")], [(20, "def"), (10, "a")],
+    ]
+    runs, added, holders = LineRuns(enough=3), [], {}
+    for batch in batches:
+        pairs = [(key.encode(), rank) for rank, keys in batch for key in keys]
+        runs.add(spark.createDataFrame(pairs, "key binary, rank long"))
+        newest = runs.levels[0][-1:] or runs.levels[1][-1:]  # the third batch is compacted at once
+        added.append({bytes(r.key).decode() for r in newest[0].collect()})
+        for key, rank in pairs:
+            holders.setdefault(key.decode(), set()).add(rank)
+    assert added[0] == set("abcd") and added[1] == set("be")  # a has three documents
+    assert added[3] == set("cf") and added[4] == set("def")  # after compaction, b has too
+    assert {(bytes(r.key).decode(), r.last_rank) for r in runs.repeated().collect()} == {
+        (key, max(ranks)) for key, ranks in holders.items() if len(ranks) >= 3}
+
+
 def test_benchmark_passages(spark, docs, rows):
     items = [(1, rows[0][1] + " tail"), (2, "x " + " ".join(rows[5][1].split()[:12])), (3, "theta iota kappa"), (4, None), (5, "...")]
     benchmark = spark.createDataFrame(items, "item_id int, text string")
