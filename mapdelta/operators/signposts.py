@@ -88,6 +88,17 @@ def signposts(on: DataFrame, signed_off: DataFrame) -> DataFrame:
     return distinct_on(both.filter(has_any_key("tags", DEST_KEYS)), "id")
 
 
+def lossy_signposts(signs: DataFrame, new_ways: DataFrame) -> DataFrame:
+    """``lost_destinations`` without the NEW line, and without the OLD one if ``signs`` has none."""
+    old = signs.select(*(F.col(c).alias(f"{c}_verify") for c in present(signs, *SIGNPOST_COLUMNS)))
+    new = new_ways.select(F.col("id").alias("id_public"), F.col("tags").alias("tags_public"))
+    return distinct_on(
+        old.join(new, old["id_verify"] == new["id_public"])
+        .filter(lost_any("tags_verify", "tags_public", LOSS_KEYS)),
+        "id_verify",
+    )
+
+
 def lost_destinations(signs: DataFrame, new_ways: DataFrame, new_way_nodes: DataFrame,
                       new_nodes: DataFrame) -> DataFrame:
     """Signposts whose NEW way (road or not) has a NULL value for a lost key.
@@ -95,17 +106,7 @@ def lost_destinations(signs: DataFrame, new_ways: DataFrame, new_way_nodes: Data
     The NEW line is built only for the ways that pass, so the cost of the line
     builder follows the number of findings, not the size of the NEW map.
     """
-    old = signs.select(
-        F.col("id").alias("id_verify"),
-        F.col("tags").alias("tags_verify"),
-        F.col("linestring").alias("linestring_verify"),
-    )
-    new = new_ways.select(F.col("id").alias("id_public"), F.col("tags").alias("tags_public"))
-    pairs = distinct_on(
-        old.join(new, old["id_verify"] == new["id_public"])
-        .filter(lost_any("tags_verify", "tags_public", LOSS_KEYS)),
-        "id_verify",
-    )
+    pairs = lossy_signposts(signs, new_ways)
     lines = way_lines(new_way_nodes, new_nodes, pairs.select(F.col("id_public").alias("id"))).select(
         F.col("id").alias("id_public"), F.col("linestring").alias("linestring_public")
     )

@@ -129,15 +129,17 @@ class Comparison:
             OLD, signposts.off_ramps(self.old_road_rows, self.old.way_nodes, self.new.nodes), "way_id"
         ).select("way_id", "way_tags", "node_tags", "linestring"))
 
+    @property
+    def signpost_rows(self) -> DataFrame:
+        """Signposts (``id, tags``), with lines only when stored OLD ones are given."""
+        return signposts.signposts(
+            signposts.on_ramps(self.old_road_rows, self.old.ways, self.old.way_nodes),
+            signposts.signed_off_ramps(signposts.off_ramps(self.old_road_rows, self.old.way_nodes, self.new.nodes)),
+        )
+
     @property
     def signposts(self) -> DataFrame:
-        def build():
-            light = signposts.signposts(
-                signposts.on_ramps(self.old_road_rows, self.old.ways, self.old.way_nodes),
-                signposts.signed_off_ramps(signposts.off_ramps(self.old_road_rows, self.old.way_nodes, self.new.nodes)),
-            )
-            return self.with_lines(OLD, light).select(*signposts.SIGNPOST_COLUMNS)
-        return self._memo("signposts", build)
+        return self._memo("signposts", lambda: self.with_lines(OLD, self.signpost_rows).select(*signposts.SIGNPOST_COLUMNS))
 
     @property
     def missing_roads(self) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from mapdelta.functions.rows import distinct_rows
 from mapdelta.model import NEW, OLD, SCHEMAS, TABLES
 from mapdelta.operators import lines as lines_op
-from mapdelta.operators import changes, editors, moves, networks, quality, restrictions, road_lengths, roads, signposts, spatial, stretches
+from mapdelta.operators import changes, editors, moves, networks, quality, repairs, restrictions, road_lengths, roads, signposts, spatial, stretches
 from mapdelta.plans import export, pipeline
 from mapdelta.plans.compare import DELETED_REPORTS, MODIFIED_REPORTS, Comparison
 from mapdelta.session import run_folder
@@ -506,3 +506,12 @@ def road_length_by_area(spark: SparkSession, folder: str) -> DataFrame:
     """Metres of road per map cell and functional class in both snapshots."""
     c = comparison(spark, folder)
     return road_lengths.length_by_area(c.old_roads, c.new_roads)
+
+
+def restore_lost_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Edits to NEW that give back names, destinations and turn restrictions lost since OLD."""
+    c = comparison(spark, folder)
+    unnamed = roads.deleted_names(c.new_road_rows, c.old_road_rows)
+    unsigned = signposts.lossy_signposts(c.signpost_rows, c.new.ways)
+    return repairs.restored_tags(c.old.ways, c.new.ways, unnamed, unsigned).unionByName(
+        repairs.restored_restrictions(c.old, c.new))
