@@ -38,11 +38,12 @@ _SLACK = 1e-9
 SEGMENT_FIELDS = ("ax", "ay", "bx", "by")
 
 
-def segment_cells(df: DataFrame, keys: list[str], grow: float, cell: float = CELL) -> DataFrame:
+def segment_cells(df: DataFrame, keys: list[str], grow: float | Column, cell: float = CELL) -> DataFrame:
     """One row per (key..., segment, cell): ``keys + ax, ay, bx, by, cx, cy``.
 
     ``df`` holds ``keys`` and a non-NULL ``linestring``.  Each segment keeps its
-    exact end points; only the cell listing uses the split pieces.  The cells
+    exact end points; only the cell listing uses the split pieces.  Boxes grow by
+    ``grow`` degrees, a number or an expression over the end points.  The cells
     come from three generators (piece, column, row), which stay in generated
     code; a cell shared by two adjacent pieces of one long segment is listed
     twice, which neither join minds.
@@ -81,7 +82,7 @@ def _crowded(cells: DataFrame, target: int) -> DataFrame:
     )
 
 
-def near_segments(missing: DataFrame, new_roads: DataFrame, tolerance: float = TOLERANCE, cell: float = CELL,
+def near_segments(missing: DataFrame, new_roads: DataFrame, tolerance: float | Column = TOLERANCE, cell: float = CELL,
                   target: int = CELL_TARGET, new_points: DataFrame | None = None) -> tuple:
     """Segments of missing roads (``o``), of NEW roads (``n``) and the condition under which two may be near.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from mapdelta.functions.rows import distinct_rows
 from mapdelta.model import NEW, OLD, SCHEMAS, TABLES
 from mapdelta.operators import lines as lines_op
-from mapdelta.operators import changes, editors, moves, networks, quality, repairs, restrictions, road_lengths, roads, signposts, spatial, stretches
+from mapdelta.operators import changes, editors, moves, networks, quality, repairs, replacements, restrictions, road_lengths, roads, signposts, spatial, stretches
 from mapdelta.plans import export, pipeline
 from mapdelta.plans.compare import DELETED_REPORTS, MODIFIED_REPORTS, Comparison
 from mapdelta.session import run_folder
@@ -515,3 +515,10 @@ def restore_lost_features(spark: SparkSession, folder: str) -> DataFrame:
     unsigned = signposts.lossy_signposts(c.signpost_rows, c.new.ways)
     return repairs.restored_tags(c.old.ways, c.new.ways, unnamed, unsigned).unionByName(
         repairs.restored_restrictions(c.old, c.new))
+
+
+def replaced_roads(spark: SparkSession, folder: str) -> DataFrame:
+    """The NEW road drawn in place of each road missing from NEW, and the gap between their lines."""
+    c = comparison(spark, folder)
+    added = c.with_lines(NEW, roads.missing_roads(c.new_road_rows, c.old_road_rows))  # NEW ids that are no OLD road
+    return replacements.replaced_roads(stored(c.missing_roads, "missing-roads"), stored(added, "added-roads"))
