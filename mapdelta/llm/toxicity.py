@@ -2,7 +2,8 @@
 
 Each class has its own Kneser-Ney model of characters after the three before
 them; both back off to the same continuation counts, so expressions rare in
-both say little.  A text's score comes from the passage where the toxic model's
+both say little.  Characters are read as 64 symbols, so a table of all possible
+grams has 2**24 entries, whatever the size of the corpus.  A text's score comes from the passage where the toxic model's
 log-likelihood, divided by the passage's length, exceeds the ordinary one most.
 The more passages a text has, the higher the most toxic of them comes out by
 chance, so scores are fitted to texts of all lengths, joined ones included.
@@ -12,7 +13,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mapdelta.llm.spans import SPAN_BYTES, text_bytes
@@ -20,15 +22,29 @@ from mapdelta.llm.tables import Marks, stored
 
 #: bytes whose likelihoods are added up and divided by their number
 PASSAGE = 20
-#: bits of the hashed tables that hold the log-ratios, at least
-LEAST_BITS = 21
-#: odd factor that spreads grams over the slots; its product with any gram fits 63 bits
-SPREAD = 1640531527
+#: bits of a symbol; a gram has four symbols
+BITS = 6
 DISCOUNT = 0.75
 CLASSES = ("ordinary", "toxic")
 
-_FOLD = np.arange(256, dtype=np.uint32)
-_FOLD[0x41:0x5B] += 0x20
+
+
+def _symbols() -> np.ndarray:
+    """The symbol of each byte: letters without case, digits as one, and kinds of punctuation.
+
+    Bytes outside ASCII keep their five low bits, which tells letters of most
+    alphabets apart but for their case.
+    """
+    symbols = np.zeros(256, np.uint32)  # white space and control characters
+    symbols[0x21:0x7F] = 28
+    for number, members in ((27, "0123456789"), (29, ".,;:!?"), (30, "'\"-_"), (31, "@#$%&*")):
+        symbols[[ord(c) for c in members]] = number
+    symbols[0x41:0x5B] = symbols[0x61:0x7B] = np.arange(1, 27)
+    symbols[0x80:] = 32 + np.arange(128) % 32
+    return symbols
+
+
+SYMBOLS = _symbols()
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame, most: int = 3000) -> DataFrame:
@@ -52,7 +68,7 @@ def _scored(docs: DataFrame, labelled: DataFrame, most: int = 3000) -> DataFrame
     if model is not None:
         slope = (4.0, 0.0, -2.0)  # with a single labelled text there is nothing to fit to
         halves = [_model(grams, (1 - half,)) for half in (0, 1)]
-        if None not in halves:
+        if all(half is not None for half in halves):
             sample = texts.join(F.broadcast(_sample(ids, most)), "doc_id").select("half", "toxic", "text")
             fits = sample.mapInArrow(_held_out(halves), "toxic int, ratio double, length double").toPandas()
             slope = logistic(*with_longer(*(fits[name].to_numpy() for name in ("ratio", "length", "toxic"))))
@@ -95,41 +111,32 @@ def _marked(marks: Marks):
     return run
 
 
-def _model(grams: DataFrame, halves: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray] | None:
-    """Log-ratios by hashed gram (nan where unseen) and by its first three bytes; None if a class is missing.
-
-    The tables have at least four slots for each gram.  Where two still share
-    one, the more frequent decides.
-    """
+def _model(grams: DataFrame, halves: tuple[int, ...]) -> np.ndarray | None:
+    """The log-ratio of every possible gram, unseen ones by their first three symbols; None if a class is missing."""
     grams = grams.select("gram", *(sum(F.col(f"{name}{half}") for half in halves).alias(name) for name in CLASSES)).where("ordinary + toxic > 0")
-    size = grams.agg(F.count("*").alias("n"), *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in CLASSES)).first()
-    if not size["ordinary"] or not size["toxic"]:
+    ratios = log_ratios(grams).select(F.col("gram").cast("int"), *(F.col(name).cast("float") for name in ("ratio", "context_ratio")), *CLASSES)
+    found = ratios.toArrow()  # at most one row for each possible gram
+    if not all(pc.any(pc.greater(found.column(name), 0)).as_py() for name in CLASSES):
         return None
-    bits = min(max(LEAST_BITS, (4 * size["n"] - 1).bit_length()), 32)
-    by_gram, by_context = np.full(1 << bits, np.nan, np.float32), np.zeros(1 << bits, np.float32)
-    columns = [
-        (F.lit(True), _slot_column("gram", bits), F.col("ordinary") + F.col("toxic"), F.col("ratio")),
-        (F.lit(False), _slot_column("context", bits), F.col("seen"), F.col("context_ratio")),
-    ]
-    rows = [F.struct(*(c.alias(name) for c, name in zip(row, ("whole", "slot", "n", "ratio"), strict=True))) for row in columns]
-    ratios = log_ratios(grams).select(F.inline(F.array(*rows)))
-    found = ratios.groupBy("whole", "slot").agg(F.max(F.struct("n", "ratio"))["ratio"].cast("float").alias("ratio")).toArrow()
-    whole, slot, ratio = (found.column(name).to_numpy() for name in ("whole", "slot", "ratio"))
-    by_gram[slot[whole]], by_context[slot[~whole]] = ratio[whole], ratio[~whole]
-    return by_gram, by_context
+    gram, ratio, unseen = (found.column(name).to_numpy() for name in ("gram", "ratio", "context_ratio"))
+    contexts = np.zeros(1 << 3 * BITS, np.float16)
+    contexts[gram >> BITS] = unseen
+    model = np.repeat(contexts, 1 << BITS)
+    model[gram] = ratio
+    return model
 
 
 def log_ratios(grams: DataFrame) -> DataFrame:
     """Adds the log-ratios of the two models to ``grams (gram, ordinary, toxic)``.
 
     ``ratio`` is that of the gram; ``context_ratio`` is that of any unseen gram
-    after the same three bytes, ``context``, which occur ``seen`` times.
+    after the same three symbols.
     """
-    context, shorter = F.shiftright("gram", 8), F.col("gram").bitwiseAND(0xFFFFFF)
-    # the two middle bytes are part of every group below, so one exchange serves all
-    grams = grams.withColumns({"context": context, "shorter": shorter, "middle": F.shiftright(shorter, 8)}).repartition("middle")
+    context, shorter = F.shiftright("gram", BITS), F.col("gram").bitwiseAND((1 << 3 * BITS) - 1)
+    # the two middle symbols are part of every group below, so one exchange serves all
+    grams = grams.withColumns({"context": context, "shorter": shorter, "middle": F.shiftright(shorter, BITS)}).repartition("middle")
     after, before, around = (Window.partitionBy(*by) for by in (("middle", "context"), ("middle", "shorter"), ("middle",)))
-    # shared back-off: in how many contexts the last bytes occur
+    # shared back-off: in how many contexts the last symbols occur
     grams = grams.withColumn("shared", F.count("*").over(before) / F.count("*").over(around))
     for name in CLASSES:
         seen, kinds = F.sum(name).over(after), F.sum((F.col(name) > 0).cast("int")).over(after)
@@ -140,25 +147,15 @@ def log_ratios(grams: DataFrame) -> DataFrame:
         weights.append(F.when(F.col(f"{name}_seen") > 0, DISCOUNT * F.col(f"{name}_kinds") / seen).otherwise(1.0))
         chances.append(F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) / seen + weights[-1] * F.col("shared"))
     return grams.select(
-        "gram", *CLASSES, "context", (F.col("ordinary_seen") + F.col("toxic_seen")).alias("seen"),
+        "gram", *CLASSES,
         F.log(chances[1] / chances[0]).alias("ratio"), F.log(weights[1] / weights[0]).alias("context_ratio"),
     )
 
 
 def _grams(text: np.ndarray) -> np.ndarray:
-    """Four consecutive bytes as one number, for each byte of a text and those before it."""
-    b = np.concatenate([np.full(3, 0x20, np.uint32), _FOLD[text]])
-    return b[:-3] << 24 | b[1:-2] << 16 | b[2:-1] << 8 | b[3:]
-
-
-def _slot(grams: np.ndarray, table: np.ndarray) -> np.ndarray:
-    bits = len(table).bit_length() - 1
-    return (grams.astype(np.uint32) * np.uint32(SPREAD)) >> np.uint32(32 - bits)
-
-
-def _slot_column(gram: str, bits: int) -> Column:
-    """The same as ``_slot``, for a column."""
-    return F.shiftright((F.col(gram) * F.lit(SPREAD).cast("long")).bitwiseAND(0xFFFFFFFF), 32 - bits)
+    """Four consecutive symbols as one number, for each byte of a text and those before it."""
+    b = np.concatenate([np.zeros(3, np.uint32), SYMBOLS[text]])
+    return b[:-3] << 3 * BITS | b[1:-2] << 2 * BITS | b[2:-1] << BITS | b[3:]
 
 
 def _count(batches):
@@ -173,14 +170,11 @@ def _count(batches):
             yield pa.RecordBatch.from_pydict({"half": half, "toxic": toxic, "gram": grams.astype(np.int64), "n": n})
 
 
-def highest_ratio(text: np.ndarray, model: tuple[np.ndarray, np.ndarray]) -> float:
+def highest_ratio(text: np.ndarray, model: np.ndarray) -> float:
     """The highest mean log-ratio of any passage of a text."""
     best = 0.0
     for at in range(0, len(text), SPAN_BYTES):
-        grams = _grams(text[max(0, at - PASSAGE) : at + SPAN_BYTES])
-        ratios = model[0][_slot(grams, model[0])]
-        new = np.flatnonzero(np.isnan(ratios))
-        ratios[new] = model[1][_slot(grams[new] >> np.uint32(8), model[1])]
+        ratios = model[_grams(text[max(0, at - PASSAGE) : at + SPAN_BYTES])]
         sums = np.concatenate([[0], np.cumsum(ratios, dtype=np.float64)])
         width = min(PASSAGE, len(ratios))
         best = max(best, float((sums[width:] - sums[:-width]).max()) / max(width, PASSAGE // 2))
@@ -228,13 +222,13 @@ def _lengths(column: pa.Array) -> np.ndarray:
     return np.log(np.maximum(np.diff(bounds) / PASSAGE, 1))
 
 
-def _ratios(column: pa.Array, models: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+def _ratios(column: pa.Array, models: list[np.ndarray]) -> np.ndarray:
     """Each text's highest ratio under its model."""
     data, bounds = text_bytes(column)
     return np.array([highest_ratio(data[a:b], m) for a, b, m in zip(bounds[:-1], bounds[1:], models, strict=True)], float)
 
 
-def _held_out(halves: list[tuple[np.ndarray, np.ndarray]]):
+def _held_out(halves: list[np.ndarray]):
     def run(batches):
         for batch in batches:
             ratios = _ratios(batch.column("text"), [halves[half] for half in batch.column("half").to_pylist()])
@@ -244,7 +238,7 @@ def _held_out(halves: list[tuple[np.ndarray, np.ndarray]]):
     return run
 
 
-def _score(model: tuple[np.ndarray, np.ndarray] | None, slope: tuple[float, float, float] | None):
+def _score(model: np.ndarray | None, slope: tuple[float, float, float] | None):
     def run(batches):
         for batch in batches:
             scores = np.zeros(len(batch))

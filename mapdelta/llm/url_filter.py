@@ -7,6 +7,8 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mapdelta.llm.tables import stored
+
 #: (verdict, rule); a rule is a host, with all hosts below it, and the start of a path
 RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
@@ -23,6 +25,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], labelled: DataFra
     pages = pages.withColumns(url_parts()).withColumn("rule", fitting_rule(rules))
     train = labelled.where("verdict IN ('allow', 'block')").withColumns(url_parts())
     train = train.select(_grams().alias("__grams"), (F.col("verdict") == "block").cast("double").alias("label"))
+    train = stored(train, "url-verdicts")  # read by every step of the training
     guess = F.lit("allow")
     if train.select("label").distinct().count() == 2:
         hashing = HashingTF(numFeatures=buckets, binary=True, inputCol="__grams", outputCol="__features")

@@ -21,7 +21,7 @@ from mapdelta.llm.secrets import _random, find_secrets, randomness, span_text
 from mapdelta.llm.sharding import draw_large, matrix_row, shuffle_into_shards
 from mapdelta.llm.spans import hash_spans
 from mapdelta.llm.token_ids import WordIds
-from mapdelta.llm.toxicity import drop_toxic, score_toxicity
+from mapdelta.llm.toxicity import DISCOUNT, SYMBOLS, drop_toxic, log_ratios, score_toxicity
 from mapdelta.llm.url_filter import RULES, decided_urls, judge_urls
 
 SPACE = " \t\n\x0b\x0c\r"
@@ -286,6 +286,44 @@ def test_toxicity_learns_from_all_labelled_texts(spark):
     assert [i for i in range(200, 240) if (scores[i] >= 0.7) != bool(i % 2)] == []
 
 
+def test_log_ratios_equal_kneser_ney(spark):
+    """Both models worked out gram by gram on made-up counts."""
+    rng = random.Random(8)
+    symbols = sorted(set(SYMBOLS[list(b"ab c,1")].tolist()))
+    counts = {tuple(rng.choices(symbols, k=4)): [rng.randrange(4), rng.randrange(1, 4)] for _ in range(300)}
+
+    def chance(gram, k):
+        after = [n[k] for g, n in counts.items() if g[:3] == gram[:3]]
+        shared = len([g for g in counts if g[1:] == gram[1:]]) / len([g for g in counts if g[1:3] == gram[1:3]])
+        if not sum(after):
+            return shared
+        seen = counts[gram][k]
+        return (max(seen - DISCOUNT, 0) + DISCOUNT * sum(n > 0 for n in after) * shared) / sum(after)
+
+    numbers = {sum(s << 6 * (3 - i) for i, s in enumerate(gram)): gram for gram in counts}
+    grams = spark.createDataFrame([(number, *counts[gram]) for number, gram in numbers.items()], "gram long, ordinary long, toxic long")
+    found = {numbers[r.gram]: r.ratio for r in log_ratios(grams).collect()}
+    assert found == {gram: pytest.approx(np.log(chance(gram, 1) / chance(gram, 0))) for gram in counts}
+
+
+def test_symbols_drop_case_and_keep_letters_apart():
+    assert len(set(SYMBOLS[list(b"abcdefghijklmnopqrstuvwxyz")].tolist())) == 26 and SYMBOLS.max() < 64
+    for word in ("Straße", "ÉTÉ", "Привет", "ΛΌΓΟΣ"):
+        assert [SYMBOLS[b] for b in word.encode()][-1] != SYMBOLS[0x20]
+    assert SYMBOLS[list("ÀÉÜ".encode())].tolist() == SYMBOLS[list("àéü".encode())].tolist()
+
+
+def test_joined_clean_texts_are_no_more_toxic(spark):
+    rng = random.Random(9)
+    plain = ["the", "river", "runs", "under", "old", "bridge", "and", "children", "play", "there"]
+    rude = ["blargface", "blargnose", "blarghead"]  # made-up insults
+    rows = [(i, " ".join(rng.choices(plain, k=40) + rng.choices(rude, k=4) * (i % 2))) for i in range(400)]
+    joined = [(1000 + k, "\n".join(text for i, text in rows[200 + k :] if i % 2 == 0)) for k in range(5)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in score_toxicity(spark.createDataFrame(rows + joined, SCHEMA), labels).collect()}
+    assert max(scores[i] for i, _ in joined) < 0.7
+
+
 def test_languages_on_held_out_texts(spark):
     rng = random.Random(5)
     words = {"en": "the of and with that from this", "de": "der und nicht über eine schön auch", "fr": "les être avec dans où très cette"}
