@@ -411,7 +411,8 @@ def write_shapefile(spark: SparkSession, folder: str) -> DataFrame:
 def load_extract_pair(spark: SparkSession, old_path: str, new_path: str, store_root: str) -> DataFrame:
     """Decodes both PBF extracts, stores the six tables of each side by side and
     returns every stored way with its line: ``(snapshot, id, tags, nodes, linestring)``."""
-    snaps = {name: extract.snapshot_from_entities(extract.read_extract(spark, path), name)
+    # six tables come from each extract, so it is decoded once and stored
+    snaps = {name: extract.snapshot_from_entities(stored(extract.read_extract(spark, path), f"{name}-entities"), name)
              for name, path in ((OLD, old_path), (NEW, new_path))}
     store.store_pair(snaps[OLD], snaps[NEW], store_root)
     parts = []
@@ -429,8 +430,9 @@ def cut_history(spark: SparkSession, path: str, cuts: dict[str, datetime], store
     ``cuts`` gives each snapshot's date.  Returns the stored entities:
     ``(snapshot, kind, id, tags, geom, nodes, members)``.
     """
-    versions = extract.read_history(spark, path)
-    store.store_pair(*(extract.snapshot_from_entities(extract.as_of(versions, cuts[name]), name) for name in (OLD, NEW)), store_root)
+    versions = stored(extract.read_history(spark, path), "history")
+    states = {name: stored(extract.as_of(versions, cuts[name]), f"{name}-entities") for name in (OLD, NEW)}
+    store.store_pair(*(extract.snapshot_from_entities(states[name], name) for name in (OLD, NEW)), store_root)
     content = {name: kind for name, kind in changes.STATE.items() if name in ("tags", "geom", "nodes", "members")}
     parts = [
         rows.select(F.lit(name).alias("snapshot"), F.lit(kind).alias("kind"), "id",

@@ -54,15 +54,11 @@ def _write_load(root: str, parts: dict[str, Snapshot]) -> dict[str, dict[str, st
     """Writes the given snapshots, de-duplicated, as one load; returns their folders."""
     load = f"data/{uuid.uuid4().hex[:16]}"
     folders: dict[str, dict[str, str]] = {name: {} for name in parts}
-    for table in TABLES:
-        frames = [distinct_rows(snap.table(table)).withColumn("snapshot", F.lit(name))
-                  for name, snap in parts.items()]
-        both = frames[0]
-        for f in frames[1:]:
-            both = both.unionByName(f)
-        both.write.mode("errorifexists").partitionBy("snapshot").parquet(f"{root}/{load}/{table}")
-        for name in parts:
+    for name, snap in parts.items():
+        for table in TABLES:
             folders[name][table] = f"{load}/{table}/snapshot={name}"
+            # written on its own, as a table without rows would get no partition folder
+            distinct_rows(snap.table(table)).write.mode("errorifexists").parquet(f"{root}/{folders[name][table]}")
     return folders
 
 
