@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from mapdelta.functions.rows import comparable, distinct_on
 from mapdelta.functions.tags import sorted_entries
 from mapdelta.model import POINT, SCHEMAS, TABLE_KEYS, TABLES, Snapshot
+from mapdelta.sources.tables import stored_all
 
 MEMBERS = T.ArrayType(T.StructType([
     T.StructField("type", T.StringType()), T.StructField("id", T.LongType()), T.StructField("role", T.StringType()),
@@ -113,13 +114,19 @@ def owner(table: str) -> str:
 
 def edits_between(before: Snapshot, after: Snapshot) -> Edits:
     """The edits that turn ``before`` into ``after``, repeated rows apart: every
-    entity with a row that only one of them has."""
-    ids, rows = {}, []
+    entity with a row that only one of them has.
+
+    The ids are written once, so the tables are compared a single time.
+    """
+    found = {}
     for t in TABLES:
         sides = [before.table(t).withColumn("__side", F.lit(1)), after.table(t).withColumn("__side", F.lit(2))]
         both, keys = comparable(sides[0].unionByName(sides[1]))
         keys.remove("__side")
         seen = both.groupBy(*keys).agg(F.bit_or("__side").alias("__sides"))
-        ids[t] = seen.filter("__sides <> 3").select(F.col(owner(t)).alias("id")).distinct()
-        rows.append(after.table(t).join(ids[t].withColumnRenamed("id", owner(t)), owner(t), "left_semi").select(*after.table(t).columns))
-    return Edits(ids, Snapshot(after.name, *rows))
+        found[f"edits-{t}"] = seen.filter("__sides <> 3").select(F.col(owner(t)).alias("id")).distinct()
+    ids = dict(zip(TABLES, stored_all(found).values()))
+    return Edits(ids, Snapshot(after.name, *(
+        after.table(t).join(ids[t].withColumnRenamed("id", owner(t)), owner(t), "left_semi").select(*after.table(t).columns)
+        for t in TABLES
+    )))

@@ -30,7 +30,7 @@ from mapdelta.operators.changes import Edits
 from mapdelta.plans import pipeline
 from mapdelta.plans.compare import Comparison
 from mapdelta.sources import commit
-from mapdelta.sources.tables import stored
+from mapdelta.sources.tables import stored, stored_all
 
 
 def _ids(*frames: DataFrame) -> DataFrame:
@@ -57,8 +57,8 @@ def update_comparison(old: Snapshot, before: Snapshot, edits: Edits, earlier: st
     """
     spark = old.nodes.sparkSession
     used = [t for t in TABLES if t not in ("relation_members", "users")]  # no report reads these two of NEW
-    edits = Edits(edits.ids | {t: stored(edits.ids[t], f"edited-{t}") for t in used},
-                  replace(edits.rows, **{t: stored(edits.rows.table(t), f"rows-{t}") for t in used}))
+    own = stored_all({f"edited-{t}": edits.ids[t] for t in used} | {f"rows-{t}": edits.rows.table(t) for t in used})
+    edits = Edits(edits.ids | {t: own[f"edited-{t}"] for t in used}, replace(edits.rows, **{t: own[f"rows-{t}"] for t in used}))
     after = edits.apply(before)
     nodes, relations = edits.ids["nodes"], edits.ids["relations"]
     edited_ways = _ids(edits.ids["ways"], edits.ids["way_nodes"])
@@ -86,13 +86,17 @@ def update_comparison(old: Snapshot, before: Snapshot, edits: Edits, earlier: st
 
     # which findings of each report to redo: their key, the ids affected, and their rows as they are now
     full = comparison()
-    missing = stored(full.missing_roads, "missing-roads")
-    beside = stored(_ids(edited_ways, spatial.hidden_roads(missing, redrawn_lines)), "edited-surroundings")
     reclassed = _having(old.way_nodes, edits.ids["ways"], "way_id").select("node_id")
-    displaced = stored(_ids(nodes, reclassed), "edited-positions")
-    changed = stored(full.changed_restriction_lines, "changed-restriction-lines")
+    missing, displaced, changed = stored_all({
+        "missing-roads": full.missing_roads,
+        "edited-positions": _ids(nodes, reclassed),
+        "changed-restriction-lines": full.changed_restriction_lines,
+    }).values()
     same_line = changed.join(redrawn_lines.select("linestring"), "linestring", "left_semi").select("id")
-    reshaped = stored(_ids(relations, same_line), "edited-restrictions")
+    beside, reshaped = stored_all({
+        "edited-surroundings": _ids(edited_ways, spatial.hidden_roads(missing, redrawn_lines)),
+        "edited-restrictions": _ids(relations, same_line),
+    }).values()
     redone = {
         "deleted_roads": ("id", beside, spatial.deleted_roads(_having(missing, beside), shared["new_roads"])),
         "deleted_restrictions": ("id", relations, comparison(

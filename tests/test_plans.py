@@ -3,6 +3,7 @@
 import pytest
 
 from mapdelta.model import NEW, OLD
+from mapdelta.operators.changes import edits_between
 from mapdelta.operators.lines import way_lines
 from mapdelta.operators.moves import moved_nodes
 from mapdelta.plans.compare import REPORTS, Comparison
@@ -38,3 +39,9 @@ def test_way_nodes_and_nodes_are_exchanged_once(spark, data_dir):
     plan = _plan(way_lines(snap.way_nodes, snap.nodes))
     assert plan.count("Exchange hashpartitioning(") == 3  # way nodes and nodes by node, points by way
     assert _plan(moved_nodes(snap.nodes, snap.nodes.limit(9))).count("Exchange hashpartitioning(node_id") == 2
+
+
+def test_rows_of_edited_entities_do_not_compare_the_tables_again(spark, data_dir):
+    edits = edits_between(*(read_snapshot(spark, f"{data_dir}/sf0.001", name) for name in (OLD, NEW)))
+    for plan in (_plan(edits.rows.nodes), _plan(edits.rows.ways)):
+        assert "Aggregate" not in plan and "Union" not in plan
