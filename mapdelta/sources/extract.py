@@ -16,7 +16,7 @@ META = ("version", "user_id", "tstamp", "changeset_id")
 def read_extract(spark: SparkSession, path: str, blobs_per_partition: int | None = None) -> DataFrame:
     """Entity rows of one PBF file, decoded in parallel by groups of blobs.
 
-    Groups hold about 32 MB of compressed blobs, and a small file is still
+    Groups hold about 8 MB of compressed blobs, and a small file is still
     spread over the session's default parallelism.
     """
     pbf.register(spark)
@@ -32,16 +32,25 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("pbf").option("minPartitions", spark.sparkContext.defaultParallelism).option("history", "true").load(path)
 
 
-def as_of(versions: DataFrame, cut: datetime) -> DataFrame:
-    """The entities as they were just before ``cut``: each one's highest version dated earlier, unless that deleted it.
+def as_of(versions: DataFrame, cuts: dict[str, datetime]) -> DataFrame:
+    """The entities as they were just before each of the ``cuts``: ``(id, kind)`` and
+    per cut a struct of that name with the entity's highest version dated earlier, NULL if there is none.
 
-    Versions are reduced on the map side, so an entity with very many of them
-    is no burden.  Versions without a date belong to no point in time.
+    All cuts come from one pass.  Versions are reduced on the map side, so an entity
+    with very many of them is no burden.  Versions without a date belong to no point in time.
     """
-    state = [c for c in versions.columns if c not in ("kind", "id")]
-    earlier = versions.filter(F.col("tstamp") < F.lit(cut).cast("timestamp_ntz"))
-    last = earlier.groupBy("kind", "id").agg(F.max_by(F.struct(*state), "version").alias("last"))
-    return last.select("kind", "id", "last.*").filter("visible").drop("visible")
+    state = F.struct(*(c for c in versions.columns if c not in ("kind", "id")))
+
+    def last(cut):
+        return F.max_by(state, F.when(F.col("tstamp") < F.lit(cut).cast("timestamp_ntz"), F.col("version")))
+
+    # ids come first, as rows sort faster by them than by the few kinds
+    return versions.groupBy("id", "kind").agg(*(last(cut).alias(name) for name, cut in cuts.items()))
+
+
+def existing(states: DataFrame, name: str) -> DataFrame:
+    """The entities of one cut of ``as_of`` that were not deleted by then."""
+    return states.filter(F.col(f"{name}.visible")).select("kind", "id", f"{name}.*").drop("visible")
 
 
 def snapshot_from_entities(entities: DataFrame, name: str) -> Snapshot:

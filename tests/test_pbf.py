@@ -173,3 +173,14 @@ def to_schema(spark, path):
 
     pbf.register(spark)
     return to_arrow_schema(spark.read.format("pbf").load(path).schema)
+
+
+def test_one_pass_serves_all_cuts(spark):
+    from mapdelta.sources.extract import as_of, existing
+
+    rows = [("node", 1, 1, datetime(2025, 1, 1), True), ("node", 1, 2, datetime(2026, 1, 1), False),
+            ("way", 1, 1, datetime(2026, 1, 1), True), ("way", 2, 1, None, True)]
+    versions = spark.createDataFrame(rows, "kind string, id long, version int, tstamp timestamp_ntz, visible boolean")
+    states = as_of(versions, {"old": datetime(2025, 6, 1), "new": datetime(2026, 6, 1)})
+    found = {name: [(r.kind, r.id, r.version) for r in existing(states, name).collect()] for name in ("old", "new")}
+    assert found == {"old": [("node", 1, 1)], "new": [("way", 1, 1)]}
