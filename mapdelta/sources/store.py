@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,37 +51,36 @@ def _commit_manifest(spark: SparkSession, root: str, manifest: dict, after: int)
     commit.write_file(spark, path, json.dumps(manifest, sort_keys=True))  # fails if the marker exists by now
 
 
-def _write_load(root: str, parts: dict[str, Snapshot]) -> dict[str, dict[str, str]]:
-    """Writes the given snapshots, de-duplicated, as one load; returns their folders."""
+def _write_load(root: str, parts: dict[str, Snapshot], parallel: int = 4) -> tuple[dict[str, dict[str, str]], dict[str, dict[str, list]]]:
+    """Writes the given snapshots, de-duplicated, as one load; returns the folder and
+    the fingerprint of each table.  Up to ``parallel`` tables are written at once."""
     load = f"data/{uuid.uuid4().hex[:16]}"
-    folders: dict[str, dict[str, str]] = {name: {} for name in parts}
-    for name, snap in parts.items():
-        for table in TABLES:
-            folders[name][table] = f"{load}/{table}/snapshot={name}"
-            # written on its own, as a table without rows would get no partition folder
-            distinct_rows(snap.table(table)).write.mode("errorifexists").parquet(f"{root}/{folders[name][table]}")
-    return folders
+    folders = {name: {table: f"{load}/{table}/snapshot={name}" for table in TABLES} for name in parts}
+
+    def write(name: str, table: str) -> list:
+        path = f"{root}/{folders[name][table]}"
+        # written on its own, as a table without rows would get no partition folder
+        distinct_rows(parts[name].table(table)).write.mode("errorifexists").parquet(path)
+        return _fingerprint(parts[name].nodes.sparkSession, path, table)
 
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        prints = {name: {table: pool.submit(write, name, table) for table in TABLES} for name in parts}
+    return folders, {name: {table: done.result() for table, done in own.items()} for name, own in prints.items()}
 
-def _fingerprint(spark: SparkSession, root: str, folders: dict[str, str]) -> dict[str, list]:
-    """Row count and XOR of row hashes per table: equal for equal (distinct) contents."""
-    prints = {}
-    for table, rel in folders.items():
-        df = spark.read.schema(SCHEMAS[table]).parquet(f"{root}/{rel}")
-        row = df.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(row_hash(df)).alias("x")).first()
-        prints[table] = [int(row["n"]), int(row["x"] or 0)]
-    return prints
+
+def _fingerprint(spark: SparkSession, path: str, table: str) -> list:
+    """Row count and XOR of row hashes of a table: equal for equal (distinct) contents."""
+    df = spark.read.schema(SCHEMAS[table]).parquet(path)
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(row_hash(df)).alias("x")).first()
+    return [int(row["n"]), int(row["x"] or 0)]
 
 
 def store_pair(old: Snapshot, new: Snapshot, root: str) -> dict:
     """Stores both snapshots (copies removed) and commits the first manifest."""
     spark = old.nodes.sparkSession
     before, _ = _latest(spark, root)
-    folders = _write_load(root, {OLD: old, NEW: new})
-    manifest = {
-        "tables": folders,
-        "fingerprint": {name: _fingerprint(spark, root, folders[name]) for name in SNAPSHOTS},
-    }
+    folders, prints = _write_load(root, {OLD: old, NEW: new})
+    manifest = {"tables": folders, "fingerprint": prints}
     _commit_manifest(spark, root, manifest, before)
     return manifest
 
@@ -113,8 +113,7 @@ def roll(root: str, incoming: Snapshot) -> bool:
     before, manifest = _latest(spark, root)
     if manifest is None:
         raise FileNotFoundError(f"no snapshot store at {root}")
-    folders = _write_load(root, {NEW: incoming})[NEW]
-    prints = _fingerprint(spark, root, folders)
+    folders, prints = (of[NEW] for of in _write_load(root, {NEW: incoming}))
     if prints == manifest["fingerprint"][NEW]:
         # this run's own load is not needed: remove the folder it just wrote
         load = next(iter(folders.values())).split("/")[:2]

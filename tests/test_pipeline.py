@@ -2,6 +2,7 @@
 
 import dataclasses
 import os
+import threading
 import uuid
 
 import pytest
@@ -93,3 +94,13 @@ def test_only_one_of_two_competing_manifests_is_committed(spark):
     with pytest.raises(RuntimeError):
         store._commit_manifest(spark, root, {"writer": 2}, before)
     assert store._latest(spark, root) == (1, {"writer": 1})
+
+
+def test_tables_of_a_load_are_written_side_by_side(spark, data_dir, tmp_path, monkeypatch):
+    pairs = threading.Barrier(2, timeout=60)  # breaks if one table waits for another
+    monkeypatch.setattr(store, "distinct_rows", lambda df, of=store.distinct_rows: pairs.wait() < 2 and of(df))
+    old, new = (read_snapshot(spark, f"{data_dir}/sf0.001", name) for name in ("old", "new"))
+    manifest = store.store_pair(old, new, str(tmp_path))
+    for name in ("old", "new"):
+        stored = store.read_stored(spark, str(tmp_path), name)
+        assert {t: n for t, (n, _) in manifest["fingerprint"][name].items()} == {t: stored.table(t).count() for t in manifest["tables"][name]}
